@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from stationflow.schemas import struct_type
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -24,6 +25,9 @@ def session_builder(app_name: str = "stationflow") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Jobs here repeat many plans, per target and per tree. Keep and share their generated code.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
     )
 
 
@@ -64,7 +68,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def arrow_schema(schema: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(schema))
+    return to_arrow_schema(struct_type(schema))
 
 
 def local_table(spark: SparkSession, records: Iterable[dict], schema: str) -> DataFrame:
@@ -80,6 +84,6 @@ def concurrently[K, V](spark: SparkSession, work: Callable[[K], V], keys: Iterab
     return {key: future.result() for key, future in started.items()}
 
 
-def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+def together(spark: SparkSession, *steps: Callable[[], object]) -> tuple:
     """Run a few independent steps side by side and return their results in order."""
-    return list(concurrently(spark, lambda step: step(), steps).values())
+    return tuple(concurrently(spark, lambda step: step(), steps).values())

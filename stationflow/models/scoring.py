@@ -40,7 +40,8 @@ def apply_by_key[S](
         result = np.zeros(len(which) if width is None else (len(which), width))
         for index in np.unique(which[which >= 0]):
             chosen = which == index
-            result[chosen] = compute(ordered[index], values.compress(chosen, axis=1))
+            own = values if chosen.all() else values.compress(chosen, axis=1)
+            result[chosen] = compute(ordered[index], own)
         if width is None:
             return pa.array(result, mask=which < 0)
         offsets = np.arange(len(which) + 1, dtype=np.int32) * width

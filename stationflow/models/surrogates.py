@@ -16,7 +16,7 @@ from stationflow.models.scoring import Scorer, apply_by_key
 from stationflow.operators.distributions import QUARTILES, quartiles
 from stationflow.operators.sampling import draw, numbered_sample
 from stationflow.schemas import FEATURES, ROW_KEY
-from stationflow.settings import DECIMALS, SEED
+from stationflow.settings import SEED
 
 POOL_ROWS = 2_000
 TOP_WEIGHTS = 10
@@ -42,25 +42,28 @@ class _Pool:
         """Per row: a weight per feature, the intercept and the R-squared of the local fit."""
         n_features, pool_bins = len(FEATURES), self.bins(self.values)
         patterns, pattern_of_row = np.unique(self.bins(values).T, axis=0, return_inverse=True)
-        root_weights = np.exp(-np.arange(n_features, -1, -1) / (4 * _KERNEL_WIDTH**2))
+        mismatches = np.arange(n_features, -1, -1, dtype=np.float32)
+        root_weights, level = np.exp(-mismatches / (4 * _KERNEL_WIDTH**2)), self.predictions.mean()
+        centred = (self.predictions - level).astype(np.float32)
 
         # The weighted cross products of the matches, a constant and the prediction.
-        design = np.empty((n_features + 2, len(self.predictions)))
+        design = np.empty((n_features + 2, len(centred)), np.float32)
         products = np.empty((len(patterns), n_features + 2, n_features + 2))
         for pattern, product in zip(patterns, products, strict=True):
             matches = pool_bins == pattern[:, None]
             design[-2] = root_weights[matches.sum(axis=0, dtype=np.uint8)]
             np.multiply(matches, design[-2], out=design[:-2])
-            np.multiply(self.predictions, design[-2], out=design[-1])
-            np.matmul(design, design.T, out=product)
+            np.multiply(centred, design[-2], out=design[-1])
+            product[:] = design @ design.T
 
         gram, moments, squares = products[:, :-1, :-1], products[:, :-1, -1], products[:, -1, -1]
         penalty = np.diag([_RIDGE_PENALTY] * n_features + [0.0])
         fit = np.linalg.solve(gram + penalty, moments[:, :, None])[:, :, 0]
         missed = squares - np.einsum("pi,pi->p", fit, moments + fit @ penalty)
         spread = squares - moments[:, -1] ** 2 / gram[:, -1, -1]
-        r2 = 1 - np.divide(missed, spread, out=np.zeros_like(spread), where=spread > 1e-12 * squares)
-        return np.column_stack([fit, r2]).round(DECIMALS)[pattern_of_row.ravel()] + 0.0
+        r2 = 1 - np.divide(missed, spread, out=np.zeros_like(spread), where=spread > 1e-20)
+        fit[:, -1] += level
+        return np.column_stack([fit, r2])[pattern_of_row.ravel()]
 
 
 def synthetic_rows(train: DataFrame, size: int = POOL_ROWS, seed: int = SEED) -> DataFrame:

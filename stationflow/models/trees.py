@@ -12,6 +12,9 @@ from stationflow.schemas import FEATURES
 # Models are sent to every task that scores. This many nodes take about 250 MB there.
 MAX_NODES = 5_000_000
 
+# Near the root there are so few nodes that testing all rows at each beats following every row.
+_TOP_LEVELS = 4
+
 
 @dataclass(frozen=True, eq=False)
 class Tree:
@@ -53,6 +56,28 @@ class Tree:
     def is_leaf(self, node: int) -> bool:
         return self.children[node, 0] == node
 
+    def goes_right(self, node: int, values: np.ndarray) -> np.ndarray:
+        """Which rows an inner node sends right. ``values`` is features by rows, with NaN for null."""
+        tested, threshold = values[self.feature[node]], self.threshold[node]
+        return tested > threshold if self.missing_left[node] else ~(tested <= threshold)
+
+    def leaves(self, values: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches."""
+        nodes, n_rows = self._reached(values, 0, _TOP_LEVELS), values.shape[1]
+        for _ in range(self.depth - _TOP_LEVELS):
+            tested = values.take((self.feature * n_rows).take(nodes) + np.arange(n_rows))
+            right = tested > self.threshold.take(nodes)
+            if (gaps := np.isnan(tested)).any():
+                right |= gaps & ~self.missing_left.take(nodes)
+            nodes = self.children.take(2 * nodes + right)
+        return nodes
+
+    def _reached(self, values: np.ndarray, node: int, levels: int) -> np.ndarray:
+        if levels == 0 or self.is_leaf(node):
+            return np.array([node], np.min_scalar_type(self.children.size))
+        left, right = (self._reached(values, child, levels - 1) for child in self.children[node])
+        return left + (right - left) * self.goes_right(node, values).view(np.uint8)
+
     def nodes(self) -> list[dict]:
         return [
             {"feature": None, "leaf_value": float(self.value[node]), "cover": int(cover)}
@@ -88,18 +113,10 @@ class TreeModel:
 
     def staged_scores(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """Raw scores after 0, 1, ... trees. ``values`` is features by rows, with NaN for null."""
-        n_features, n_rows = values.shape
-        # Two copies of the values send nulls right and left, and each node reads the one it needs.
-        padded = np.concatenate([np.fmin(values, np.inf), np.fmax(values, -np.inf)]).ravel()
-        rows, scores = np.arange(n_rows), np.full(n_rows, self.base_score)
+        scores = np.full(values.shape[1], self.base_score)
         yield scores
         for tree in self.trees:
-            start = (tree.feature + n_features * tree.missing_left) * n_rows
-            children, node = tree.children.ravel(), 0
-            for _ in range(tree.depth):
-                goes_right = padded[start[node] + rows] > tree.threshold[node]
-                node = children[2 * node + goes_right]
-            scores = scores + tree.value[node]
+            scores = scores + tree.value.take(tree.leaves(values))
             yield scores
 
     def raw_scores(self, values: np.ndarray) -> np.ndarray:

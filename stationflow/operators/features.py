@@ -9,6 +9,7 @@ from stationflow.operators.encoding import encodings
 from stationflow.operators.panel import Panel
 from stationflow.operators.profiles import baseline_rows
 from stationflow.operators.weather import align_weather
+from stationflow.schemas import WEATHER
 from stationflow.settings import PERIODS, Period
 
 
@@ -23,9 +24,16 @@ def matrix_rows(panel: Panel, training: Panel, weather: DataFrame) -> DataFrame:
 
 
 def _with_weather(rows: DataFrame, panel: Panel, weather: DataFrame) -> DataFrame:
+    # With target and tick in one whole number, Spark finds each row's weather by array index.
+    targets = sorted({span.target for span in panel.spans})
+    target_no = F.array_position(F.lit(targets).cast("array<string>"), F.col("target"))
+    key = F.col("tick").cast("long") * len(targets) + target_no
     # A row per target and quarter hour: its size is set by the calendar and not by the trips.
-    aligned = F.broadcast(align_weather(panel.ticks(), weather).drop("split"))
-    return rows.drop("time_15min").join(aligned, ["target", "tick"], "left")
+    aligned = align_weather(panel.ticks(), weather).select(
+        key.alias("key"), "time_15min", F.month("time_15min").alias("month"), *WEATHER
+    )
+    keyed = rows.drop("time_15min", "month").withColumn("key", key)
+    return keyed.join(F.broadcast(aligned), "key", "left").drop("key")
 
 
 def in_own_period(periods: Sequence[Period] = PERIODS) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions import clock
-from stationflow.functions.clock import SLOTS_PER_WEEK
+from stationflow.functions.clock import SLOTS_PER_DAY, SLOTS_PER_WEEK
 from stationflow.functions.numbers import settled
 from stationflow.functions.rules import first_broken, meets_all
 from stationflow.functions.text import parse_decimal, parse_minute
@@ -160,6 +160,30 @@ def freshest(forecasts: DataFrame) -> DataFrame:
     return forecasts.groupBy("time_15min").agg(F.max(row).alias("row")).select("time_15min", "row.*")
 
 
+def forecast_errors(responses: DataFrame, readings: DataFrame) -> DataFrame:
+    """By days ahead and measurement, how far forecasts lay from the weather that was recorded.
+
+    Only values that a response really held count, at the times for which there is a reading.
+    """
+    measured = [name for name in WEATHER if name != "weather_code"]
+    recorded = readings.select(F.col("weather_time").alias("time_15min"), "values")
+    offered = _on_week_grid(responses).where(~F.col("fallback_used"))
+    error, days_ahead = F.col("error"), (F.col("slot") / SLOTS_PER_DAY).cast("int")
+    return (
+        lookup(offered, recorded, ["time_15min"], spread_by=["forecast_id"], how="inner")
+        .withColumns({name: F.col(name) - F.col(f"values.{name}") for name in measured})
+        .withColumn("days_ahead", days_ahead)
+        .unpivot("days_ahead", measured, "variable", "error")
+        .groupBy("days_ahead", "variable")
+        .agg(
+            F.count(error).alias("n_values"),
+            F.avg(error).alias("bias"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+        )
+    )
+
+
 def label_conditions(forecasts: DataFrame, codes: DataFrame) -> DataFrame:
     """Add the whole-numbered ``code`` and its readable ``label`` to ``forecast_rows``."""
     rounded = F.rint("weather_code")

@@ -73,14 +73,17 @@ def _flows(rows: DataFrame, departures: str, arrivals: str) -> DataFrame:
     )
 
 
-def predicted_flows(scenarios: DataFrame, serving: DataFrame, models: Models) -> DataFrame:
+def predicted_flows(
+    scenarios: DataFrame, serving: DataFrame, models: Models, named_only: bool = False
+) -> DataFrame:
     """Both predictions for each scenario and each station and slot known to both targets.
 
-    If ``scenarios`` has a ``station_name`` column, each scenario covers that station alone.
+    With ``named_only``, a scenario covers just the station in its own ``station_name``.
     """
     if not set(TARGETS) <= set(models):
         scenarios = scenarios.limit(0)
-    on = [name for name in ("dayofweek", "station_name") if name in scenarios.columns]
+    on = ["dayofweek", "station_name"] if named_only else ["dayofweek"]
+    scenarios = scenarios.select("scenario_id", *on, "month", *WEATHER)
     # Each row is about to be repeated per scenario, so the tasks must not be merged by input size.
     n_tasks = serving.sparkSession.sparkContext.defaultParallelism
     paired = _paired(serving.repartition(n_tasks, "station_name", "slot_of_day"))
@@ -147,7 +150,7 @@ def ranked_plan(paths: DataFrame) -> DataFrame:
 def named_trajectories(scenarios: DataFrame, serving: DataFrame, models: Models) -> DataFrame:
     """The day of the station that each scenario names, or one row saying that it is unknown."""
     named = scenarios.where(F.isnotnull("station_name"))
-    paths = trajectories(predicted_flows(named, serving, models))
+    paths = trajectories(predicted_flows(named, serving, models, named_only=True))
     slot = F.col("slot_of_day")
     return (
         named.select(*_STATION_DAY)

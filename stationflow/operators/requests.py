@@ -16,7 +16,7 @@ from stationflow.functions.text import parse_clock_reading
 from stationflow.models.scoring import Models, prediction, raw_score
 from stationflow.operators.joins import lookup
 from stationflow.operators.profiles import SERVING_VALUES
-from stationflow.schemas import ENCODINGS, FEATURES, RAW_FEATURES, WEATHER
+from stationflow.schemas import ENCODINGS, FEATURES, WEATHER
 from stationflow.settings import TARGETS
 
 OK = "ok"
@@ -153,14 +153,16 @@ def _looked_up(requests: DataFrame, serving: DataFrame) -> DataFrame:
     return lookup(keyed, side_by_side(serving), POINT_KEY, spread_by=["request_id"])
 
 
-def request_features(requests: DataFrame, baselines: DataFrame) -> DataFrame:
-    """The raw features for each accepted request and wanted target. A miss has no fallback."""
+def request_features(
+    requests: DataFrame, serving: DataFrame, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """The features for each accepted request and wanted target. A miss has no fallback."""
     sides = [
         F.struct(F.lit(name).alias("side"), _wants(name).alias("wanted"), F.col(name).alias("found"))
         for name in TARGETS
     ]
     return (
-        _looked_up(requests, baselines)
+        _looked_up(requests, serving)
         .select("*", F.inline(F.array(*sides)))
         .where("wanted")
         .select(
@@ -169,7 +171,7 @@ def request_features(requests: DataFrame, baselines: DataFrame) -> DataFrame:
             F.when(F.isnull("found"), NO_BASELINE).otherwise(OK).alias("status"),
             "station_name",
             "slot_of_day",
-            *_features("found", RAW_FEATURES),
+            *_features("found", features),
         )
     )
 

@@ -31,6 +31,12 @@ def archive_readings(archive: DataFrame) -> DataFrame:
     )
 
 
+def distinct_readings(archive: DataFrame) -> DataFrame:
+    """The ``values`` that count for each ``weather_time``, of all dates."""
+    by_time = archive_readings(archive).groupBy(F.col("time").alias("weather_time"))
+    return by_time.agg(F.max_by("values", "precedence").alias("values"))
+
+
 def quarter_hour_weather(archive: DataFrame, periods: Sequence[Period] = PERIODS) -> DataFrame:
     """Each split's latest reading at every quarter hour from its first reading to its last.
 
@@ -84,8 +90,7 @@ def nearest_weather(rows: DataFrame, archive: DataFrame, time: str, row_id: str)
     The gaps between neighbouring readings are listed under each day they touch. A row then finds
     its gap by an equi-join on the day, so the rows themselves are never sorted.
     """
-    readings = archive_readings(archive).groupBy("time").agg(F.max_by("values", "precedence"))
-    readings = readings.toDF("weather_time", "values").withColumn("network", F.lit(0))
+    readings = distinct_readings(archive).withColumn("network", F.lit(0))
     readings = with_rank(readings, ["network"], ["weather_time"], "number")
     day = F.col("weather_time").cast("date")
     first_day, last_day = readings.agg(F.min(day), F.max(day)).first()

@@ -12,7 +12,7 @@ from stationflow.operators.profiles import baseline_rows
 from stationflow.operators.requests import answer_requests
 from stationflow.operators.trips import demand_events
 from stationflow.plans.history import History
-from stationflow.schemas import PANEL_KEY
+from stationflow.schemas import PANEL_KEY, STATION_KEY
 from stationflow.settings import (
     BACKTEST_YEAR,
     LATER_SPLITS,
@@ -59,6 +59,12 @@ def tier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.tier_metrics(history.scores(TEST, tiers=True))
 
 
+def station_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test error at each station, to trace a flagged tier or zone to the stations behind it."""
+    scores = History.of_training(spark, data_dir, TEST).scores(TEST, tiers=True)
+    return evaluation.accuracy(scores, [*STATION_KEY, "demand_tier"])
+
+
 def zone_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error in each map zone that has enough rows."""
     return evaluation.zone_metrics(History.of_training(spark, data_dir, TEST).scores(TEST))
@@ -100,6 +106,6 @@ def served_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how the answers to real requests compare with the demand that followed."""
     history = History.of_training(spark, data_dir)
     received = history.inputs.prediction_requests()
-    answers = answer_requests(received, history.serving(), history.models)
+    answers = answer_requests(received, *history.with_models(history.serving))
     observed = demand_events(history.inputs.trips(), [OBSERVED_PERIOD])
     return evaluation.served_accuracy(answers, observed)

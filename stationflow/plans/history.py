@@ -1,11 +1,11 @@
 """The steps that many queries derive from the raw tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.cluster import together
+from stationflow.cluster import materialize, together
 from stationflow.jobs import features as feature_jobs
 from stationflow.jobs import ingest
 from stationflow.jobs.training import adopt_saved_models
@@ -41,24 +41,34 @@ class History:
         """Each target's production model."""
         return load_models(production_models(self.inputs.saved_models()), "target")
 
-    def weather(self, *splits: str) -> DataFrame:
+    def _panel_and_weather(self, *splits: str) -> tuple[Panel, DataFrame]:
+        """Both for the given splits, or else for all, prepared side by side."""
         periods = [period for period in self.periods if period.split in splits or not splits]
-        return quarter_hour_weather(self.inputs.weather_archive(), periods)
+        return together(
+            self.spark,
+            lambda: self.panel.only(*[period.split for period in periods]),
+            lambda: materialize(quarter_hour_weather(self.inputs.weather_archive(), periods)),
+        )
 
     def features(self) -> DataFrame:
-        return features.feature_rows(self.panel, self.panel, self.weather())
+        panel, weather = self._panel_and_weather()
+        return features.feature_rows(panel, self.panel, weather)
 
     def matrix(self, *splits: str, tiers: bool = False) -> DataFrame:
         """Rows with all 17 features, for the given splits or else for all."""
-        panel = self.panel.only(*splits) if splits else self.panel
+        panel, weather = self._panel_and_weather(*splits)
         if tiers:
             fitted = encoding.fit_tiers(self.panel.totals())
             panel = panel.with_station_columns(lambda rows: encoding.assign_tiers(rows, fitted))
-        return features.matrix_rows(panel, self.panel, self.weather(*splits))
+        return features.matrix_rows(panel, self.panel, weather)
 
     def scores(self, *splits: str, tiers: bool = False) -> DataFrame:
         """``matrix`` with the production models' predictions."""
-        return score(self.matrix(*splits, tiers=tiers), self.models)
+        return score(*self.with_models(lambda: self.matrix(*splits, tiers=tiers)))
+
+    def with_models(self, rows: Callable[[], DataFrame]) -> tuple[DataFrame, Models]:
+        """Prepare some rows while the production models are being loaded."""
+        return together(self.spark, rows, lambda: self.models)
 
     def serving(self) -> DataFrame:
         """The serving baselines with station encodings."""
@@ -86,15 +96,15 @@ class History:
     def audited(self, *splits: str) -> tuple[Workspace, DataFrame]:
         """A fresh workspace with production models, encoder and tiers, and rows encoded from it."""
         workspace = Workspace.scratch(self.spark)
-        together(
+        (panel, weather), _ = together(
             self.spark,
-            lambda: feature_jobs.fit_station_tables(workspace, self.panel.totals()),
+            lambda: self._panel_and_weather(*splits),
             lambda: adopt_saved_models(workspace, self.inputs.saved_models()),
         )
+        feature_jobs.fit_station_tables(workspace, self.panel.totals())
         encoder = workspace.load(bundle.ENCODER)
-        panel = self.panel.only(*splits)
         panel = panel.with_station_columns(lambda rows: encoding.encode(rows, encoder))
-        return workspace, features.feature_rows(panel, self.panel, self.weather(*splits))
+        return workspace, features.feature_rows(panel, self.panel, weather)
 
 
 def feature_workspace(spark: SparkSession, data_dir: str) -> Workspace:

@@ -6,7 +6,7 @@ from stationflow.jobs import serving
 from stationflow.operators import requests
 from stationflow.operators.profiles import serving_baselines
 from stationflow.plans.history import History
-from stationflow.schemas import WEATHER
+from stationflow.schemas import RAW_FEATURES, WEATHER
 from stationflow.sources.inputs import Inputs
 
 
@@ -27,7 +27,7 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features from which each valid request would be answered."""
     history = History.of_training(spark, data_dir)
     received = history.inputs.prediction_requests()
-    return requests.request_features(received, serving_baselines(history.panel))
+    return requests.request_features(received, serving_baselines(history.panel), RAW_FEATURES)
 
 
 def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:

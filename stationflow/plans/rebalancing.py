@@ -15,7 +15,7 @@ def _paths(spark: SparkSession, data_dir: str, days: DataFrame | None = None) ->
     """The production models' trajectories for some days, by default a typical one."""
     history = History.of_training(spark, data_dir)
     days = rebalancing.typical_days(spark) if days is None else days
-    flows = rebalancing.predicted_flows(days, history.serving(), history.models)
+    flows = rebalancing.predicted_flows(days, *history.with_models(history.serving))
     return rebalancing.trajectories(flows)
 
 
@@ -71,7 +71,7 @@ def scenario_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The course through the day of the station that each what-if request names."""
     history = History.of_training(spark, data_dir)
     scenarios = requests.accepted(validate_scenarios(spark, data_dir))
-    return rebalancing.named_trajectories(scenarios, history.serving(), history.models)
+    return rebalancing.named_trajectories(scenarios, *history.with_models(history.serving))
 
 
 def rebalancing_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

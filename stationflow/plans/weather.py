@@ -62,3 +62,9 @@ def weather_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = forecasts.forecast_rows(_responses(spark, data_dir))
     labelled = forecasts.label_conditions(rows, Inputs(spark, data_dir).weather_codes())
     return labelled.select("forecast_id", "position", "forecast_time", "code", "label")
+
+
+def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How wrong forecasts are by days ahead. Models learn on recorded weather but run on these."""
+    readings = weather.distinct_readings(Inputs(spark, data_dir).weather_archive())
+    return forecasts.forecast_errors(_responses(spark, data_dir), readings)

@@ -1,6 +1,7 @@
 """Column names and the declared schemas of raw inputs and shared tables."""
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -74,13 +75,23 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs."""
 
 
+@cache
+def struct_type(schema: str) -> StructType:
+    return StructType.fromDDL(schema)
+
+
 def column_names(schema: str) -> list[str]:
-    return StructType.fromDDL(schema).fieldNames()
+    return struct_type(schema).fieldNames()
 
 
-def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> DataFrame:
-    """``rows`` unchanged, or an error that names every column it lacks."""
-    present = {name.lower() for name in rows.columns}
-    if missing := [name for name in names if name.lower() not in present]:
+def require_names(present: Iterable[str], required: Iterable[str], what: str) -> None:
+    """Fail with the name of every required column that is not present."""
+    present = {name.lower() for name in present}
+    if missing := [name for name in required if name.lower() not in present]:
         raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
+
+
+def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> DataFrame:
+    """``rows`` unchanged, after a check that they have the required columns."""
+    require_names(rows.columns, required, what)
     return rows

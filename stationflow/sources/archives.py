@@ -105,7 +105,8 @@ def _land(content: bytes | None, uri: str, force: bool) -> list[dict] | None:
         if force or files.get_file_info(f"{folder}/{name}").size != n_bytes:
             _put(files, f"{folder}/{name}", archive.open(member))
         members.append({"member": member, "n_bytes": n_bytes, "sha256": digest, "file": name})
-    _put(files, receipt, io.BytesIO(json.dumps(members).encode()))
+    if members:
+        _put(files, receipt, io.BytesIO(json.dumps(members).encode()))
     return members
 
 

@@ -12,10 +12,20 @@ from stationflow import schemas
 def read_trip_table(spark: SparkSession, path: str) -> DataFrame:
     """Parquet trips with the required columns in their declared types. Other columns stay."""
     trips = schemas.require_columns(spark.read.parquet(path), schemas.TRIP_COLUMNS, path)
-    declared = StructType.fromDDL(schemas.TRIPS)
+    declared = schemas.struct_type(schemas.TRIPS)
     return trips.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in declared})
 
 
+def read_weather_json(spark: SparkSession, path: str) -> DataFrame:
+    """Saved responses of the hourly weather service, one per file, as a weather archive.
+
+    Where files overlap, the one that was written first counts.
+    """
+    hourly = StructType([schemas.struct_type(schemas.WEATHER_ARCHIVE)["hourly"]])
+    written = F.unix_micros("_metadata.file_modification_time").alias("response_id")
+    return spark.read.json(path, hourly, multiLine=True).select(written, "hourly")
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Reads the tables in one folder by declared schema, and fails early on missing columns."""

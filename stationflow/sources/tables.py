@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.cluster import local_table, materialize
-from stationflow.schemas import column_names, require_columns
+from stationflow.schemas import column_names, require_names
 from stationflow.sources.journal import Journal, list_names
 
 type Partition = tuple[str | int, ...]
@@ -61,20 +61,26 @@ class Table:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of the given partitions, each of which must be finished."""
-        marker = self._markers.latest()
-        if marker is None:
+        partitions = None if partitions is None else list(partitions)
+        if not self.exists():
             raise NotStoredError(f"nothing is stored in {self.folder}")
-        current = marker["partitions"]
-        wanted = list(current if partitions is None else map(self._subfolder, partitions))
-        if absent := [name for name in wanted if name not in current]:
-            raise NotStoredError(f"{self.folder} lacks {', '.join(absent)}")
-        return self._scan([f"{current[name]}/{name}" for name in wanted if current[name]])
+        if partitions and (absent := self.missing(partitions)):
+            raise NotStoredError(f"{self.folder} lacks {', '.join(map(self._subfolder, absent))}")
+        return self.read_existing(partitions)
 
     def read_existing(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Like ``read``, but what is not there yet simply has no rows."""
-        current = self._marker()["partitions"]
+        current, names = self._marker()["partitions"], column_names(self.schema)
         wanted = current if partitions is None else map(self._subfolder, partitions)
-        return self._scan([f"{current[name]}/{name}" for name in wanted if current.get(name)])
+        writes = {subfolder: current[subfolder] for subfolder in wanted if current.get(subfolder)}
+        if not writes:
+            return local_table(self.spark, [], self.schema)
+        # Spark would silently read a declared column that an older file lacks as nulls.
+        for subfolder, write in writes.items():
+            require_names(write["columns"], names, f"{self.folder}/{subfolder}")
+        paths = [f"{self.folder}/{write['folder']}/{name}" for name, write in writes.items()]
+        reader = self.spark.read.options(basePath=self.folder, **_OPTIONS[self.file_format])
+        return reader.load(paths, self.file_format, self.schema).select(*names)
 
     def write(
         self,
@@ -86,19 +92,19 @@ class Table:
 
         Returns the number of partitions that got files.
         """
-        names = column_names(self.schema)
-        attempt = f"write=w{uuid.uuid4().hex}"
-        writer = require_columns(rows, names, f"the output for {self.folder}").select(*names).write
-        writer.options(**_OPTIONS[self.file_format]).save(
+        names, attempt = column_names(self.schema), f"write=w{uuid.uuid4().hex}"
+        require_names(rows.columns, names, f"the output for {self.folder}")
+        rows.select(*names).write.options(**_OPTIONS[self.file_format]).save(
             f"{self.folder}/{attempt}", self.file_format, partitionBy=list(self.partition_by)
         )
-        current = written = dict.fromkeys(self._subfolders_in(attempt), attempt)
+        written = dict.fromkeys(self._subfolders_in(attempt), {"folder": attempt, "columns": names})
+        kept = {}
         if partitions is not None:
             replaced = dict.fromkeys(map(self._subfolder, partitions))
             if stray := sorted(written.keys() - replaced.keys()):
                 raise ValueError(f"rows lie outside the partitions to replace: {', '.join(stray)}")
-            current = self._marker()["partitions"] | replaced | written
-        self._markers.append({"partitions": current, "notes": notes or {}})
+            kept = self._marker()["partitions"] | replaced
+        self._markers.append({"partitions": kept | written, "notes": notes or {}})
         return len(written)
 
     def upsert(self, changes: DataFrame, merge: Merge, notes: dict) -> None:
@@ -128,13 +134,3 @@ class Table:
                 if name.startswith(f"{column}=")
             ]
         return found
-
-    def _scan(self, subfolders: list[str]) -> DataFrame:
-        if not subfolders:
-            return local_table(self.spark, [], self.schema)
-        names, paths = column_names(self.schema), [f"{self.folder}/{name}" for name in subfolders]
-        reader = self.spark.read.options(basePath=self.folder, **_OPTIONS[self.file_format])
-        if self.file_format == "parquet":
-            # A declared schema alone would turn a missing Parquet column into nulls.
-            require_columns(reader.parquet(paths[0]), names, self.folder)
-        return reader.load(paths, self.file_format, self.schema).select(*names)

@@ -37,8 +37,8 @@ class Expected:
         exact = [f'"{name}"' for name in got.columns if f'"{name}"' not in doubles]
         order = ", ".join(exact + doubles)
         differs = [f"a.{name} IS DISTINCT FROM b.{name}" for name in exact] + [
-            f"(a.{name} IS NULL) <> (b.{name} IS NULL)"
-            f" OR abs(a.{name} - b.{name}) > {tolerance} * greatest(1, abs(b.{name}))"
+            f"(a.{name} IS DISTINCT FROM b.{name} AND"
+            f" (abs(a.{name} - b.{name}) / greatest(1, abs(b.{name})) <= {tolerance}) IS NOT TRUE)"
             for name in doubles
         ]
         got.order(order).create_view("got")
