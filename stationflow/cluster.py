@@ -61,10 +61,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def n_cores(rows: DataFrame) -> int:
+    """How many tasks the cluster can run on ``rows`` at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan whose rows are few but costly. Wide scans stay as they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(n_cores(rows)) if rows.rdd.getNumPartitions() < n_cores(rows) else rows
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -76,10 +80,11 @@ def local_table(spark: SparkSession, records: Iterable[dict], schema: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(list(records), arrow_schema(schema)), schema)
 
 
-def concurrently[K, V](spark: SparkSession, work: Callable[[K], V], keys: Iterable[K]) -> dict[K, V]:
+def concurrently[K, V](
+    spark: SparkSession, work: Callable[[K], V], keys: Iterable[K], at_once: int = 4
+) -> dict[K, V]:
     """Submit the Spark jobs of ``work(key)`` for a few keys side by side."""
-    keys = list(keys)
-    with ThreadPoolExecutor(max(len(keys), 1)) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         started = {key: pool.submit(inheritable_thread_target(spark)(work), key) for key in keys}
     return {key: future.result() for key, future in started.items()}
 

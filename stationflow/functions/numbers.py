@@ -17,8 +17,12 @@ def finite(value: Column) -> Column:
 
 
 def settled(value: Column) -> Column:
-    """The value without summation noise and without a negative zero, fit to be compared."""
-    return F.round(value, DECIMALS) + 0.0
+    """The value without summation noise and without a negative zero, fit to be compared.
+
+    Spark's ``round`` goes through decimal text and is too slow for every row of a panel.
+    """
+    scale = 10.0**DECIMALS
+    return F.when(F.abs(value) < 2**53 / scale, F.rint(value * scale) / scale + 0.0).otherwise(value)
 
 
 def non_negative(value: Column) -> Column:

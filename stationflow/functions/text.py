@@ -38,13 +38,12 @@ def parse_clock_reading(text: Column) -> Column:
     return reading.try_cast("timestamp_ntz")
 
 
-def csv_fields(record: Column) -> Column:
-    """The fields of one CSV record of any width, still quoted."""
-    field = F.lit(rf"((?:{_QUOTED})?[^,]*+),")
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), field, 1)
+def csv_values(record: Column) -> Column:
+    """The fields of one CSV record of any width. An empty field, quoted or not, is null."""
 
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
-def csv_value(field: Column) -> Column:
-    """The text of a CSV field; null if it is empty, quoted or not."""
-    unquoted = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    pattern = F.lit(rf"((?:{_QUOTED})?[^,]*+),")
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), pattern, 1), unquoted)

@@ -12,7 +12,7 @@ from stationflow.cluster import concurrently, materialize
 from stationflow.jobs.workspace import Workspace
 from stationflow.models import bundle
 from stationflow.operators import encoding, sampling
-from stationflow.operators.features import feature_rows, in_own_period
+from stationflow.operators.features import feature_rows, in_own_period, model_matrix
 from stationflow.operators.panel import Panel, station_totals
 from stationflow.operators.profiles import serving_baselines
 from stationflow.schemas import FEATURES, PLACE, ROW_KEY
@@ -85,7 +85,7 @@ def stored_matrix(
 ) -> DataFrame:
     """The stored feature rows inside their periods, with the saved station encodings."""
     rows = stored_features(workspace, targets, thinning).where(in_own_period())
-    return encoding.encode(rows, workspace.load(bundle.ENCODER, targets))
+    return model_matrix(rows, workspace.load(bundle.ENCODER, targets))
 
 
 def fit_station_tables(

@@ -77,7 +77,8 @@ def _train_target(
             trials = Journal(spark, f"{folder}/train/trials/{name}")
             return _fit_candidate(name, problem, effort, trials.append)
 
-        results = concurrently(spark, fit_named, candidates)
+        # Each fit caches its own binned copy of the rows, so only two run at a time.
+        results = concurrently(spark, fit_named, candidates, at_once=2)
         report = _report_rows(problem, results)
 
     fitted = {name: result for name, result in results.items() if result}

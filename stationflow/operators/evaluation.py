@@ -156,12 +156,11 @@ def leaderboard(val: DataFrame, test: DataFrame, saved_models: DataFrame) -> Dat
     The historical average is listed as a yardstick but cannot win.
     """
     models = load_models(saved_models, "model_id")
-    # Loading has checked that these models are few enough to be sent to every task.
-    entries = saved_models.select("target", "model_id", "candidate")
     key = ["target", "model_id", "candidate"]
+    entries = lookup(val, saved_models.select(*key), ["target"], spread_by=["station_name"])
     by_error = Window.partitionBy("target").orderBy(settled(F.col("rmse")), "model_id")
     ranked = materialize(
-        accuracy(score(val.join(F.broadcast(entries), "target"), models, "model_id"), key)
+        accuracy(score(entries, models, "model_id"), key)
         .withColumn("model_rank", F.row_number().over(by_error))
         .unionByName(
             accuracy(val, ["target", F.lit(NAIVE).alias("candidate")], "hist_avg_demand"),

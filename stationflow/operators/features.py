@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.operators.encoding import encodings
+from stationflow.operators.encoding import encode, encodings
 from stationflow.operators.panel import Panel
 from stationflow.operators.profiles import baseline_rows
 from stationflow.operators.weather import align_weather
-from stationflow.schemas import WEATHER
+from stationflow.schemas import FEATURE_COLUMNS, FEATURES, PANEL_KEY, WEATHER, require_columns
 from stationflow.settings import PERIODS, Period
 
 
@@ -36,6 +36,17 @@ def _with_weather(rows: DataFrame, panel: Panel, weather: DataFrame) -> DataFram
     return keyed.join(F.broadcast(aligned), "key", "left").drop("key")
 
 
+def model_matrix(features: DataFrame, encoder: DataFrame | None = None) -> DataFrame:
+    """The keys, the 17 features in order, the label, and the tier if the rows have one.
+
+    Rows that do not carry their station encodings yet take them from ``encoder``.
+    """
+    rows = require_columns(features, FEATURE_COLUMNS, "the feature table")
+    if encoder is not None:
+        rows = encode(rows, encoder)
+    return rows.select(*PANEL_KEY, *FEATURES, "demand", *{"demand_tier"}.intersection(rows.columns))
+
+
 def in_own_period(periods: Sequence[Period] = PERIODS) -> Column:
     """Whether a row's ``time_15min`` lies in the period that its ``split`` names."""
     time, inside = F.col("time_15min"), F.lit(False)

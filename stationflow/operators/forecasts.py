@@ -1,6 +1,6 @@
 """Seven-day weather forecasts, from raw JSON responses to gap-free quarter hours."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions import clock
@@ -8,6 +8,7 @@ from stationflow.functions.clock import SLOTS_PER_DAY, SLOTS_PER_WEEK
 from stationflow.functions.numbers import settled
 from stationflow.functions.rules import first_broken, meets_all
 from stationflow.functions.text import parse_decimal, parse_minute
+from stationflow.functions.windows import so_far
 from stationflow.operators.joins import lookup
 from stationflow.schemas import WEATHER, fields
 
@@ -52,17 +53,18 @@ def unusable_responses(responses: DataFrame) -> DataFrame:
     return judged.where(F.col("reject_reason").isNotNull())
 
 
-def _values_at(position: Column) -> list[Column]:
-    return [parse_decimal(F.get(f"series.{name}", position)).alias(name) for name in WEATHER]
+def _with_numbers(parsed: DataFrame) -> DataFrame:
+    """Add each weather column as an array of doubles."""
+    return parsed.withColumns({name: F.transform(f"series.{name}", parse_decimal) for name in WEATHER})
 
 
 def forecast_rows(responses: DataFrame) -> DataFrame:
     """One row per position of each usable response, in whatever order and on whatever grid."""
+    values = [F.get(name, "position").alias(name) for name in WEATHER]
     return (
-        parse_responses(responses)
-        .where(F.col("reject_reason").isNull())
-        .select("forecast_id", "series", F.posexplode("times").alias("position", "forecast_time"))
-        .select("forecast_id", "position", "forecast_time", *_values_at(F.col("position")))
+        _with_numbers(parse_responses(responses).where(F.isnull("reject_reason")))
+        .select("forecast_id", *WEATHER, F.posexplode("times").alias("position", "forecast_time"))
+        .select("forecast_id", "position", "forecast_time", *values)
     )
 
 
@@ -71,30 +73,19 @@ def _on_week_grid(responses: DataFrame) -> DataFrame:
 
     A quarter hour takes the first position with exactly its time. This needs no shuffle.
     """
-    first_tick, slot, failed = F.col("first_tick"), F.col("slot"), F.col("fallback_used")
-    position = (F.array_position("times", F.col("time_15min")) - 1).cast("int")
+    values = [
+        F.when(F.col("fallback_used"), default).otherwise(F.get(name, "position")).alias(name)
+        for name, default in FALLBACK_WEATHER.items()
+    ]
+    response = ("forecast_id", "fetched_at", "first_tick", "fallback_used")
     return (
-        parse_responses(responses)
+        _with_numbers(parse_responses(responses))
         .withColumn("first_tick", clock.midnight_of(clock.local_date(F.col("fetched_at"))))
-        .withColumn("fallback_used", F.col("reject_reason").isNotNull())
+        .withColumn("fallback_used", F.isnotnull("reject_reason"))
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_WEEK - 1))))
-        .withColumn("time_15min", clock.time_of(first_tick + slot))
-        .withColumn("position", position)
-        .select(
-            "forecast_id",
-            "fetched_at",
-            "first_tick",
-            "fallback_used",
-            "slot",
-            "time_15min",
-            *_values_at(F.col("position")),
-        )
-        .withColumns(
-            {
-                name: F.when(failed, default).otherwise(F.col(name))
-                for name, default in FALLBACK_WEATHER.items()
-            }
-        )
+        .withColumn("time_15min", clock.time_of(F.col("first_tick") + F.col("slot")))
+        .withColumn("position", (F.array_position("times", F.col("time_15min")) - 1).cast("int"))
+        .select(*response, "slot", "time_15min", *values)
     )
 
 
@@ -111,40 +102,34 @@ def gap_audit(responses: DataFrame) -> DataFrame:
     )
 
 
-def _known(name: str) -> Column:
-    return F.when(F.isnotnull(name), F.struct("slot", F.col(name).alias("value")))
-
-
 def filled_forecasts(responses: DataFrame) -> DataFrame:
     """Every response as a full week of 672 rows, which is all that a window here ever holds.
 
     Measurements are interpolated and extended flat at both ends. Gaps in the rain are dry. The
     condition code comes from the nearest earlier slot, or else from the nearest later one.
     """
-    slot, filled = F.col("slot"), {}
-    rows = _on_week_grid(responses)
+    rows, slot = _on_week_grid(responses), F.col("slot")
+    known = {
+        name: F.when(F.isnotnull(name), F.struct(slot, F.col(name).alias("value")))
+        for name in (*_INTERPOLATED, "weather_code")
+    }
     for side, order in (("before", slot.asc()), ("after", slot.desc())):
-        up_to_here = (
-            Window.partitionBy("forecast_id")
-            .orderBy(order)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
+        window = so_far(["forecast_id"], order)
         rows = rows.withColumns(
-            {
-                f"{name}_{side}": F.last(_known(name), ignorenulls=True).over(up_to_here)
-                for name in (*_INTERPOLATED, "weather_code")
-            }
+            {f"{name}_{side}": F.last(point, True).over(window) for name, point in known.items()}
         )
+
+    code = F.coalesce("weather_code_before.value", "weather_code_after.value", F.lit(0.0))
+    filled = {"precipitation": F.coalesce("precipitation", F.lit(0.0)), "weather_code": F.rint(code) + 0.0}
     for name in _INTERPOLATED:
         before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
         slope = F.try_divide(after["value"] - before["value"], after["slot"] - before["slot"])
         line = before["value"] + slope * (slot - before["slot"])
-        filled[name] = settled(F.coalesce(line, before["value"], after["value"]))
-    filled["precipitation"] = F.coalesce("precipitation", F.lit(0.0))
-    code = F.coalesce("weather_code_before.value", "weather_code_after.value", F.lit(0.0))
-    filled["weather_code"] = F.rint(code) + 0.0
-    return rows.withColumns(filled).select(
-        "forecast_id", "fetched_at", "time_15min", *WEATHER, "fallback_used"
+        filled[name] = F.coalesce(name, line, before["value"], after["value"])
+    return (
+        rows.withColumns(filled)
+        .withColumns({name: settled(F.col(name)) for name in _INTERPOLATED})
+        .select("forecast_id", "fetched_at", "time_15min", *WEATHER, "fallback_used")
     )
 
 

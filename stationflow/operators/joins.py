@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
-from stationflow.cluster import materialize
+from stationflow.cluster import materialize, n_cores
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -46,7 +46,6 @@ def lookup(
         # Listing the wanted keys would give the stream state. Its trigger bounds each batch.
         return rows.join(table.hint("merge"), on, how)
 
-    n_salts = rows.sparkSession.sparkContext.defaultParallelism
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_cores(rows))))
     copies = salted.select(*on, "_salt").distinct().join(table.hint("merge"), on)
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

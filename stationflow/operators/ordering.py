@@ -6,8 +6,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.cluster import materialize
+from stationflow.cluster import materialize, n_cores
+from stationflow.functions.windows import earlier, so_far
 
+SINGLE_TASK_ROWS = 100_000
 ROWS_PER_RANGE = 1_000_000
 
 
@@ -16,7 +18,7 @@ def running_totals(
     by: Sequence[str],
     order: Sequence[Column | str],
     columns: Sequence[str],
-    rows_per_range: int = ROWS_PER_RANGE,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``<column>_so_far`` and ``<column>_total`` within each group. ``order`` must have no ties.
 
@@ -25,36 +27,32 @@ def running_totals(
     starts from the totals of the ranges before it.
     """
     rows = materialize(rows)
-    n_ranges = math.ceil(rows.count() / rows_per_range)
-    group = Window.partitionBy(*by)
-    if n_ranges <= 1:
-        so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n_rows, group = rows.count(), Window.partitionBy(*by)
+    if n_rows <= single_task_rows:
+        window = so_far(by, *order)
         return rows.withColumns(
-            {f"{name}_so_far": F.sum(name).over(so_far) for name in columns}
+            {f"{name}_so_far": F.sum(name).over(window) for name in columns}
             | {f"{name}_total": F.sum(name).over(group) for name in columns}
         )
 
+    n_ranges = max(math.ceil(n_rows / ROWS_PER_RANGE), n_cores(rows))
     # Range bounds are sampled. Storing the rows fixes each one's range for both uses below.
     ranged = rows.repartitionByRange(n_ranges, *by, *order)
     ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
-    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy(*by, "_range")
         .agg(*[F.sum(name).alias(name) for name in columns])
         .withColumns({f"{name}_total": F.sum(name).over(group) for name in columns})
-        .withColumns({name: F.sum(name).over(earlier) for name in columns})
+        .withColumns({name: F.sum(name).over(earlier(by, "_range")) for name in columns})
         .withColumn("_carried", F.lit(True))
     )
-    so_far = (
-        Window.partitionBy(*by, "_range")
-        .orderBy(F.asc_nulls_last("_carried"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    window = so_far([*by, "_range"], F.asc_nulls_last("_carried"), *order)
     return (
         ranged.unionByName(carried, allowMissingColumns=True)
+        .repartitionById(n_ranges, "_range")
         .withColumns(
-            {f"{name}_so_far": F.sum(name).over(so_far) for name in columns}
-            | {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in columns}
+            {f"{name}_so_far": F.sum(name).over(window) for name in columns}
+            | {f"{name}_total": F.first(f"{name}_total").over(window) for name in columns}
         )
         .where(F.col("_carried").isNull())
         .drop("_range", "_carried")

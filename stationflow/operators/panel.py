@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.cluster import local_table, materialize
+from stationflow.cluster import local_table, materialize, n_cores
 from stationflow.functions import clock
 from stationflow.functions.clock import SLOTS_PER_WEEK
 from stationflow.schemas import PLACE, STATION_KEY
@@ -112,7 +112,7 @@ class Panel:
     def n_tasks(self) -> int:
         """Enough tasks for the dense rows. Spark would size them by the far smaller series."""
         needed = math.ceil(sum(span.n_rows for span in self.spans) / DENSE_ROWS_PER_TASK)
-        return max(needed, self.series.sparkSession.sparkContext.defaultParallelism)
+        return max(needed, n_cores(self.series))
 
     def rows(self) -> DataFrame:
         """The dense rows with their calendar keys."""

@@ -7,12 +7,13 @@ window holds more than 96 rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.cluster import local_table, materialize
+from stationflow.cluster import local_table, materialize, n_cores
 from stationflow.functions import clock
 from stationflow.functions.numbers import non_negative, settled
+from stationflow.functions.windows import so_far
 from stationflow.models.scoring import Models
 from stationflow.operators.joins import lookup
 from stationflow.operators.ordering import exact_quantiles, with_rank
@@ -85,8 +86,7 @@ def predicted_flows(
     on = ["dayofweek", "station_name"] if named_only else ["dayofweek"]
     scenarios = scenarios.select("scenario_id", *on, "month", *WEATHER)
     # Each row is about to be repeated per scenario, so the tasks must not be merged by input size.
-    n_tasks = serving.sparkSession.sparkContext.defaultParallelism
-    paired = _paired(serving.repartition(n_tasks, "station_name", "slot_of_day"))
+    paired = _paired(serving.repartition(n_cores(serving), "station_name", "slot_of_day"))
     rows = lookup(paired, scenarios, on, spread_by=["station_name", "slot_of_day"], how="inner")
     return _flows(predict_sides(rows, models), "departure_prediction", "arrival_prediction")
 
@@ -99,20 +99,14 @@ def historical_flows(baselines: DataFrame, weekday: int = TYPICAL_WEEKDAY) -> Da
 
 
 def running_balance(net_flow: Column, station_day: Sequence[str] = _STATION_DAY) -> Column:
-    so_far = (
-        Window.partitionBy(*station_day)
-        .orderBy("slot_of_day")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return F.sum(net_flow).over(so_far)
+    return F.sum(net_flow).over(so_far(station_day, "slot_of_day"))
 
 
 def trajectories(flows: DataFrame) -> DataFrame:
     """Add each slot's ``net_flow`` and the ``cumulative`` balance at its end."""
     net_flow = F.col("arr_pred") - F.col("dep_pred")
-    return flows.withColumns(
-        {"net_flow": settled(net_flow), "cumulative": settled(running_balance(net_flow))}
-    )
+    exact = {"net_flow": net_flow, "cumulative": running_balance(net_flow)}
+    return flows.withColumns(exact).withColumns({name: settled(F.col(name)) for name in exact})
 
 
 def _peaks(balance: Column) -> dict[str, Column]:
@@ -215,6 +209,7 @@ def backtest(scores: DataFrame) -> DataFrame:
     """Per day and station: risk, direction and priority as predicted and as they turned out."""
     sign = F.when(F.col("target") == ARRIVAL, 1).otherwise(-1)
     tick, station_day = F.col("tick"), ("service_date", "station_name")
+    kinds = ("predicted", "actual")
     slots = (
         scores.withColumns({"service_date": clock.date_of(tick), **clock.point_of_week(tick)})
         .repartition(*station_day)
@@ -225,14 +220,10 @@ def backtest(scores: DataFrame) -> DataFrame:
             F.sum(sign * F.col("demand")).alias("actual"),
         )
         .where(F.col("n_targets") == len(TARGETS))
-        .withColumns(
-            {
-                "predicted": settled(running_balance(F.col("predicted"), station_day)),
-                "actual": running_balance(F.col("actual"), station_day),
-            }
-        )
+        .withColumns({kind: running_balance(F.col(kind), station_day) for kind in kinds})
+        .withColumn("predicted", settled(F.col("predicted")))
     )
-    peaks = {kind: _peaks(F.col(kind)) for kind in ("predicted", "actual")}
+    peaks = {kind: _peaks(F.col(kind)) for kind in kinds}
     days = slots.groupBy(*station_day).agg(
         *[peak["risk_score"].alias(f"{kind}_risk") for kind, peak in peaks.items()],
         *[peak["direction"].alias(f"{kind}_direction") for kind, peak in peaks.items()],

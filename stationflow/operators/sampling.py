@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.cluster import materialize
+from stationflow.functions.windows import earlier
 from stationflow.schemas import STATION_KEY
 from stationflow.settings import SEED
 
@@ -37,12 +38,12 @@ def numbered_sample(
     """
     band = F.floor(F.log2("_draw") * _BANDS_PER_DOUBLING)
     banded = rows.withColumn("_draw", draw(key, seed)).withColumn("_band", band)
-    earlier = Window.partitionBy(*by).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("count").over(earlier(by, "_band")), F.lit(0))
     # A draw has 53 bits, so a group has at most 849 bands.
     needed = (
         banded.groupBy(*by, "_band")
         .count()
-        .select(*by, "_band", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+        .select(*by, "_band", before.alias("_before"))
         .where(F.col("_before") < size)
     )
     in_band = F.row_number().over(Window.partitionBy("_band", *by).orderBy("_draw", *key))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions import clock
 from stationflow.functions.numbers import finite
+from stationflow.functions.windows import so_far
 from stationflow.operators.joins import lookup
 from stationflow.operators.ordering import with_rank
 from stationflow.schemas import WEATHER
@@ -70,17 +71,13 @@ def align_weather(ticks: DataFrame, weather: DataFrame) -> DataFrame:
     Weather from before a span seeds nothing. The calendar bounds the result and its windows.
     """
     known = weather.select(clock.tick_of(F.col("time_15min")).alias("tick"), *WEATHER)
-    so_far = (
-        Window.partitionBy("target", "split")
-        .orderBy("tick")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    window = so_far(["target", "split"], "tick")
     return ticks.join(known, "tick", "left").select(
         "target",
         "split",
         "tick",
         clock.time_of(F.col("tick")).alias("time_15min"),
-        *[F.last(name, ignorenulls=True).over(so_far).alias(name) for name in WEATHER],
+        *[F.last(name, ignorenulls=True).over(window).alias(name) for name in WEATHER],
     )
 
 

@@ -7,9 +7,8 @@ from stationflow.jobs import features as jobs
 from stationflow.jobs.ingest import ingest_demand
 from stationflow.jobs.workspace import Workspace
 from stationflow.models import bundle
-from stationflow.operators import encoding, profiles, sampling
+from stationflow.operators import encoding, features, profiles, sampling
 from stationflow.operators.distributions import quartiles
-from stationflow.operators.features import null_audit
 from stationflow.plans.history import History, feature_workspace
 from stationflow.schemas import (
     BASELINES,
@@ -20,7 +19,6 @@ from stationflow.schemas import (
     PLACE,
     ROW_KEY,
     STATION_KEY,
-    require_columns,
 )
 from stationflow.settings import LATER_SPLITS
 from stationflow.sources.inputs import Inputs
@@ -112,15 +110,13 @@ def demand_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel row with the 17 model features, its label and its station's tier."""
-    rows = History(spark, data_dir).matrix(tiers=True)
-    require_columns(rows, FEATURE_COLUMNS, "the feature table")
-    return rows.select(*PANEL_KEY, *FEATURES, "demand", "demand_tier")
+    return features.model_matrix(History(spark, data_dir).matrix(tiers=True))
 
 
 def feature_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values are missing in each column of each feature table."""
     rows = History(spark, data_dir).features().select(*FEATURE_COLUMNS)
-    return null_audit(rows, ["target", "split"])
+    return features.null_audit(rows, ["target", "split"])
 
 
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

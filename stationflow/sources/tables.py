@@ -32,6 +32,10 @@ _CSV = {
 }
 _OPTIONS = {"parquet": {}, "csv": _CSV, "json": {"ignoreNullFields": False}}
 
+# A task feeds only a few partitions. Keeping a file open for each saves sorting all of its rows.
+_OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_WRITERS = 8
+
 
 class NotStoredError(FileNotFoundError):
     """An output is needed that no job has finished."""
@@ -94,6 +98,8 @@ class Table:
         """
         names, attempt = column_names(self.schema), f"write=w{uuid.uuid4().hex}"
         require_names(rows.columns, names, f"the output for {self.folder}")
+        if self.partition_by and self.spark.conf.get(_OPEN_WRITERS_SETTING, None) is None:
+            self.spark.conf.set(_OPEN_WRITERS_SETTING, _OPEN_WRITERS)
         rows.select(*names).write.options(**_OPTIONS[self.file_format]).save(
             f"{self.folder}/{attempt}", self.file_format, partitionBy=list(self.partition_by)
         )

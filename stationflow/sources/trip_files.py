@@ -10,11 +10,11 @@ import re
 from collections.abc import Iterator
 from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.cluster import spread
-from stationflow.functions.text import csv_fields, csv_value, parse_decimal, parse_integer
+from stationflow.functions.text import csv_values, parse_decimal, parse_integer
 from stationflow.schemas import (
     TRIP_COLUMNS,
     TRIP_NAMES,
@@ -87,7 +87,7 @@ def file_blocks(
 
 def _with_columns(blocks: DataFrame) -> DataFrame:
     """Add the header's ``names`` and the required ones that are ``missing`` from them."""
-    names = F.transform(csv_fields(F.col("header")), csv_value)
+    names = csv_values(F.col("header"))
     required = F.lit(sorted(name.upper() for name in TRIP_COLUMNS))
     return blocks.withColumn("names", F.coalesce(names, F.array())).withColumn(
         "missing", F.array_except(required, "names")
@@ -107,10 +107,6 @@ def header_audit(headers: DataFrame) -> DataFrame:
 
 def typed_trips(blocks: DataFrame) -> DataFrame:
     """Every record of the files that have the required columns. Unreadable fields are null."""
-
-    def text(name: str) -> Column:
-        return csv_value(F.get("fields", F.col(f"{name}_position")))
-
     positions = {
         f"{name}_position": (F.array_position("names", name.upper()) - 1).cast("int")
         for name in TRIP_COLUMNS
@@ -121,8 +117,8 @@ def typed_trips(blocks: DataFrame) -> DataFrame:
         .withColumns(positions)
         .hint("rebalance")
         .select("*", F.posexplode("records").alias("position", "record"))
-        .withColumn("fields", csv_fields(F.col("record")))
-        .withColumns({name: text(name) for name in TRIP_COLUMNS})
+        .withColumn("fields", csv_values(F.col("record")))
+        .withColumns({name: F.get("fields", f"{name}_position") for name in TRIP_COLUMNS})
         .select(
             "archive_id",
             "member",

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stationflow.cluster import scratch_folder
@@ -39,7 +40,10 @@ class Feed:
             return cls(spark, table, math.ceil(n_files / n_batches))
         folder = scratch_folder(spark, "replay")
         per_batch = max(1, math.ceil(rows.rdd.getNumPartitions() / n_batches))
-        rows.repartitionByRange(per_batch * n_batches, arrival).write.parquet(folder)
+        # The position breaks ties, so that one large delivery is cut up too.
+        placed = rows.withColumn("_position", F.monotonically_increasing_id())
+        in_order = placed.repartitionByRange(per_batch * n_batches, arrival, "_position")
+        in_order.drop("_position").write.parquet(folder)
         return cls(spark, folder, per_batch)
 
     def read(self, schema: str) -> DataFrame:

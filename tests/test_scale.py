@@ -15,8 +15,8 @@ from stationflow.plans import accuracy, ingestion, panels
 from tests.helpers import plan_of, rows_of
 
 
-@pytest.mark.parametrize("rows_per_range", [40, 1_000])
-def test_running_totals_do_not_depend_on_how_a_group_is_cut(spark, rows_per_range):
+@pytest.mark.parametrize("single_task_rows", [40, 1_000])
+def test_running_totals_do_not_depend_on_how_a_group_is_cut(spark, single_task_rows):
     chance, rows, wanted = random.Random(1), [], []
     for group, size in ((None, 5), ("hot", 300), ("one", 1)):
         weights = [chance.randrange(9) for _ in range(size)]
@@ -25,7 +25,7 @@ def test_running_totals_do_not_depend_on_how_a_group_is_cut(spark, rows_per_rang
         wanted += [(*row, n, sum(weights)) for row, n in zip(own, accumulate(weights), strict=True)]
     chance.shuffle(rows)
     frame = spark.createDataFrame(rows, "name string, rank int, n bigint")
-    totals = running_totals(frame, ["name"], [F.desc("rank")], ["n"], rows_per_range)
+    totals = running_totals(frame, ["name"], [F.desc("rank")], ["n"], single_task_rows)
     got = totals.select("name", "rank", "n", "n_so_far", "n_total")
     assert Counter(rows_of(got)) == Counter(wanted)
 
