@@ -1,4 +1,4 @@
-"""The command line: ``python -m stationflow COMMAND``, or ``__main__.py`` under ``spark-submit``."""
+"""The command line: ``python -m stationflow COMMAND``."""
 
 import inspect
 import logging
@@ -128,7 +128,7 @@ def adopt_models(spark: SparkSession, args: Namespace) -> None:
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
-    """Report stored rows that lie outside their period, and on request write tables without them."""
+    """Report stored rows that lie outside their period, and on request write clean tables."""
     table = getattr(_workspace(spark, args), args.table)
     copy = replace(table, folder=args.into) if args.into else None
     repair_ranges(table, table if args.replace else copy).show()
@@ -225,7 +225,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--trials", type=int, help="how many settings tuning tries")
     sub.add_argument("--search-seconds", type=float, help="the time budget of the family search")
     sub.add_argument("--sample-stations", type=int, help="for development: use this many stations")
-    sub.add_argument("--sample-fraction", type=float, help="for development: use this share of rows")
+    sub.add_argument("--sample-fraction", type=float, help="for development: a share of the rows")
     sub.add_argument("--r2-alert", type=float, default=R2_ALERT)
 
     command(adopt_models, "--inputs")

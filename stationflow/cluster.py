@@ -67,7 +67,7 @@ def n_cores(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan whose rows are few but costly. Wide scans stay as they are."""
+    """Give every core a share of a scan of few but costly rows. Wide scans stay as they are."""
     return rows.repartition(n_cores(rows)) if rows.rdd.getNumPartitions() < n_cores(rows) else rows
 
 

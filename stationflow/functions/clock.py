@@ -79,7 +79,7 @@ def point_of_week(tick: Column) -> dict[str, Column]:
 
 
 def times_passed(offset: Column, n_ticks: Column, cycle: int) -> Column:
-    """How often ``n_ticks`` consecutive ticks pass a point of a cycle, ``offset`` after the first."""
+    """How often ``n_ticks`` ticks in a row pass the point ``offset`` ticks into a cycle."""
     return F.ceil((n_ticks - offset) / cycle)
 
 

@@ -22,7 +22,8 @@ def settled(value: Column) -> Column:
     Spark's ``round`` goes through decimal text and is too slow for every row of a panel.
     """
     scale = 10.0**DECIMALS
-    return F.when(F.abs(value) < 2**53 / scale, F.rint(value * scale) / scale + 0.0).otherwise(value)
+    rounded = F.rint(value * scale) / scale + 0.0
+    return F.when(F.abs(value) < 2**53 / scale, rounded).otherwise(value)
 
 
 def non_negative(value: Column) -> Column:

@@ -43,7 +43,7 @@ def csv_values(record: Column) -> Column:
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+        return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
 
     pattern = F.lit(rf"((?:{_QUOTED})?[^,]*+),")
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), pattern, 1), unquoted)

@@ -19,7 +19,7 @@ _KEY = (*schemas.PANEL_KEY, *schemas.PLACE, "month")
 
 
 def current_demand(workspace: Workspace) -> Table:
-    """Partitioned by the month of the demand, so that a load rewrites only the months it touches."""
+    """Partitioned by the month of the demand, so a load rewrites only the months it touches."""
     schema = f"{schemas.DEMAND_TABLE}, last_delivered_on date, month string"
     return workspace.table("current_demand", schema, ["month"])
 
@@ -44,14 +44,15 @@ def merge_load(table: Table, trips: DataFrame, days: Sequence[date]) -> None:
     applied = applied_days(table)
     if new := sorted(set(days) - applied):
         delivered = F.col("delivered_on")
-        load = trips.where(delivered.between(new[0], new[-1]) & clock.is_one_of("delivered_on", new))
+        in_range = trips.where(delivered.between(new[0], new[-1]))
+        load = in_range.where(clock.is_one_of("delivered_on", new))
         changes = count_demand(demand_events(load), F.max(delivered).alias("last_delivered_on"))
         changes = changes.withColumn("month", clock.month_label(F.col("time_15min")))
         table.upsert(changes, _add, {"applied": sorted(map(date.isoformat, applied.union(new)))})
 
 
 def merge_new_deliveries(table: Table, trips: DataFrame, n_loads: int = 1) -> list[Sequence[date]]:
-    """Apply all deliveries that are still open, oldest first, in ``n_loads`` loads of whole days."""
+    """Apply all open deliveries, oldest first, in ``n_loads`` loads of whole days."""
     delivered = F.col("delivered_on")
     waiting = trips.where(~clock.is_one_of("delivered_on", applied_days(table)))
     days = sorted(row[0] for row in waiting.select(delivered).distinct().collect())

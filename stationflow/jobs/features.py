@@ -65,7 +65,7 @@ def build_serving_baselines(
     if pending := workspace.unfinished(bundle.BASELINES, targets, force):
         panel = Panel.from_demand(workspace.demand.read(product(pending, [TRAIN])))
         # A baseline is null only if a count behind it is, so the series can be checked instead.
-        broken = F.exists("counts", lambda count: count["demand"].isNull())
+        broken = F.exists("counts", lambda count: count["value"].isNull())
         for axis in PLACE:
             broken |= F.isnull(axis)
         if station := panel.series.where(broken).select("station_name").first():

@@ -12,7 +12,7 @@ from stationflow.sources.tables import Table
 
 
 def repair_ranges(table: Table, into: Table | None = None) -> DataFrame:
-    """Report each target and split of ``table`` before and after rows outside its period are dropped.
+    """Report each target and split before and after the rows outside its period are dropped.
 
     Without ``into`` this is a dry run. With it, the kept rows are written there unchanged. It may
     be ``table`` itself, whose rows stay current until their replacement is complete.

@@ -67,7 +67,8 @@ def plan_day(
 
     needs = rebalancing.direction_split(day, plan).first().asDict()
     log.info(
-        "of %(n_stations)d stations, %(n_needs_bikes)d need bikes and %(n_needs_docks)d docks", needs
+        "of %(n_stations)d stations, %(n_needs_bikes)d need bikes and %(n_needs_docks)d need docks",
+        needs,
     )
     for row in sorted(rebalancing.dispatch_list(plan, top).collect()):
         log.info("%(priority)3d. %(station_name)s %(direction)s (%(risk_score)s)", row.asDict())
@@ -75,7 +76,7 @@ def plan_day(
 
 
 def plan_scenarios(workspace: Workspace, scenarios: DataFrame) -> DataFrame:
-    """Store a ranked plan for each valid what-if request, and the others apart with their reason."""
+    """Store a ranked plan for each valid what-if request, and the others with their reason."""
     validated = requests.validate_scenarios(scenarios)
     workspace.export("refused_scenarios", validated.where(F.isnotnull("reject_reason")), "json")
     plans = rebalancing.ranked_plan(_trajectories(workspace, requests.accepted(validated)))

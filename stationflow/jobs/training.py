@@ -57,7 +57,8 @@ def _report_rows(problem: Problem, results: Mapping[str, Fitted | None]) -> list
 
 
 def _store(workspace: Workspace, artifact: bundle.Artifact, target: str, rows: list[dict]) -> None:
-    table = local_table(workspace.spark, ({"target": target} | row for row in rows), artifact.schema)
+    records = [{"target": target} | row for row in rows]
+    table = local_table(workspace.spark, records, artifact.schema)
     workspace.bundle(target).table(artifact).write(table.coalesce(1))
 
 
@@ -122,7 +123,8 @@ def boost_with_curve(workspace: Workspace, matrix: DataFrame, settings: FitSetti
     """Fit and save one model per target, and return its errors round by round."""
 
     def boost(target: str) -> TreeModel | None:
-        with search.learning_problem(matrix, target) as problem:
+        # The curve reports the deviance of the demand as it is, so that is what must be fitted.
+        with search.learning_problem(matrix, target, burst_factor=None) as problem:
             if not (problem.train.n_rows and problem.n_val):
                 return None
             model = fit(problem.train, settings)
@@ -151,6 +153,7 @@ def register_run(workspace: Workspace, targets: Sequence[str] = TARGETS) -> None
 
 def register_saved_models(workspace: Workspace, saved_models: DataFrame) -> None:
     """Register a table of models in the order of their ids; those already known are skipped."""
-    for model_id, target in saved_models.select("model_id", "target").sort("model_id").toLocalIterator():
+    in_order = saved_models.select("model_id", "target").sort("model_id")
+    for model_id, target in in_order.toLocalIterator():
         model = saved_models.where(F.col("model_id") == model_id)
         workspace.registry.register(target, model, f"saved model {model_id}")

@@ -61,7 +61,8 @@ CANDIDATES = Artifact(
     """candidate string, ordinal int, n_val bigint, val_rmse double, val_mae double, val_r2 double,
     val_poisson_deviance double, selected boolean, test_rmse double, test_r2 double,
     settings struct<family string, n_rounds int, learning_rate double, max_depth int,
-    min_leaf_rows int, row_fraction double, feature_fraction double, max_bins int, seed bigint>""",
+    min_leaf_rows int, row_fraction double, feature_fraction double, max_bins int,
+    warm_start boolean, seed bigint>""",
 )
 ACCURACY = Artifact("train/accuracy", "json", f"split string, {_METRICS}")
 IMPORTANCE = Artifact(

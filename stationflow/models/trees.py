@@ -1,6 +1,6 @@
 """The one model format: a constant plus a sum of regression trees over ``FEATURES``."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,7 +57,7 @@ class Tree:
         return self.children[node, 0] == node
 
     def goes_right(self, node: int, values: np.ndarray) -> np.ndarray:
-        """Which rows an inner node sends right. ``values`` is features by rows, with NaN for null."""
+        """Which rows an inner node sends right. ``values`` is features by rows; NaN is null."""
         tested, threshold = values[self.feature[node]], self.threshold[node]
         return tested > threshold if self.missing_left[node] else ~(tested <= threshold)
 
@@ -96,7 +96,7 @@ class Tree:
 
 @dataclass(frozen=True, eq=False)
 class TreeModel:
-    """With ``log_link`` the raw score is the logarithm of expected demand, otherwise demand itself."""
+    """The raw score is expected demand, or with ``log_link`` its logarithm."""
 
     base_score: float
     log_link: bool
@@ -111,6 +111,9 @@ class TreeModel:
         trees = [{"nodes": tree.nodes()} for tree in self.trees]
         return {"base_score": self.base_score, "log_link": self.log_link, "trees": trees}
 
+    def plus(self, trees: Iterable[Tree]) -> "TreeModel":
+        return TreeModel(self.base_score, self.log_link, (*self.trees, *trees))
+
     def staged_scores(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """Raw scores after 0, 1, ... trees. ``values`` is features by rows, with NaN for null."""
         scores = np.full(values.shape[1], self.base_score)

@@ -76,6 +76,7 @@ def fit_tiers(totals: DataFrame) -> DataFrame:
 
 
 def _attach(rows: DataFrame, fitted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Spark picks the join on stations by its size. A station's rows are too few to skew it."""
     unnamed = F.col("station_name").isNull()
     unseen = fitted.where(unnamed).select("target", F.struct(*columns).alias("unseen"))
     return (

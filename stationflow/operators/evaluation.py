@@ -30,7 +30,9 @@ NAIVE = "naive"
 VAL_METRICS = {name: f"val_{name}" for name in ("rmse", "mae", "r2", "poisson_deviance")}
 
 
-def accuracy(scores: DataFrame, by: Sequence[Column | str], predicted: str = "prediction") -> DataFrame:
+def accuracy(
+    scores: DataFrame, by: Sequence[Column | str], predicted: str = "prediction"
+) -> DataFrame:
     """``METRICS`` for each group."""
     return scores.groupBy(*by).agg(*regression_metrics(F.col("demand"), F.col(predicted)))
 
@@ -123,7 +125,9 @@ def fairness_report(scores: DataFrame, min_zone_rows: int = MIN_ZONE_ROWS) -> Da
         groups.where(F.isnotnull("demand_tier"))
         .groupBy("target")
         .agg(_disparity().alias("tier_ratio"), listed("demand_tier", *METRICS).alias("tiers")),
-        zones.groupBy("target").agg(_disparity().alias("zone_ratio"), F.count("*").alias("n_zones")),
+        zones.groupBy("target").agg(
+            _disparity().alias("zone_ratio"), F.count("*").alias("n_zones")
+        ),
         extreme_zones(zones)
         .groupBy("target")
         .agg(
@@ -141,7 +145,7 @@ def fairness_report(scores: DataFrame, min_zone_rows: int = MIN_ZONE_ROWS) -> Da
         for kind, limit in limits.items()
     }
     findings = [
-        F.when(flags[f"{kind}_flag"], f"The worst {kind} has over {limit} times the best one's RMSE.")
+        F.when(flags[f"{kind}_flag"], f"The worst {kind}'s RMSE is over {limit} times the best's.")
         for kind, limit in limits.items()
     ]
     even = F.when(~flags["tier_flag"] & ~flags["zone_flag"], "Errors fall evenly enough.")

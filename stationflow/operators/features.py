@@ -19,7 +19,7 @@ def feature_rows(panel: Panel, training: Panel, weather: DataFrame) -> DataFrame
 
 
 def matrix_rows(panel: Panel, training: Panel, weather: DataFrame) -> DataFrame:
-    """``feature_rows`` and the station encodings, which the training profile gives without a join."""
+    """``feature_rows`` with the station encodings, which the training profile gives for free."""
     return _with_weather(baseline_rows(panel, training, encodings()), panel, weather)
 
 

@@ -1,14 +1,14 @@
 """Seven-day weather forecasts, from raw JSON responses to gap-free quarter hours."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions import clock
 from stationflow.functions.clock import SLOTS_PER_DAY, SLOTS_PER_WEEK
 from stationflow.functions.numbers import settled
 from stationflow.functions.rules import first_broken, meets_all
+from stationflow.functions.series import carried, interpolated, zero_filled
 from stationflow.functions.text import parse_decimal, parse_minute
-from stationflow.functions.windows import so_far
 from stationflow.operators.joins import lookup
 from stationflow.schemas import WEATHER, fields
 
@@ -22,6 +22,11 @@ _GAP_NAMES = ("temperature", "precipitation", "wind", "humidity", "code")
 _BODY = f"struct<minutely_15 struct<{fields(('time', *WEATHER), 'array<string>')}>>"
 
 
+def _once(costly: Column) -> Column:
+    """The same value from a generator, which Spark will not copy into each filter that uses it."""
+    return F.explode(F.array(costly))
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add the parsed ``series`` and ``times``, and a ``reject_reason`` if they are unusable."""
     # The parser ignores whatever follows a complete value. Inside a list, a tail is an error.
@@ -34,14 +39,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "bad_arrays": meets_all(lengths),
         "bad_time": F.forall(times, lambda time: time.isNotNull()),
     }
+    objects = F.from_json(listed, f"array<{_BODY}>", {"allowSingleQuotes": "false"})
     return (
-        responses.withColumn(
-            "parsed", F.from_json(listed, f"array<{_BODY}>", {"allowSingleQuotes": "false"})
-        )
-        # A generator keeps later filters from being pushed down here, where each would parse again.
-        .withColumn("parsed", F.explode(F.array(parsed)))
+        responses.withColumn("parsed", _once(objects))
         .withColumn("series", F.when(F.array_size(parsed) == 2, F.get(parsed, 0)["minutely_15"]))
-        .withColumn("times", F.explode(F.array(F.transform(series["time"], parse_minute))))
+        .withColumn("times", _once(F.transform(series["time"], parse_minute)))
         .withColumn("reject_reason", first_broken(rules))
         .drop("parsed")
     )
@@ -53,82 +55,95 @@ def unusable_responses(responses: DataFrame) -> DataFrame:
     return judged.where(F.col("reject_reason").isNotNull())
 
 
-def _with_numbers(parsed: DataFrame) -> DataFrame:
-    """Add each weather column as an array of doubles."""
-    return parsed.withColumns({name: F.transform(f"series.{name}", parse_decimal) for name in WEATHER})
-
-
 def forecast_rows(responses: DataFrame) -> DataFrame:
     """One row per position of each usable response, in whatever order and on whatever grid."""
     values = [F.get(name, "position").alias(name) for name in WEATHER]
     return (
-        _with_numbers(parse_responses(responses).where(F.isnull("reject_reason")))
+        parse_responses(responses)
+        .where(F.isnull("reject_reason"))
+        .withColumns({name: F.transform(f"series.{name}", parse_decimal) for name in WEATHER})
         .select("forecast_id", *WEATHER, F.posexplode("times").alias("position", "forecast_time"))
         .select("forecast_id", "position", "forecast_time", *values)
     )
 
 
-def _on_week_grid(responses: DataFrame) -> DataFrame:
-    """672 rows per response from the midnight before its fetch, with gaps still null.
+def _known_points(responses: DataFrame) -> DataFrame:
+    """Each response with, under every weather name, the points that it knows of its week.
 
-    A quarter hour takes the first position with exactly its time. This needs no shuffle.
+    The week starts at ``first_tick``, the midnight before the fetch. A tick takes the first
+    position with exactly its time, and is unknown if that entry is null or the response unusable.
     """
-    values = [
-        F.when(F.col("fallback_used"), default).otherwise(F.get(name, "position")).alias(name)
-        for name, default in FALLBACK_WEATHER.items()
-    ]
-    response = ("forecast_id", "fetched_at", "first_tick", "fallback_used")
+    first_tick, placed = F.col("first_tick"), F.col("placed")
+
+    def place(time: Column, position: Column) -> Column:
+        tick = clock.tick_of(time)
+        return F.struct(time.alias("time"), position.alias("position"), tick.alias("tick"))
+
+    def is_used(entry: Column, index: Column) -> Column:
+        time, tick = entry["time"], entry["tick"]
+        in_week = (tick >= first_tick) & (tick < first_tick + SLOTS_PER_WEEK)
+        repeated = time.eqNullSafe(F.get(placed, index - 1)["time"])
+        return in_week & (time == clock.time_of(tick)) & ~repeated
+
+    def known(name: str) -> Column:
+        def point(entry: Column) -> Column:
+            value = parse_decimal(F.get(f"series.{name}", entry["position"]))
+            return F.struct(entry["tick"].alias("tick"), value.alias("value"))
+
+        return F.filter(F.transform(placed, point), lambda found: found["value"].isNotNull())
+
+    usable_times = F.when(F.isnull("reject_reason"), F.col("times")).otherwise(F.array())
     return (
-        _with_numbers(parse_responses(responses))
+        parse_responses(responses)
         .withColumn("first_tick", clock.midnight_of(clock.local_date(F.col("fetched_at"))))
-        .withColumn("fallback_used", F.isnotnull("reject_reason"))
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_WEEK - 1))))
-        .withColumn("time_15min", clock.time_of(F.col("first_tick") + F.col("slot")))
-        .withColumn("position", (F.array_position("times", F.col("time_15min")) - 1).cast("int"))
-        .select(*response, "slot", "time_15min", *values)
+        .withColumn("placed", F.sort_array(F.transform(usable_times, place)))
+        .withColumn("placed", F.filter(placed, is_used))
+        .select(
+            "forecast_id",
+            "fetched_at",
+            first_tick,
+            F.isnotnull("reject_reason").alias("fallback_used"),
+            *[known(name).alias(name) for name in WEATHER],
+        )
     )
 
 
 def gap_audit(responses: DataFrame) -> DataFrame:
     """Per response: whether defaults replace it, and how many of its values need filling."""
-    names = [f"missing_{name}" for name in _GAP_NAMES]
-    gaps = [F.count_if(F.isnull(column)).cast("int") for column in WEATHER]
+    failed = F.col("fallback_used")
+    gaps = {
+        f"missing_{label}": F.when(failed, 0).otherwise(SLOTS_PER_WEEK - F.size(name))
+        for label, name in zip(_GAP_NAMES, WEATHER, strict=True)
+    }
     first_date = clock.date_of(F.col("first_tick")).alias("first_date")
     return (
-        _on_week_grid(responses)
-        .groupBy("forecast_id", first_date, "fallback_used")
-        .agg(*[gap.alias(name) for gap, name in zip(gaps, names, strict=True)])
-        .withColumn("missing_total", sum(map(F.col, names)))
+        _known_points(responses)
+        .select("forecast_id", first_date, failed, *[gap.alias(name) for name, gap in gaps.items()])
+        .withColumn("missing_total", sum(map(F.col, gaps)))
     )
 
 
 def filled_forecasts(responses: DataFrame) -> DataFrame:
-    """Every response as a full week of 672 rows, which is all that a window here ever holds.
+    """Every response as a full week of 672 rows. Each is filled on its own, without a shuffle.
 
-    Measurements are interpolated and extended flat at both ends. Gaps in the rain are dry. The
-    condition code comes from the nearest earlier slot, or else from the nearest later one.
+    Measurements are interpolated, gaps in the rain are dry, and the condition code is carried over.
     """
-    rows, slot = _on_week_grid(responses), F.col("slot")
-    known = {
-        name: F.when(F.isnotnull(name), F.struct(slot, F.col(name).alias("value")))
-        for name in (*_INTERPOLATED, "weather_code")
+    start, end, slot = F.col("first_tick"), F.col("first_tick") + SLOTS_PER_WEEK, F.col("slot")
+    fillers = dict.fromkeys(_INTERPOLATED, interpolated)
+    fillers |= {"precipitation": zero_filled, "weather_code": carried}
+    weeks = {name: fill(F.col(name), start, end) for name, fill in fillers.items()}
+    at_slot = {
+        name: F.when(F.col("fallback_used"), default).otherwise(F.get(name, slot))
+        for name, default in FALLBACK_WEATHER.items()
     }
-    for side, order in (("before", slot.asc()), ("after", slot.desc())):
-        window = so_far(["forecast_id"], order)
-        rows = rows.withColumns(
-            {f"{name}_{side}": F.last(point, True).over(window) for name, point in known.items()}
-        )
-
-    code = F.coalesce("weather_code_before.value", "weather_code_after.value", F.lit(0.0))
-    filled = {"precipitation": F.coalesce("precipitation", F.lit(0.0)), "weather_code": F.rint(code) + 0.0}
-    for name in _INTERPOLATED:
-        before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
-        slope = F.try_divide(after["value"] - before["value"], after["slot"] - before["slot"])
-        line = before["value"] + slope * (slot - before["slot"])
-        filled[name] = F.coalesce(name, line, before["value"], after["value"])
+    rounded = {name: settled(F.col(name)) for name in _INTERPOLATED}
+    rounded["weather_code"] = F.rint(F.coalesce("weather_code", F.lit(0.0))) + 0.0
     return (
-        rows.withColumns(filled)
-        .withColumns({name: settled(F.col(name)) for name in _INTERPOLATED})
+        _known_points(responses)
+        .withColumns(weeks)
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_WEEK - 1))))
+        .withColumns({"time_15min": clock.time_of(start + slot), **at_slot})
+        .withColumns(rounded)
         .select("forecast_id", "fetched_at", "time_15min", *WEATHER, "fallback_used")
     )
 
@@ -142,7 +157,8 @@ def newest_response(responses: DataFrame) -> DataFrame:
 def freshest(forecasts: DataFrame) -> DataFrame:
     """Per quarter hour, the whole row of the most recently fetched forecast that covers it."""
     row = F.struct("fetched_at", "forecast_id", *WEATHER)
-    return forecasts.groupBy("time_15min").agg(F.max(row).alias("row")).select("time_15min", "row.*")
+    newest = forecasts.groupBy("time_15min").agg(F.max(row).alias("row"))
+    return newest.select("time_15min", "row.*")
 
 
 def forecast_errors(responses: DataFrame, readings: DataFrame) -> DataFrame:
@@ -151,15 +167,19 @@ def forecast_errors(responses: DataFrame, readings: DataFrame) -> DataFrame:
     Only values that a response really held count, at the times for which there is a reading.
     """
     measured = [name for name in WEATHER if name != "weather_code"]
-    recorded = readings.select(F.col("weather_time").alias("time_15min"), "values")
-    offered = _on_week_grid(responses).where(~F.col("fallback_used"))
-    error, days_ahead = F.col("error"), (F.col("slot") / SLOTS_PER_DAY).cast("int")
+    recorded = readings.select("weather_time", "values.*")
+    offered = (
+        _known_points(responses)
+        .unpivot(["forecast_id", "first_tick"], measured, "variable", "points")
+        .select("forecast_id", "first_tick", "variable", F.inline_outer("points"))
+        .withColumn("weather_time", clock.time_of(F.col("tick")))
+    )
+    key, error = ["weather_time", "variable"], F.col("value") - F.col("recorded")
+    recorded = recorded.unpivot("weather_time", measured, "variable", "recorded").dropna()
+    days_ahead = ((F.col("tick") - F.col("first_tick")) / SLOTS_PER_DAY).cast("int")
     return (
-        lookup(offered, recorded, ["time_15min"], spread_by=["forecast_id"], how="inner")
-        .withColumns({name: F.col(name) - F.col(f"values.{name}") for name in measured})
-        .withColumn("days_ahead", days_ahead)
-        .unpivot("days_ahead", measured, "variable", "error")
-        .groupBy("days_ahead", "variable")
+        lookup(offered, recorded, key, spread_by=["forecast_id"], how="inner")
+        .groupBy(days_ahead.alias("days_ahead"), "variable")
         .agg(
             F.count(error).alias("n_values"),
             F.avg(error).alias("bias"),

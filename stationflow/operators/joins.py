@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from stationflow.cluster import materialize, n_cores
+from stationflow.functions.rules import meets_all
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+_SALTS_PER_SHARE = 4
+
 
 def _bytes_of(value: Column, data_type: DataType) -> Column | int:
     if isinstance(data_type, StructType):
@@ -25,6 +28,29 @@ def measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
 
 
+def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
+    """The keys with more than one core's share of the rows, so fewer keys than there are cores."""
+    counts = materialize(rows.groupBy(*on).count())
+    share = (counts.agg(F.sum("count")).first()[0] or 1) / n_cores(rows)
+    hot = counts.where(F.col("count") > share)
+    return hot.select(*on, F.ceil(_SALTS_PER_SHARE * F.col("count") / share).alias("_salts"))
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: list[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    hot = F.broadcast(_hot_keys(rows, on))
+    n_salts = F.coalesce("_salts", F.lit(1))
+    copies = table.join(hot, on, "left").select(
+        *table.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
+    )
+    # Rows with a null key match nothing, so they can be spread without any copies.
+    has_key = meets_all({name: F.isnotnull(name) for name in on})
+    salt = F.pmod(F.xxhash64(*spread_by), F.when(has_key, n_salts).otherwise(n_cores(rows)))
+    salted = rows.join(hot, on, "left").select(*rows.columns, salt.alias("_salt"))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -36,16 +62,13 @@ def lookup(
 ) -> DataFrame:
     """Join ``table`` to ``rows``, any share of which may have the same key.
 
-    The table is measured, and broadcast if it is small. If not, the rows of each key are salted
-    over the cluster by ``spread_by``, and a table row is copied only to the salts that ask for it.
+    The table is measured, and broadcast if it is small. If not, both sides are shuffled. The rows
+    of a hot key are then split by a hash of ``spread_by``, and its table rows are copied to match.
     """
     on, table = list(on), materialize(table)
     if measured_bytes(table) <= broadcast_bytes:
         return rows.join(F.broadcast(table), on, how)
     if rows.isStreaming:
-        # Listing the wanted keys would give the stream state. Its trigger bounds each batch.
+        # A stream's keys cannot be counted ahead. Its trigger bounds each batch instead.
         return rows.join(table.hint("merge"), on, how)
-
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_cores(rows))))
-    copies = salted.select(*on, "_salt").distinct().join(table.hint("merge"), on)
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return _salted_join(rows, table, on, spread_by, how)

@@ -20,7 +20,7 @@ def running_totals(
     columns: Sequence[str],
     single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
-    """Add ``<column>_so_far`` and ``<column>_total`` within each group. ``order`` must have no ties.
+    """Add ``<column>_so_far`` and ``<column>_total`` within each group, in an order without ties.
 
     A window would sort a whole group in one task, so it is used as it stands only after a count
     has shown that the rows are few. Otherwise they are cut into sorted ranges, and each range
@@ -69,7 +69,7 @@ def with_rank(
 
 
 def sorted_values(rows: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
-    """Each distinct non-null ``value`` of a group, with ``n``, ``n_so_far`` and ``n_total`` rows."""
+    """Each distinct non-null ``value`` of a group, with ``n``, ``n_so_far`` and ``n_total``."""
     counts = rows.groupBy(*by, value.alias("value")).agg(F.count("*").alias("n"))
     counts = counts.withColumn("n", F.when(F.col("value").isNotNull(), F.col("n")))
     return running_totals(counts, by, ["value"], ["n"]).where(F.col("n").isNotNull())

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stationflow.cluster import local_table, materialize, n_cores
 from stationflow.functions import clock
 from stationflow.functions.clock import SLOTS_PER_WEEK
+from stationflow.functions.series import zero_filled
 from stationflow.schemas import PLACE, STATION_KEY
 
 SPAN_KEY = ("target", "split")
@@ -57,15 +58,15 @@ class Panel:
         if "tick" not in demand.columns:
             demand = demand.withColumn("tick", clock.tick_of(F.col("time_15min")))
         cells = demand.groupBy("tick", *SERIES_KEY).agg(
-            F.sum("demand").alias("demand"), F.min(F.struct(*PLACE)).alias("place")
+            F.sum("demand").alias("value"), F.min(F.struct(*PLACE)).alias("place")
         )
         series = materialize(
             cells.groupBy("station_name", *SPAN_KEY).agg(
                 F.min_by("place", "tick").alias("place"),
                 F.min("tick").alias("first_seen"),
                 F.max("tick").alias("last_seen"),
-                F.sum("demand").alias("demand_sum"),
-                F.sort_array(F.collect_list(F.struct("tick", "demand"))).alias("counts"),
+                F.sum("value").alias("demand_sum"),
+                F.sort_array(F.collect_list(F.struct("tick", "value"))).alias("counts"),
             )
         )
         summary = series.groupBy(*SPAN_KEY).agg(
@@ -106,7 +107,9 @@ class Panel:
     def dense_series(self, n_tasks: int | None = None) -> DataFrame:
         """``series`` with the zero-filled array ``demands``, spread over tasks by station."""
         spread = self.series.repartition(n_tasks or self.n_tasks, *STATION_KEY)
-        return spread.withColumn("demands", _zero_filled()).drop("counts")
+        first = F.col("first_tick")
+        demands = zero_filled(F.col("counts"), first, first + F.col("n_rows"), "bigint")
+        return spread.withColumn("demands", demands).drop("counts")
 
     @property
     def n_tasks(self) -> int:
@@ -119,20 +122,6 @@ class Panel:
         return all_weeks(first_week(self.dense_series()))
 
 
-def _zero_filled() -> Column:
-    counts, before_span = F.col("counts"), F.col("first_tick") - 1
-
-    def zeros(length: Column) -> Column:
-        return F.array_repeat(F.lit(0).cast("long"), length)
-
-    def up_to(count: Column, index: Column) -> Column:
-        previous = F.coalesce(F.get(counts, index - 1)["tick"], before_span)
-        return F.concat(zeros(count["tick"] - previous - 1), F.array(count["demand"]))
-
-    tail = zeros(before_span + F.col("n_rows") - F.element_at(counts, -1)["tick"])
-    return F.concat(F.flatten(F.transform(counts, up_to)), tail)
-
-
 def first_week(dense_series: DataFrame) -> DataFrame:
     """One row per series and ``tick`` of its first week, with ``dayofweek`` and ``slot_of_day``."""
     first = F.col("first_tick")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions import clock
 from stationflow.functions.clock import SLOTS_PER_DAY, SLOTS_PER_WEEK
+from stationflow.functions.series import folded
 from stationflow.operators.panel import Panel, all_weeks, first_week
 from stationflow.schemas import BASELINE_SHIFTS, BASELINES, CYCLE, PLACE, STATION_KEY
 from stationflow.settings import TRAIN
@@ -23,26 +24,14 @@ _CYCLES = {"weekly_sums": SLOTS_PER_WEEK, "daily_sums": SLOTS_PER_DAY}
 _PROFILE = ("train_start", "train_rows", "train_sum", *_CYCLES)
 
 
-def _folded(values: Column, cycle: int) -> Column:
-    """Sums of the entries that lie a whole number of cycles apart."""
-    return F.transform(
-        F.sequence(F.lit(0), F.least(F.size(values), F.lit(cycle)) - 1),
-        lambda start: F.aggregate(
-            F.sequence(start, F.size(values) - 1, F.lit(cycle)),
-            F.lit(0).cast("long"),
-            lambda total, index: total + F.get(values, index),
-        ),
-    )
-
-
 def station_profiles(panel: Panel, n_tasks: int | None = None) -> DataFrame:
     """Each training series summed by week and by day, both counted from ``train_start``."""
     names = {"train_start": "first_tick", "train_rows": "n_rows", "train_sum": "demand_sum"}
     return (
         panel.only(TRAIN)
         .dense_series(n_tasks)
-        .withColumn("weekly_sums", _folded(F.col("demands"), SLOTS_PER_WEEK))
-        .withColumn("daily_sums", _folded(F.col("weekly_sums"), SLOTS_PER_DAY))
+        .withColumn("weekly_sums", folded(F.col("demands"), SLOTS_PER_WEEK))
+        .withColumn("daily_sums", folded(F.col("weekly_sums"), SLOTS_PER_DAY))
         .withColumns({name: F.col(source) for name, source in names.items()})
     )
 
@@ -69,7 +58,7 @@ def _profiled_series(panel: Panel, training: Panel) -> DataFrame:
 
 
 def _group(total: Column, n_rows: Column, own: Column) -> Column:
-    """Training rows to average, less the row being described if ``own`` is 1; null if none remain."""
+    """Training rows to average, less the row itself if ``own`` is 1; null if none remain."""
     group = F.struct(total.alias("total"), own.alias("own"), (n_rows - own).alias("n_rows"))
     return F.when(n_rows > own, group)
 

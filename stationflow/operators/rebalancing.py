@@ -55,9 +55,11 @@ def typical_days(
     if not 1 <= month <= 12 or not set(weekdays) <= set(range(7)):
         raise ValueError("weekdays run from 0 (Monday) to 6, and months from 1 to 12")
     days = [
-        {"scenario_id": day, "dayofweek": day, "month": month, **NEUTRAL_WEATHER} for day in weekdays
+        {"scenario_id": weekday, "dayofweek": weekday, "month": month, **NEUTRAL_WEATHER}
+        for weekday in weekdays
     ]
-    return local_table(spark, days, f"scenario_id bigint, dayofweek int, month int, {fields(WEATHER)}")
+    schema = f"scenario_id bigint, dayofweek int, month int, {fields(WEATHER)}"
+    return local_table(spark, days, schema)
 
 
 def _paired(serving: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ MAX_CALL_REQUESTS = 192
 WEEK_HORIZON_DAYS = 6
 CUSTOM_HORIZON_DAYS = 365
 
-# Defaults in the order of WEATHER: for a field that was not sent, and for a scenario without weather.
+# In the order of WEATHER: the values of fields that were not sent, and of a scenario with none.
 FIELD_DEFAULTS = dict(zip(WEATHER, (15.0, 0.0, 5.0, 60.0, 0.0), strict=True))
 NEUTRAL_WEATHER = dict(zip(WEATHER, (18.0, 0.0, 10.0, 60.0, 1.0), strict=True))
 TYPICAL_WEEKDAY = 1
@@ -114,10 +114,10 @@ def horizons(requests: DataFrame) -> DataFrame:
 
 
 def side_by_side(serving: DataFrame) -> DataFrame:
-    """One row per station, weekday and slot, with a struct of values for each target that has it."""
+    """One row per station, weekday and slot, with a struct of values for each target."""
     values = F.struct(*serving.drop("target", *POINT_KEY).columns)
     return serving.groupBy(*POINT_KEY).agg(
-        *[F.any_value(F.when(F.col("target") == name, values), True).alias(name) for name in TARGETS]
+        *[F.first(F.when(F.col("target") == name, values), True).alias(name) for name in TARGETS]
     )
 
 
@@ -158,7 +158,9 @@ def request_features(
 ) -> DataFrame:
     """The features for each accepted request and wanted target. A miss has no fallback."""
     sides = [
-        F.struct(F.lit(name).alias("side"), _wants(name).alias("wanted"), F.col(name).alias("found"))
+        F.struct(
+            F.lit(name).alias("side"), _wants(name).alias("wanted"), F.col(name).alias("found")
+        )
         for name in TARGETS
     ]
     return (

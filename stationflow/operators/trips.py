@@ -132,7 +132,7 @@ def _starts_near(periods: Sequence[Period]) -> Column:
 
 
 def count_demand(events: DataFrame, *extra: Column) -> DataFrame:
-    """Demand per target, station, quarter hour and coordinate pair, with any ``extra`` aggregates."""
+    """Demand per target, station, quarter hour and place, with any ``extra`` aggregates."""
     counts = events.groupBy("target", "split", "station_name", "tick", *PLACE).agg(
         F.sum("demand").alias("demand"), *extra
     )

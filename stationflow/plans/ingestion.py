@@ -48,7 +48,7 @@ def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each delivery's trips by why they are dropped, and put the dropped ones in quarantine."""
+    """Count each delivery's trips by why they are dropped, and quarantine the dropped ones."""
     delivered = Inputs(spark, data_dir).delivered_trips()
     return ingest.audit_deliveries(Workspace.scratch(spark), delivered)
 

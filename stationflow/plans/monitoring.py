@@ -71,7 +71,7 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitoring_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all audits of the production models and gather their stored reports into one record each."""
+    """Audit the production models and gather their stored reports into one record each."""
     workspace, matrix = History(spark, data_dir).audited(*SPLITS)
     reports = (audits.report_accuracy, audits.audit_fairness, audits.audit_drift, audits.explain)
     concurrently(spark, lambda report: report(workspace, matrix), reports)

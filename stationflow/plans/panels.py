@@ -30,7 +30,7 @@ _GRID_COLUMNS = (*PANEL_KEY, "demand", *PLACE, "dayofweek", "month", "slot_of_da
 
 
 def complete_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station at every quarter hour of each split, with zero demand where nothing happened."""
+    """Every station at every quarter hour of each split, with zeros where nothing happened."""
     return History(spark, data_dir).panel.rows().select(*_GRID_COLUMNS)
 
 
@@ -39,8 +39,9 @@ def sample_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     panel, key = History(spark, data_dir).panel, list(STATION_KEY)
     picked = sampling.pick_stations(panel.series, SAMPLE_STATIONS)
     rows = panel.with_station_columns(lambda series: sampling.keep_stations(series, picked)).rows()
-    stored = Workspace.scratch(spark).export("station_sample", rows.select(*_GRID_COLUMNS), "parquet")
-    kept = stored.read().groupBy(*key).agg(F.lit(True).alias("picked"), F.count("*").alias("n_kept"))
+    workspace = Workspace.scratch(spark)
+    stored = workspace.export("station_sample", rows.select(*_GRID_COLUMNS), "parquet").read()
+    kept = stored.groupBy(*key).agg(F.lit(True).alias("picked"), F.count("*").alias("n_kept"))
     return (
         panel.totals()
         .groupBy(*key)

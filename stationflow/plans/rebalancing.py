@@ -50,7 +50,8 @@ def risk_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekday_direction_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each weekday, how many stations will need bikes and how many will need docks."""
     days = rebalancing.typical_days(spark, range(7))
-    counts = rebalancing.direction_split(days, rebalancing.station_risk(_paths(spark, data_dir, days)))
+    risks = rebalancing.station_risk(_paths(spark, data_dir, days))
+    counts = rebalancing.direction_split(days, risks)
     weekday = F.col("scenario_id").cast("int").alias("dayofweek")
     return counts.select(weekday, "n_stations", "n_needs_bikes", "n_needs_docks")
 

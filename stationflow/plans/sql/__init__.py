@@ -26,5 +26,5 @@ def prerequisites(sql: str) -> list[str]:
 
 def standalone(sql: str) -> str:
     """``sql`` as one query over the raw tables alone."""
-    steps = ",\n".join(f"{name} AS MATERIALIZED (\n{statement(name)})" for name in prerequisites(sql))
+    steps = ",\n".join(f"{n} AS MATERIALIZED (\n{statement(n)})" for n in prerequisites(sql))
     return f"WITH {steps}\nSELECT * FROM (\n{sql})" if steps else sql

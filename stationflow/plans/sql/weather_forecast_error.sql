@@ -12,4 +12,5 @@ WITH errors AS (
 SELECT days_ahead, variable, count(error) AS n_values, avg(error) AS bias, avg(abs(error)) AS mae,
     sqrt(avg(error * error)) AS rmse
 FROM errors
+WHERE error IS NOT NULL
 GROUP BY ALL

@@ -46,7 +46,10 @@ def stream_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The freshest forecast weather for each quarter hour, kept current as responses arrive."""
     workspace = Workspace.scratch(spark)
     feed = _replay(spark, data_dir, "weather_forecasts", "forecast_id")
-    jobs = serving.track_latest_forecast(workspace, feed), serving.set_aside_unusable(workspace, feed)
+    jobs = (
+        serving.track_latest_forecast(workspace, feed),
+        serving.set_aside_unusable(workspace, feed),
+    )
     for job in jobs:
         job.awaitTermination()
     return serving.latest_forecast(workspace).read_existing().drop("fetched_at", "month")

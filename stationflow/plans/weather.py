@@ -25,7 +25,7 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weather for every quarter hour that a panel covers, with the last known values in its gaps."""
+    """Weather for every quarter hour of each panel, with the last known values in its gaps."""
     inputs = Inputs(spark, data_dir)
     recorded = weather.quarter_hour_weather(inputs.weather_archive())
     return weather.align_weather(span_ticks(demand_events(inputs.trips())), recorded).drop("tick")

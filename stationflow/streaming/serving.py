@@ -60,4 +60,5 @@ def track_latest_forecast(workspace: Workspace, responses: Feed) -> StreamingQue
 def set_aside_unusable(workspace: Workspace, responses: Feed) -> StreamingQuery:
     """Append the responses that give no forecast to ``live/unusable_forecasts``, by reason."""
     unusable = forecasts.unusable_responses(responses.read(WEATHER_FORECASTS))
-    return _append(responses, unusable, f"{workspace.root}/live/unusable_forecasts", "reject_reason")
+    folder = f"{workspace.root}/live/unusable_forecasts"
+    return _append(responses, unusable, folder, "reject_reason")

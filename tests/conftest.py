@@ -34,7 +34,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def background():
-    """Runs a module's queries side by side. On small data, each spends most of its time planning."""
+    """Runs a module's queries side by side, since on small data they mostly plan."""
     pool = ThreadPoolExecutor(4)
     yield pool
     pool.shutdown(cancel_futures=True)
@@ -68,7 +68,7 @@ def town_expected(town_dir):
 
 @pytest.fixture(scope="session")
 def error_limit(town_expected):
-    """Per target, a validation RMSE halfway from the training mean's to the historical average's."""
+    """Per target, the validation RMSE halfway between a constant and the historical average."""
     return dict(
         town_expected.query(
             """SELECT target, (any_value(rmse) + sqrt(avg(pow(demand - mean_demand, 2)))) / 2

@@ -11,7 +11,7 @@ TOLERANCE = 1e-8
 
 
 class Expected:
-    """The SQL statements over one folder of raw tables. Each is computed once, when first needed."""
+    """The SQL statements over one folder of raw tables, each computed when first needed."""
 
     def __init__(self, data_dir: str):
         self.db = duckdb.connect(config={"temp_directory": ""})

@@ -134,7 +134,9 @@ def random_tree(chance: random.Random, depth: int, thresholds: dict[str, tuple])
     return nodes
 
 
-def saved_model(model_id: int, target: str, depths=(0, 2, 3, 6), features=FEATURES, **changes) -> dict:
+def saved_model(
+    model_id: int, target: str, depths=(0, 2, 3, 6), features=FEATURES, **changes
+) -> dict:
     chance = random.Random(model_id)
     typical = {
         "latitude": (45.51, 45.52),
@@ -156,14 +158,15 @@ def saved_model(model_id: int, target: str, depths=(0, 2, 3, 6), features=FEATUR
     } | changes
 
 
-def _rides(chance: np.random.Generator, first_day: str, n_days: int, names: list[str]) -> list[dict]:
+def _rides(chance: np.random.Generator, first_day: str, n_days: int, names: list) -> list[dict]:
     rides = []
     for slot in range(96 * n_days):
         start = at(first_day) + timedelta(minutes=15 * slot)
         for rank, origin in enumerate(names):
             rate = (1.1 - math.cos(2 * math.pi * start.hour / 24)) ** 2 / (1 + 3 * rank)
             for _ in range(chance.poisson(rate)):
-                ride = trip(start, origin, names[chance.integers(len(names))], chance.uniform(1, 14))
+                destination = names[chance.integers(len(names))]
+                ride = trip(start, origin, destination, chance.uniform(1, 14))
                 ride["delivered_on"] += timedelta(400 * (chance.random() < 0.05))
                 rides.append(ride)
     return rides
@@ -172,7 +175,7 @@ def _rides(chance: np.random.Generator, first_day: str, n_days: int, names: list
 def odd_trips() -> list[dict]:
     noon = "2024-03-05 12:00"
     return [
-        *[trip(noon, name) for name in (None, "", "\t", "  ", "departures only")],
+        *[trip(noon, name) for name in (None, "", "\t", "\u00a0 ", "departures only")],
         *[trip(noon, minutes=minutes) for minutes in (-1, 0, 180, 180.001, 5, 5, 5)],
         *[trip(noon, startstationlatitude=value) for value in (None, NAN, INF, 45.4)],
         trip(noon, endstationname=None, endtimems=None),
@@ -239,7 +242,7 @@ def town() -> dict[str, list[dict]]:
             forecast(5, "2025-05-01", precipitation=[0]),
             forecast(6, "2025-03-08") | {"body": '{"minutely_15": {"time": ["2025-'},
         ],
-        "weather_codes": [{"weather_code": code, "description": f"Sky {code}"} for code in range(4)],
+        "weather_codes": [{"weather_code": n, "description": f"Sky {n}"} for n in range(4)],
         "prediction_requests": _requests(chance),
         "rebalancing_requests": [
             {"scenario_id": 1},

@@ -90,7 +90,7 @@ def test_landing_finishes_half_done_work_and_redoes_nothing_unless_forced(spark,
 def test_header_audit_names_what_is_missing(spark):
     members = [
         ("empty.csv", ""),
-        ("late.CSV", f'﻿\r\n\n"EXTRA, QUOTED",{TRIP_HEADER},\r\n'),
+        ("late.CSV", f'\ufeff\r\n\n"EXTRA, QUOTED",{TRIP_HEADER},\r\n'),
         ("near.csv", TRIP_HEADER.replace("STARTTIMEMS", "starttimems").replace("ENDT", " ENDT")),
         ("notes.txt", TRIP_HEADER),
     ]
@@ -117,7 +117,7 @@ def test_odd_records_read_alike_wherever_a_file_is_cut(spark, block_size):
     reversed_header = ",".join(TRIP_HEADER.split(",")[::-1])
     members = [
         ("lf.csv", "\n".join([TRIP_HEADER, *records])),
-        ("crlf.csv", "\r\n".join([f"﻿{TRIP_HEADER},STARTTIMEMS", *records, ""])),
+        ("crlf.csv", "\r\n".join([f"\ufeff{TRIP_HEADER},STARTTIMEMS", *records, ""])),
         ("turned.csv", f"{reversed_header}\n1,2,3,4,5,6,".encode() + b"\xff,caf\xc3\xa9\n"),
         ("refused.csv", f"A,B\n{RECORD}"),
     ]

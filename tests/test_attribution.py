@@ -19,7 +19,8 @@ from stationflow.schemas import FEATURES, fields
 from tests.made_up import at, saved_model
 
 USED = ("slot_sin", "hist_avg_demand", "precipitation", "weather_code", "station_freq")
-MATRIX = f"target string, split string, station_name string, time_15min timestamp_ntz, {fields(FEATURES)}"
+MATRIX = f"""target string, split string, station_name string, time_15min timestamp_ntz,
+    {fields(FEATURES)}"""
 
 
 def worth(record: dict, row: dict, known=FEATURES) -> float:
@@ -83,13 +84,14 @@ def test_importance_is_the_mean_of_attributions_that_add_up(spark, town_dir, tow
     values = explanations.shapley_values(spark, town_dir).toArrow()
     town_expected.assert_same(
         values.select(range(4)),
-        "SELECT target, station_name, time_15min, raw_score FROM score_features WHERE split = 'val'",
+        "SELECT * EXCLUDE (split, demand, prediction) FROM score_features WHERE split = 'val'",
     )
     values = values.to_pandas().set_index("target")
     parts = values[list(attribution.ATTRIBUTIONS)]
     assert np.allclose(values.base_value + parts.sum(axis=1), values.raw_score, rtol=0, atol=1e-7)
 
-    means, stored = parts.abs().groupby("target").mean(), explanations.explain_model(spark, town_dir)
+    means = parts.abs().groupby("target").mean()
+    stored = explanations.explain_model(spark, town_dir)
     for target, rows in stored.toPandas().groupby("target"):
         assert rows.importance_rank.tolist() == list(range(1, 18))
         assert rows.mean_abs_shap.is_monotonic_decreasing
@@ -105,12 +107,14 @@ def test_sampled_importance_is_close_to_the_exact_one(spark):
         """For each row: the mean score over all rows after they take on its ``known`` features."""
         mask = np.isin(FEATURES, known)[:, None, None]
         mixed = np.where(mask, values[:, :, None], values[:, None, :])
-        return model.raw_scores(mixed.reshape(len(FEATURES), -1)).reshape(len(rows), -1).mean(axis=1)
+        scores = model.raw_scores(mixed.reshape(len(FEATURES), -1))
+        return scores.reshape(len(rows), -1).mean(axis=1)
 
     exact = {name: np.abs(shapley(mean_scores, name)).mean() for name in FEATURES}
     matrix = spark.createDataFrame(rows, MATRIX)
     estimates = attribution.sampled_shapley_values(matrix, partial(score, models={"t": model}))
-    got = dict(attribution.feature_importance(estimates).select("feature", "mean_abs_shap").collect())
+    importance = attribution.feature_importance(estimates)
+    got = dict(importance.select("feature", "mean_abs_shap").collect())
     assert got == pytest.approx(exact, abs=0.03 * sum(exact.values()))
     assert {got[name] for name in FEATURES if name not in USED} == {0}
 
@@ -127,7 +131,8 @@ def test_local_surrogates_find_the_bins_that_a_model_depends_on(spark):
         matrix.where("station_name = '0015'"), matrix, lambda x: x.withColumn("prediction", rule)
     )
     first, second, *others = explained.sort("weight_rank").collect()
-    assert (first.feature, first.feature_value, first.bin_low, first.bin_high) == ("month", 4, 3, None)
+    assert (first.feature, first.feature_value) == ("month", 4)
+    assert (first.bin_low, first.bin_high) == (3, None)
     assert (second.feature, second.feature_value) == ("precipitation", None)
     assert (first.weight, second.weight, first.intercept) == pytest.approx((5, -2, 1), abs=0.1)
     assert first.local_r2 > 0.999

@@ -19,7 +19,7 @@ def test_metrics_clip_predictions_and_handle_degenerate_groups(spark):
 
 
 def test_zone_labels_are_short_and_never_negative_zero(spark):
-    places = spark.createDataFrame([(46.305, -76.478), (-1.0, -0.001), (0.01, 10.0)], "y double, x double")
+    places = spark.createDataFrame([(46.305, -76.478), (-1.0, -0.001), (0.01, 10.0)], ["y", "x"])
     labels = places.select(zone_label(zone_centre(F.col("y")), zone_centre(F.col("x"))))
     assert rows_of(labels) == [("-1.0,0.0",), ("0.0,10.0",), ("46.3,-76.48",)]
 
@@ -44,7 +44,8 @@ def test_ks_statistic_with_ties_nulls_and_an_empty_side(spark):
     rows = [("t", "train", x, None) for x in (1.0, 2.0, 3.0, 4.0, None)]
     rows += [("t", "val", x, 1.0) for x in (3.0 + 1e-12, 4.0, 5.0, 6.0)]
     frame = spark.createDataFrame(rows, "target string, split string, x double, y double")
-    tests = drift.ks_tests(frame, ["x", "y"]).select("split", "variable", "n_ref", "n_cur", "ks_stat", "drift")
+    shown = ("split", "variable", "n_ref", "n_cur", "ks_stat", "drift")
+    tests = drift.ks_tests(frame, ["x", "y"]).select(*shown)
     assert rows_of(tests) == [("val", "x", 4, 4, 0.5, False), ("val", "y", 0, 4, None, False)]
 
 
@@ -96,7 +97,8 @@ def test_the_monitoring_record_repeats_the_reports(spark, town_dir, town_expecte
     assert record["top_feature"].null_count == 0
     town_expected.assert_same(
         record.drop("top_feature"),
-        """SELECT target, model_id, candidate, v.current_rmse AS val_rmse, t.current_rmse AS test_rmse,
+        """SELECT target, model_id, candidate,
+            v.current_rmse AS val_rmse, t.current_rmse AS test_rmse,
             t.current_r2 AS test_r2, tier_ratio, zone_ratio, tier_flag, zone_flag,
             v.n_drifted AS val_n_drifted, t.n_drifted AS test_n_drifted,
             t.concept_alert AS test_concept_alert

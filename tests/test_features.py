@@ -62,7 +62,8 @@ def test_tiers_divide_at_interpolated_terciles(spark):
     tiered = encoding.assign_tiers(totals, encoding.fit_tiers(totals), encoding.TIER_COLUMNS)
     result = tiered.sort("target", "station_name").collect()
     spread, tied = result[:6], result[6:]
-    assert (spread[0].q1, spread[0].q2, spread[5].station_mean) == pytest.approx((8 / 3, 20 / 3, 6.2))
+    assert (spread[0].q1, spread[0].q2) == pytest.approx((8 / 3, 20 / 3))
+    assert spread[5].station_mean == pytest.approx(6.2)
     assert [row.demand_tier for row in spread] == ["low", "low", "medium", "high", "high", "medium"]
     assert [row.demand_tier for row in tied] == ["low"] * 4 + ["high"]
 
@@ -89,7 +90,8 @@ def test_forcing_one_feature_table_leaves_the_others(built):
 
 def test_rows_outside_their_period_are_reported_and_fitted_state_is_reused(built):
     def summary():
-        return built.load(bundle.DATA_SUMMARY, ["arrival"]).where("split = 'train'").first().asDict()
+        stored = built.load(bundle.DATA_SUMMARY, ["arrival"])
+        return stored.where("split = 'train'").first().asDict()
 
     jobs.prepare_training_data(built, ["arrival"])
     clean, encoder = summary(), built.bundle("arrival").table(bundle.ENCODER).folder

@@ -29,12 +29,12 @@ def rebuilt(spark, tmp_path_factory, town_dir):
     return workspace
 
 
-def test_every_stage_stores_its_rows_and_measures_the_same_model(rebuilt, town_expected, error_limit):
+def test_all_stages_store_their_rows_and_measure_one_model(rebuilt, town_expected, error_limit):
     summary = summarize(rebuilt).toPandas().sort_values("stage_order")
     tables = ("ingest_demand", "build_feature_tables", "build_serving_baselines")
     for target in TARGETS:
         own = summary[summary.target == target]
-        sizes = [len(town_expected.query(f"FROM {name} WHERE target = '{target}'")) for name in tables]
+        sizes = [len(town_expected.query(f"FROM {t} WHERE target = '{target}'")) for t in tables]
         assert own.stage.tolist() == list(STAGES)
         assert own.n_rows.tolist() == [*sizes, 3, 6, 17, 1, 2, 1]
         val, test = own.val_rmse.dropna().tolist(), own.test_rmse.dropna().tolist()

@@ -45,12 +45,13 @@ def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, how):
     table = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key long, v string")
     small = lookup(rows, table, ["key"], spread_by=["id"], how=how)
     large = lookup(rows, table, ["key"], spread_by=["id"], how=how, broadcast_bytes=10)
-    assert "BroadcastHashJoin" in plan_of(small) and "Broadcast" not in plan_of(large)
+    assert "SortMergeJoin" not in plan_of(small) and "_salt" not in plan_of(small)
+    assert "SortMergeJoin" in plan_of(large) and "_salt" in plan_of(large)
     assert rows_of(large) == rows_of(small) == rows_of(rows.join(table, "key", how))
 
 
 def test_a_sample_is_exact_uniform_and_independent_of_layout(spark):
-    rows = spark.range(60_010).withColumn("target", F.when(F.col("id") < 60_000, "a").otherwise("b"))
+    rows = spark.range(60_010).withColumn("target", F.expr("if(id < 60000, 'a', 'b')"))
     sample = rows_of(sampling.numbered_sample(rows, 6_000, ["target"], ["id"]))
     shuffled = rows.repartition(7).sortWithinPartitions(F.desc("id"))
     assert rows_of(sampling.numbered_sample(shuffled, 6_000, ["target"], ["id"])) == sample

@@ -25,7 +25,8 @@ def test_stations_are_ranked_by_their_largest_swing(spark):
         for slot, out, back in zip((10, 20, 30, 40), *flows, strict=True)
     ]
     columns = ["scenario_id", *rebalancing.TRAJECTORY_COLUMNS[:6]]
-    plan = rebalancing.ranked_plan(rebalancing.trajectories(spark.createDataFrame(rows[::-1], columns)))
+    flows = spark.createDataFrame(rows[::-1], columns)
+    plan = rebalancing.ranked_plan(rebalancing.trajectories(flows))
     assert rows_of(plan.drop("scenario_id", "latitude", "longitude")) == [
         (1, "fill", 0, 40, 9, 20, 4, 22, 9, "needs docks"),
         (2, "drain", 7, 20, 0, 40, -2, 20, 7, "needs bikes"),
@@ -41,7 +42,8 @@ def test_request_times_are_read_strictly_and_never_converted(spark):
         "2025-06-15T08:30Z": at("2025-06-15 08:30"),
     }
     # Made-up malformed times.
-    for tail in ("", "T8:30", "T08:30\n", "T08:30.5", "T08:30:60", "T08:30:00.", "t08:30", "T08:30+04"):
+    endings = ("\n", ".5", ":60", ":00.", "+04")
+    for tail in ("", "T8:30", "t08:30", *(f"T08:30{ending}" for ending in endings)):
         readings[f"2025-06-15{tail}"] = None
     readings |= dict.fromkeys(["2025-02-29T08:30", "0000-01-01T00:00", "２０２５-06-15T08:30"])
     rows = table(spark, "prediction_requests", [request(0, text) for text in readings])
@@ -52,7 +54,8 @@ def test_request_times_are_read_strictly_and_never_converted(spark):
 def test_today_changes_at_local_midnight(spark):
     instants = [datetime(2026, 6, 22, *time, tzinfo=UTC) for time in ((3, 59), (4, 0))]
     rows = table(spark, "prediction_requests", [request(0, received_at=i) for i in instants])
-    assert rows_of(requests.horizons(rows).select("today")) == [(date(2026, 6, 21),), (date(2026, 6, 22),)]
+    days = rows_of(requests.horizons(rows).select("today"))
+    assert days == [(date(2026, 6, 21),), (date(2026, 6, 22),)]
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +72,8 @@ def test_answers_carry_their_features_and_refusals_their_reason(spark, ready):
     stored = serving.answer_requests(ready, table(spark, "prediction_requests", rows))
     answered, *refused = stored.sort("request_id").collect()
     assert (answered.outcome, answered.departure_features) == ("answered", None)
-    assert (answered.arrival_features.dayofweek, answered.arrival_features.temperature_2m) == (6, 15)
+    features = answered.arrival_features
+    assert (features.dayofweek, features.temperature_2m) == (6, 15)
     assert [(row.outcome, row.status) for row in refused] == [
         ("refused", "no_baseline"),
         ("refused", "bad_time"),
@@ -101,7 +105,8 @@ def test_a_failed_forecast_is_reported_and_replaced(spark, ready, caplog):
 def test_a_target_without_a_model_predicts_nothing(spark, ready):
     forecaster = ready.forecaster()
     state = forecaster.serving, {"arrival": forecaster.models["arrival"]}
-    answer = requests.answer_requests(table(spark, "prediction_requests", [request(1)]), *state).first()
+    received = table(spark, "prediction_requests", [request(1)])
+    answer = requests.answer_requests(received, *state).first()
     assert (answer.status, answer.departure_prediction) == ("ok", None)
     assert answer.arrival_prediction > 0
     assert rebalancing.predicted_flows(rebalancing.typical_days(spark), *state).isEmpty()

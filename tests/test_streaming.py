@@ -46,7 +46,9 @@ def assert_final(stored, expected, name):
         ),
     ],
 )
-def test_upserts_survive_stops(spark, workspace, tmp_path, town_expected, name, source, job, output):
+def test_upserts_survive_stops(
+    spark, workspace, tmp_path, town_expected, name, source, job, output
+):
     feed, steps = Feed(spark, str(tmp_path / "in")), arrivals(tmp_path / "in", source)
     next(steps)
     with stopping(Journal, "append"):

@@ -15,7 +15,7 @@ from tests.made_up import at
 SCHEMA = "name string, time timestamp_ntz, value double, part string"
 # Made-up names that trip up careless CSV settings.
 AWKWARD_NAMES = [" a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "a\r", "#a"]
-AWKWARD_NAMES += ["null", "NULL", "\\N", "﻿a", "a\x00b", "\x00", "🚲" * 400, "name", "\ta\t"]
+AWKWARD_NAMES += ["null", "NULL", "\\N", "\ufeffa", "a\x00b", "\x00", "🚲" * 400, "name", "\ta\t"]
 
 
 def parts(spark, **values):

@@ -41,7 +41,8 @@ def test_each_end_of_a_trip_is_dropped_alone(spark):
 
 
 def test_ingest_reports_counts_and_skips_finished_work(spark, workspace):
-    first = table(spark, "trips", [trip("2024-06-01"), trip("2024-06-01", None), trip("2026-01-01")])
+    rows = [trip("2024-06-01"), trip("2024-06-01", None), trip("2026-01-01")]
+    first = table(spark, "trips", rows)
     second = table(spark, "trips", [trip("2025-05-01")])
     assert ingest.ingest_demand(workspace, first) == {"n_trips": 3, "n_kept": 2}
     written = files_in(workspace.root)

@@ -51,9 +51,11 @@ def test_each_kind_of_gap_has_its_own_filling(spark):
 
 
 def test_a_bad_entry_is_null_and_spoils_nothing_else(spark):
-    entries = [1, "2.5", -3e2, None, "n/a", "", True, [1], {"a": 1}, "NaN", NAN, "1e999", "1f", "0x10"]
+    entries = [1, "2.5", -3e2, None, "n/a", "", True, [1], {"a": 1}]
+    entries += ["NaN", NAN, "1e999", "1f", "0x10"]
     row = forecast(1, "2025-06-01", range(len(entries)), temperature_2m=entries)
-    rows = forecasts.forecast_rows(table(spark, "weather_forecasts", [row])).sort("position").collect()
+    scanned = forecasts.forecast_rows(table(spark, "weather_forecasts", [row]))
+    rows = scanned.sort("position").collect()
     assert [row.temperature_2m for row in rows] == [1, 2.5, -300] + [None] * 11
     assert {row.precipitation for row in rows} == {1}
 
@@ -78,7 +80,7 @@ def test_only_one_well_formed_object_is_usable(spark):
             body.replace('"2025-06-01T00:15"', text)
             for text in ('"2025-06-31T00:15"', '"2025-06-01T24:00"', '"2025-06-01 00:15"', "null")
         ],
-        None: [f" \n{body}\t", '{"other": [{}], ' + body[1:], forecast(0, "2025-06-01", [])["body"]],
+        None: [f" \n{body}\t", '{"x": [{}], ' + body[1:], forecast(0, "2025-06-01", [])["body"]],
     }
     reasons = {text: reason for reason, texts in spoiled.items() for text in texts}
     responses = table(spark, "weather_forecasts", [good | {"body": text} for text in reasons])
