@@ -24,8 +24,11 @@ from stationflow.settings import OBSERVED_PERIOD, Period
 
 MIN_ZONE_ROWS = 5_000
 EXTREME_ZONES = 8
+
+# A disparity is flagged when the worst group's RMSE is over this many times the best group's.
 TIER_RATIO_LIMIT = 1.5
 ZONE_RATIO_LIMIT = 2.0
+
 NAIVE = "naive"
 VAL_METRICS = {name: f"val_{name}" for name in ("rmse", "mae", "r2", "poisson_deviance")}
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.cluster import materialize
 from stationflow.operators.encoding import encode, encodings
 from stationflow.operators.panel import Panel
 from stationflow.operators.profiles import baseline_rows
@@ -33,7 +34,7 @@ def _with_weather(rows: DataFrame, panel: Panel, weather: DataFrame) -> DataFram
         key.alias("key"), "time_15min", F.month("time_15min").alias("month"), *WEATHER
     )
     keyed = rows.drop("time_15min", "month").withColumn("key", key)
-    return keyed.join(F.broadcast(aligned), "key", "left").drop("key")
+    return keyed.join(F.broadcast(materialize(aligned)), "key", "left").drop("key")
 
 
 def model_matrix(features: DataFrame, encoder: DataFrame | None = None) -> DataFrame:

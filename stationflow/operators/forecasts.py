@@ -12,8 +12,14 @@ from stationflow.functions.text import parse_decimal, parse_minute
 from stationflow.operators.joins import lookup
 from stationflow.schemas import WEATHER, fields
 
-# The weather that stands in for an unusable response, in the order of WEATHER.
-FALLBACK_WEATHER = dict(zip(WEATHER, (20.0, 0.0, 10.0, 60.0, 0.0), strict=True))
+# The weather that stands in for an unusable response.
+FALLBACK_WEATHER = {
+    "temperature_2m": 20.0,
+    "precipitation": 0.0,
+    "wind_speed_10m": 10.0,
+    "relative_humidity_2m": 60.0,
+    "weather_code": 0.0,
+}
 UNKNOWN_CONDITION = "Unknown weather condition"
 
 _INTERPOLATED = ("temperature_2m", "wind_speed_10m", "relative_humidity_2m")

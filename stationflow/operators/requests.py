@@ -26,9 +26,23 @@ MAX_CALL_REQUESTS = 192
 WEEK_HORIZON_DAYS = 6
 CUSTOM_HORIZON_DAYS = 365
 
-# In the order of WEATHER: the values of fields that were not sent, and of a scenario with none.
-FIELD_DEFAULTS = dict(zip(WEATHER, (15.0, 0.0, 5.0, 60.0, 0.0), strict=True))
-NEUTRAL_WEATHER = dict(zip(WEATHER, (18.0, 0.0, 10.0, 60.0, 1.0), strict=True))
+# The values of weather fields that were not sent.
+FIELD_DEFAULTS = {
+    "temperature_2m": 15.0,
+    "precipitation": 0.0,
+    "wind_speed_10m": 5.0,
+    "relative_humidity_2m": 60.0,
+    "weather_code": 0.0,
+}
+
+# The typical day that plans are made for unless told otherwise: a mild, dry Tuesday in June.
+NEUTRAL_WEATHER = {
+    "temperature_2m": 18.0,
+    "precipitation": 0.0,
+    "wind_speed_10m": 10.0,
+    "relative_humidity_2m": 60.0,
+    "weather_code": 1.0,
+}
 TYPICAL_WEEKDAY = 1
 TYPICAL_MONTH = 6
 
@@ -260,9 +274,8 @@ def forecast_stations(week: DataFrame, serving: DataFrame, models: Models) -> Da
     )
     time = F.col("time_15min")
     week = week.withColumns({"month": F.month(time), **clock.point_of_week(clock.tick_of(time))})
-    rows = points.join(side_by_side(serving).hint("merge"), list(POINT_KEY), "left").join(
-        F.broadcast(week), ["dayofweek", "slot_of_day"]
-    )
+    known = points.join(side_by_side(serving).hint("merge"), list(POINT_KEY), "left")
+    rows = known.join(F.broadcast(week), ["dayofweek", "slot_of_day"])
     return predict_sides(rows, models).select(
         "station_name",
         "time_15min",

@@ -8,9 +8,6 @@ from stationflow.jobs.workspace import Workspace
 from tests import made_up
 from tests.expected import Expected
 
-# Most test jobs are over before the optimising compiler would pay off.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +15,7 @@ def spark(tmp_path_factory):
         session_builder("stationflow-tests")
         .master("local[6]")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.default.parallelism", "2")
         .config("spark.sql.shuffle.partitions", "2")
         .config("spark.ui.showConsoleProgress", "false")
