@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from stationflow.cli import main
 from stationflow.jobs import training
 from stationflow.jobs.rebuild import STAGES, Rebuild, summarize
 from stationflow.jobs.workspace import Workspace
@@ -15,11 +14,7 @@ from stationflow.settings import TARGETS
 from stationflow.sources.inputs import Inputs
 from stationflow.sources.journal import Journal
 from tests import made_up
-from tests.helpers import files_in, rows_of, stopping
-
-
-def command(workspace: Workspace, *words: str) -> None:
-    main([*words, "--workspace", workspace.root, "--run-id", workspace.run_id])
+from tests.helpers import command, files_in, rows_of, stopping
 
 
 @pytest.fixture(scope="module")

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -85,7 +86,9 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert cluster.scratch_folder(spark, "any").startswith(shared)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+def test_only_a_single_machine_may_do_without_a_shared_folder():
     session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     with pytest.raises(RuntimeError, match=cluster.SHARED_FOLDER_SETTING):
         cluster.shared_folder(session)
+    session.sparkContext.master = "local[2]"
+    assert Path(cluster.shared_folder(session)).is_dir()
