@@ -104,6 +104,7 @@ def local_surrogates(
     A weight is what it adds to the prediction that the feature lies above ``bin_low`` and at or
     below ``bin_high``, rather than elsewhere. A null bound is open; nulls have a bin of their own.
     """
+    # One row per target and feature, so it is safe to collect and to broadcast.
     edges = materialize(quartiles(train, FEATURES).withColumnRenamed("variable", "feature"))
     pools = _pools(edges, scorer(synthetic_rows(train, pool_rows)))
 

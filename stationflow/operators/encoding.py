@@ -2,6 +2,7 @@
 
 Both are fitted from station totals (see ``Panel.totals``) and come as a table with a row per
 target and station. One more row per target, with a null name, serves stations unseen in training.
+Only such per-target rows are broadcast here; station tables grow with the network.
 """
 
 from collections.abc import Sequence

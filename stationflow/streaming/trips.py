@@ -73,6 +73,7 @@ def track_weekly_profile(workspace: Workspace, trips: Feed) -> StreamingQuery:
 
     def add(stored: DataFrame, counts: DataFrame) -> DataFrame:
         rows = stored.select(*counts.columns).unionByName(counts)
+        # One row per target, so it is safe to broadcast.
         spans = rows.groupBy("target").agg(
             F.min("first_tick").alias("span_start"),
             (F.max("last_tick") - F.min("first_tick") + 1).alias("n_ticks"),

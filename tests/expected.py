@@ -8,12 +8,14 @@ import pyarrow as pa
 from stationflow.plans import sql
 
 TOLERANCE = 1e-8
+VAL_MONTH = "2025-05"
 
 
 class Expected:
     """The SQL statements over one folder of raw tables, each computed when first needed."""
 
-    def __init__(self, data_dir: str):
+    def __init__(self, data_dir: str, val_month: str = VAL_MONTH):
+        self._val_month = val_month
         self.db = duckdb.connect(config={"temp_directory": ""})
         for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
@@ -23,7 +25,8 @@ class Expected:
     def query(self, text: str) -> duckdb.DuckDBPyRelation:
         for name in sql.prerequisites(text):
             if name not in self._computed:
-                self.db.execute(f"CREATE TABLE {name} AS {sql.statement(name)}")
+                statement = sql.statement(name).replace(VAL_MONTH, self._val_month)
+                self.db.execute(f"CREATE TABLE {name} AS {statement}")
                 self._computed.add(name)
         return self.db.sql(text)
 

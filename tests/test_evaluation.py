@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,6 +7,7 @@ from stationflow.functions.geo import zone_centre, zone_label
 from stationflow.functions.metrics import ks_p_value
 from stationflow.operators import drift, evaluation
 from stationflow.plans import accuracy, monitoring
+from tests.expected import Expected
 from tests.helpers import rows_of
 
 
@@ -77,19 +79,17 @@ def test_sampled_drift_equals_the_exact_test_on_small_tables(spark, town_dir, to
     town_expected.assert_same(result.toArrow(), "SELECT * FROM feature_drift")
 
 
-def test_may_and_october_of_the_backtest_are_the_later_splits(spark, town_dir, town_expected):
+def test_each_backtest_month_is_treated_like_the_validation_month(spark, town_dir):
     months = accuracy.monthly_backtest(spark, town_dir).toArrow()
     assert set(months["month"].to_pylist()) == {5, 7, 10}
-    town_expected.assert_same(
-        months.filter([month != 7 for month in months["month"].to_pylist()]),
-        """SELECT target, if(split = 'val', 5, 10) AS month, n_stations, n_rows, rmse, mae, r2,
-            naive_rmse, r2 < 0.55 AS concept_alert
-        FROM regression_metrics JOIN prepare_training_data USING (target, split, n_rows)
-        JOIN (
-            SELECT target, split, sqrt(avg(pow(hist_avg_demand - demand, 2))) AS naive_rmse
-            FROM panel_baselines WHERE split <> 'train' GROUP BY ALL
-        ) USING (target, split)""",
-    )
+    for month in (5, 7, 10):
+        Expected(town_dir, val_month=f"2025-{month:02d}").assert_same(
+            months.filter(pc.field("month") == month).drop("month"),
+            """SELECT target, n_stations, m.n_rows, m.rmse, m.mae, m.r2, naive.rmse AS naive_rmse,
+                coalesce(m.r2 < 0.55, false) AS concept_alert
+            FROM regression_metrics m JOIN prepare_training_data USING (target, split)
+            JOIN naive_forecast naive USING (target) WHERE split = 'val'""",
+        )
 
 
 def test_the_monitoring_record_repeats_the_reports(spark, town_dir, town_expected):
