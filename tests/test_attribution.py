@@ -73,6 +73,7 @@ def test_any_tree_is_followed_to_the_right_leaf(seed, depths, n_rows):
 def test_tree_shapley_values_equal_the_average_over_all_orders(spark):
     record, rows = saved_model(3, "t", (0, 1, 2, 3, 4, 7, 9), USED), random_rows(12)
     models = {"t": TreeModel.from_record(record)}
+    assert max(len(tree["nodes"]) for tree in record["trees"]) > 128
     result = attribution.shapley_values(spark.createDataFrame(rows, MATRIX), models)
     for row, got in zip(rows, result.sort("station_name").collect(), strict=True):
         value_of = partial(worth, record, row)
