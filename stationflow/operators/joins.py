@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from stationflow.cluster import materialize, n_cores
 from stationflow.functions.rules import meets_all
@@ -17,13 +17,13 @@ _SALTS_PER_SHARE = 4
 def _bytes_of(value: Column, data_type: DataType) -> Column | int:
     if isinstance(data_type, StructType):
         return 8 + sum(_bytes_of(value[field.name], field.dataType) for field in data_type)
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return 8 + F.coalesce(F.octet_length(value), F.lit(0))
     return 8
 
 
 def measured_bytes(table: DataFrame) -> int:
-    """The size in memory of a table of numbers, strings and structs of them."""
+    """The size in memory of a table of numbers, strings, bytes and structs of them."""
     row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
     return table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
 
