@@ -21,6 +21,17 @@ def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def owners_of(lengths: np.ndarray) -> np.ndarray:
+    """For each item of consecutive runs, the number of its run."""
+    return np.repeat(np.arange(len(lengths)), lengths)
+
+
+def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sorted distinct pairs of two arrays of 31-bit numbers, and how often each occurs."""
+    pairs, counts = np.unique(left.astype(np.int64) << 32 | right, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
 def runs_within(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items into ``(first, end)`` runs of at most ``limit``. A larger item stands alone."""
     offsets, cuts = offsets_of(sizes), [0]

@@ -1,8 +1,10 @@
 """What all corpus operators share: their view of a document, and size-checked joins."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,27 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def array_constant(values: Iterable[float], element_type: str) -> Column:
+    """A long, non-empty array literal. ``lit`` would build one plan node per element."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
+
+
+def summed(
+    rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum over all batches of ``rows`` of an array of fixed ``shape``."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = sum(map(statistic, batches), np.zeros(shape)).ravel()
+        yield pa.record_batch({"cell": np.flatnonzero(cells), "value": cells[cells != 0]})
+
+    total = np.zeros(shape)
+    partial = rows.mapInArrow(partial_sums, "cell long, value double")
+    for cell, value in partial.groupBy("cell").sum("value").collect():
+        total.flat[cell] = value
+    return total
+
+
 def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and free the shuffle files behind them.
 

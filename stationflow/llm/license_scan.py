@@ -14,11 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stationflow.cluster import arrow_schema
 from stationflow.llm.batches import BLANK_SIGNS, slices, split_words
-from stationflow.llm.corpus import documents
+from stationflow.llm.corpus import documents, summed
 from stationflow.llm.license_templates import TEMPLATES, Template
 
 NOTICES = (
@@ -27,7 +26,6 @@ NOTICES = (
 )
 
 _POSTED_WORDS = 3
-_EVERY_DOCUMENT = -1
 
 
 class _Positions:
@@ -101,17 +99,15 @@ class _PostedTemplate:
 def inverse_document_frequencies(docs: DataFrame, vocabulary: Sequence[str]) -> np.ndarray:
     """The smoothed IDF of each word of ``vocabulary`` over all documents."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(vocabulary) + 1, np.int64)
-        for batch in slices(batches):
-            text = _Positions(batch["text"], vocabulary)
-            totals += [batch.num_rows, *[len(np.unique(text.owners(p))) for p in text.of_word]]
-        yield pa.record_batch({"word": np.arange(_EVERY_DOCUMENT, len(vocabulary)), "n": totals})
-
-    partial = documents(docs).select("text").mapInArrow(count, "word long, n long")
-    totals = dict(partial.groupBy("word").agg(F.sum("n")).collect())
-    holding = np.array([totals.get(word, 0) for word in range(len(vocabulary))])
-    return 1 + np.log((1 + totals.get(_EVERY_DOCUMENT, 0)) / (1 + holding))
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        totals = np.zeros(1 + len(vocabulary))
+        for part in slices([batch]):
+            text = _Positions(part["text"], vocabulary)
+            totals += [part.num_rows, *[len(np.unique(text.owners(p))) for p in text.of_word]]
+        return totals
+
+    totals = summed(documents(docs).select("text"), count, (1 + len(vocabulary),))
+    return 1 + np.log((1 + totals[0]) / (1 + totals[1:]))
 
 
 def find_licenses(

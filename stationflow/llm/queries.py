@@ -1,14 +1,26 @@
 """Each corpus operator at its production settings, as a report over the tables in one folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.cluster import scratch_folder
 from stationflow.llm.decontamination import find_contamination
+from stationflow.llm.exact_dedup import deduplicate
+from stationflow.llm.jaccard_join import JaccardJoin
+from stationflow.llm.language_model import score_documents
 from stationflow.llm.license_scan import find_licenses
 from stationflow.llm.license_templates import FAMILY_PHRASES
+from stationflow.llm.mixing import cyclic_weights, plan_mix
 from stationflow.llm.secret_scan import GENERIC_RULES, find_secrets
+from stationflow.llm.token_store import TokenStore
+from stationflow.llm.toxicity import score_toxicity
 from stationflow.llm.url_filter import judge_urls
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_FROM = 0.7
 URL_RULES = """
     VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
            ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
@@ -20,6 +32,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_fold(n_folds: int, fold: int) -> Column:
+    """Whether a row's ``doc_id`` falls into one of ``n_folds`` folds that any tool can redraw."""
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word runs of the benchmark, and of which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -75,3 +92,73 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule."""
     return judge_urls(read_table(spark, data_dir, "pages"), spark.sql(URL_RULES))
+
+
+def token_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write ``docs`` to a new token store in the shared folder and sum up what reads back."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    store = TokenStore.write(docs, scratch_folder(docs.sparkSession, "tokens"), tokenizer_file)
+    return store.read().select(
+        "doc_id",
+        "start",
+        F.expr("length(ids) DIV 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+        F.lit(store.folder).alias("store"),
+    )
+
+
+def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place, length and checksum in the token files written for the corpus."""
+    return token_checksums(read_table(spark, data_dir, "documents")).drop("store")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of the corpus's own size takes from each document."""
+    plan = plan_mix(read_table(spark, data_dir, "documents"), cyclic_weights(*SOURCE_WEIGHTS))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "copies")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, which of those with the same text stays."""
+    verdicts, _ = deduplicate(read_table(spark, data_dir, "documents"))
+    return verdicts.select(
+        "doc_id",
+        "keep_id",
+        "group_size",
+        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of the corpus."""
+    scores = score_documents(read_table(spark, data_dir, "documents"), trains=~in_fold(7, 2))
+    return scores.select(
+        "doc_id",
+        (~F.col("trained_on")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def toxicity_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score ``docs``, leaving the labels of a third of them unseen so that it can be audited."""
+    held_out = in_fold(3, 1)
+    scores, _ = score_toxicity(docs, labels.where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether it is to be rejected."""
+    return toxicity_verdicts(*(read_table(spark, data_dir, t) for t in ("documents", "labels")))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing nine tenths of their three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return JaccardJoin.of(docs, width=3, threshold=0.9).components()
