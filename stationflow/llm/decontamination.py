@@ -6,6 +6,7 @@ are joined to the benchmark on fingerprints, and each hit is extended to the who
 it, which are compared word for word. All of it is built-in SQL functions.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from stationflow.cluster import materialize
 from stationflow.llm.corpus import ascii_lower, attach, documents
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word of lower-cased text. Java matches this class far faster than the negation of the rest.
+_WORD = r"[a-z0-9\x80-\x{10FFFF}]+"
 
 
 @dataclass(frozen=True)
@@ -37,27 +39,24 @@ class Winnowing:
     def w(self) -> int:
         return self.guarantee - self.k + 1
 
-    def ranks(self, words: Column) -> Column:
-        """Each k-gram's hash above its position, so that a minimum also says where it is."""
-        return F.transform(
-            words, lambda _, at: F.shiftleft(F.xxhash64(F.slice(words, at + 1, self.k)), 32) + at
-        )
+    def ranks(self, hashes: Column) -> Column:
+        """From word hashes, each k-gram's hash above its position. A minimum then has a place."""
 
-    def picks(self, ranks: Column) -> Column:
-        """The k-grams that are the least of some window, the leftmost winning a tie."""
-        n_windows = F.size(ranks) - self.guarantee + 1
-        least = F.transform(
-            F.slice(ranks, 1, F.greatest(n_windows, F.lit(0))),
-            lambda _, at: F.array_min(F.slice(ranks, at + 1, self.w)),
-        )
-        return F.transform(
-            F.array_distinct(least),
-            lambda rank: F.struct(
-                rank.bitwiseAND(0xFFFFFFFF).cast("int").alias("at"),
-                F.lit(self.k).alias("k"),
-                F.lit(self.guarantee).alias("guarantee"),
-            ),
-        )
+        def rank(first: Column, at: Column) -> Column:
+            rest = [F.get(hashes, at + nth) for nth in range(1, self.k)]
+            return F.shiftleft(F.xxhash64(first, *rest), 32) + at
+
+        return F.transform(hashes, rank)
+
+    def pick(self, ranks: Column, start: Column) -> Column:
+        """The place of the least k-gram of the window at ``start``, unless the last one chose it."""
+
+        def least(first: Column) -> Column:
+            inside = [F.get(ranks, first + nth) for nth in range(self.w)]
+            return F.least(*inside) if self.w > 1 else inside[0]
+
+        is_new = (start == 0) | (least(start) != least(start - 1))
+        return F.when(is_new, least(start).bitwiseAND(0xFFFFFFFF).cast("int"))
 
     def extensions(self) -> Column:
         """How far before a fingerprint a window may start, and how long it may be."""
@@ -77,7 +76,7 @@ def _schemes(lengths: set[int], window: int) -> list[Winnowing]:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), 0).alias("words")
+    return F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), 0).alias("words")
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -88,17 +87,29 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return items.select("item_id", length.alias("length"), F.explode(passages).alias("passage"))
 
 
+def _by_scheme(schemes: list[Winnowing], value: Callable[[Winnowing], Column | int]) -> Column:
+    return F.coalesce(*[F.when(F.col("guarantee") == s.guarantee, value(s)) for s in schemes])
+
+
 def fingerprints(rows: DataFrame, schemes: list[Winnowing]) -> DataFrame:
-    """One row per ``fingerprint`` of the array ``words``, and one of nulls where it has none."""
-    ranks = {f"ranks_{scheme.guarantee}": scheme for scheme in schemes}
-    ranked = rows.withColumns({name: s.ranks(F.col("words")) for name, s in ranks.items()})
-    picks = F.concat(*[scheme.picks(F.col(name)) for name, scheme in ranks.items()])
-    gram = F.slice("words", F.col("pick.at") + 1, F.col("pick.k"))
-    fingerprint = F.when(F.isnotnull("pick"), F.xxhash64("pick.guarantee", gram))
+    """Per scheme, each ``fingerprint`` of the array ``words`` and the place it is ``at``.
+
+    ``opens`` marks the first. A text too short for any has one such row with nulls.
+    """
+    last_start = F.size("ranks") - F.col("guarantee")
+    starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start))
+    gram = F.slice("hashes", F.col("at") + 1, _by_scheme(schemes, lambda scheme: scheme.k))
+    # Lambdas are interpreted, so the sliding minimum is taken on rows, in generated code.
     return (
-        ranked.select(*rows.columns, picks.alias("picks"))
-        .select(*rows.columns, F.posexplode_outer("picks").alias("nth", "pick"))
-        .withColumn("fingerprint", fingerprint)
+        rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        .withColumn("guarantee", F.explode(F.lit([scheme.guarantee for scheme in schemes])))
+        .withColumn("ranks", _by_scheme(schemes, lambda scheme: scheme.ranks(F.col("hashes"))))
+        .withColumn("start", F.explode_outer(starts))
+        .withColumn("at", _by_scheme(schemes, lambda s: s.pick(F.col("ranks"), F.col("start"))))
+        .withColumn("opens", F.coalesce("start", F.lit(0)) == 0)
+        .where("opens OR at IS NOT NULL")
+        .withColumn("fingerprint", F.when(F.isnotnull("at"), F.xxhash64("guarantee", gram)))
+        .select(*rows.columns, "guarantee", "opens", "at", "fingerprint")
     )
 
 
@@ -115,35 +126,33 @@ def _occurrences(docs: DataFrame, passages: DataFrame, window: int) -> DataFrame
     """Every occurrence of a passage. Each document also has a row, so one scan is enough."""
     lengths = {row.length for row in passages.select("length").distinct().collect()}
     schemes = _schemes(lengths, window)
-    context_start = F.greatest(F.col("pick.at") - window, F.lit(0))
+    context_start = F.greatest(F.col("at") - window, F.lit(0))
     probes = fingerprints(documents(docs).select("doc_id", _words()), schemes).select(
         "doc_id",
         "fingerprint",
-        "pick.at",
-        "pick.guarantee",
+        "at",
+        "guarantee",
+        "opens",
         F.size("words").alias("n_words"),
-        (F.coalesce("nth", F.lit(0)) == 0).alias("is_first"),
         context_start.alias("context_start"),
         F.slice("words", context_start + 1, 2 * window).alias("context"),
     )
     index = _benchmark_fingerprints(passages, schemes)
-    hits = attach(probes, index, "fingerprint", ["doc_id", "at"]).where("shared OR is_first")
+    hits = attach(probes, index, "fingerprint", ["doc_id", "at"]).where("shared OR opens")
 
-    extensions = F.coalesce(
-        *[F.when(F.col("guarantee") == s.guarantee, s.extensions()) for s in schemes]
-    )
+    extensions = _by_scheme(schemes, Winnowing.extensions)
     start, length = F.col("at") - F.col("back"), F.col("length")
     words = F.slice("context", start - F.col("context_start") + 1, length)
     fits = (start >= 0) & (start + length <= F.col("n_words"))
     extended = hits.select("*", F.inline_outer(F.when(F.col("shared"), extensions))).select(
         "doc_id",
         "n_words",
-        "is_first",
+        "opens",
         start.alias("start"),
         F.when(fits, F.array_join(words, " ")).alias("passage"),
     )
     compared = attach(extended, passages, "passage", ["doc_id", "start"])
-    return compared.where("passage_id IS NOT NULL OR is_first").drop("passage", "is_first")
+    return compared.where("passage_id IS NOT NULL OR opens").drop("passage", "opens")
 
 
 def _spans(positions: Column) -> Column:
