@@ -7,10 +7,21 @@ of neighbours is never gathered anywhere.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.cluster import materialize
+from stationflow.cluster import scratch_folder
 from stationflow.llm.corpus import attach
 
 
+def _written(edges: DataFrame) -> DataFrame:
+    """Cut the lineage with a table in the shared folder.
+
+    A checkpoint would keep the plan's size estimate, which each join multiplies. Its digits would
+    then grow exponentially from step to step, and planning would come to a halt.
+    """
+    spark = edges.sparkSession
+    edges.write.parquet(folder := scratch_folder(spark, "edges"))
+    return spark.read.schema(edges.schema).parquet(folder)
+
+
 def _least_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("least"))
 
@@ -41,7 +52,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Nodes that are themselves the least of their component are not listed.
     """
     ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
-    edges = materialize(links.where("a <> b").select(*ends).distinct())
+    edges = _written(links.where("a <> b").select(*ends).distinct())
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = _written(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("parent", "component")
