@@ -1,22 +1,29 @@
 """A generative model of how noisy voters depend on a hidden label and on one another.
 
-Given the label, each vote depends on at most one other, so that the votes form a tree (Chow and
-Liu, 1968). Two voters that merely echo each other are thereby counted once. The tree and its
+Given the label, each vote depends on at most one other, so that the votes form a forest (Chow and
+Liu, 1968). Two voters that merely echo each other are thereby counted once. The forest and its
 probabilities are fitted by expectation-maximisation over the distinct vote patterns of the whole
 corpus. Rows with a known label take part with that label.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stationflow.llm.corpus import summed
 
 # Before anything is fitted: the odds of a positive label, and what each vote multiplies them by.
 _FIRST_ODDS, _FIRST_VOTE_RATIO = 0.01, 100.0
+# The share of one voter's entropy that another must explain, given the label, to be tied to it.
+_STRONG_TIE = 1 / 3
+
+# From a vote matrix to each row's probability of the label 1.
+Beliefs = Callable[[np.ndarray], np.ndarray]
 
 
 def vote_matrix(votes: pa.Array, n_voters: int) -> np.ndarray:
@@ -38,21 +45,48 @@ def _pair_tables(moments: np.ndarray) -> np.ndarray:
     return np.maximum(cells, 0).reshape(*both.shape, 2, 2)
 
 
-def _strongest_tree(tables: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the tree of most mutual information. The root is its own parent."""
+def _dependencies(tables: np.ndarray) -> np.ndarray:
+    """Each voter's parent in the forest of most mutual information. A root is its own parent.
+
+    Weak ties are no edges. With them the forest could explain all agreement between voters, and
+    leave the hidden label nothing to be learned from.
+    """
     tiny = 1e-12
     apart = tables.sum(-1, keepdims=True) * tables.sum(-2, keepdims=True)
     together = tables * tables.sum((-1, -2), keepdims=True)
     information = (tables * np.log((together + tiny) / (apart + tiny))).sum((0, -1, -2)).round(6)
-    parents, outside = np.zeros(len(information), np.int64), np.arange(1, len(information))
+    entropies = information.diagonal()
+    information = information * (information > _STRONG_TIE * np.minimum.outer(entropies, entropies))
+    parents, outside = np.arange(len(information)), np.arange(len(information))
+    strongest = np.zeros(len(information))
     while len(outside):
-        joined = outside[np.argmax(information[outside, parents[outside]])]
+        joined = outside[np.argmax(strongest[outside])]
         outside = outside[outside != joined]
-        closer = information[outside, joined] > information[outside, parents[outside]]
-        parents[outside[closer]] = joined
+        closer = outside[information[outside, joined] > strongest[outside]]
+        parents[closer], strongest[closer] = joined, information[closer, joined]
     return parents
 
 
+def _anchored(patterns: DataFrame) -> DataFrame:
+    """Scale the unlabelled rows down to a tenth of the labelled ones (Nigam et al., 2000).
+
+    No forest captures all structure, such as that voters of different languages exclude each
+    other. At full weight, a large corpus would bend the hidden label to stand for that instead.
+    """
+    n_rows = dict(patterns.groupBy(F.isnotnull("label")).sum("count").collect())
+    scale = min(1.0, max(n_rows[True] / 10, 100) / n_rows[False]) if len(n_rows) == 2 else 1.0
+    weight = F.when(F.isnull("label"), scale).otherwise(1.0)
+    return patterns.withColumn("count", F.col("count") * weight)
+
+
+def _first_guess(parents: np.ndarray, votes: np.ndarray) -> np.ndarray:
+    """A belief that rises with the number of trees in which some voter fired."""
+    for _ in range(len(parents).bit_length()):
+        parents = parents[parents]
+    n_trees = (votes @ np.eye(len(parents))[parents] > 0).sum(1)
+    return _sigmoid(np.log(_FIRST_ODDS) + np.log(_FIRST_VOTE_RATIO) * n_trees)
+
+
 @dataclass(frozen=True)
 class LabelModel:
     """``likelihoods[label, voter, parent's vote, own vote]``, and each voter's ``precision``."""
@@ -65,11 +99,18 @@ class LabelModel:
     @classmethod
     def fit(cls, patterns: DataFrame, n_voters: int, max_steps: int = 25) -> "LabelModel":
         """Fit to rows of ``votes`` (the voters that fired), ``label`` (0, 1 or null), ``count``."""
-        shape, model, n_positive = (2, n_voters + 1, n_voters + 1), None, 0.0
+        patterns = _anchored(patterns)
+
+        def step(beliefs: Beliefs) -> "LabelModel":
+            statistic = partial(_moments, beliefs, n_voters)
+            return cls.of(summed(patterns, statistic, (2, n_voters + 1, n_voters + 1)))
+
+        # With no belief yet, a step finds only the ties. The first guess then counts each tree once.
+        ties = step(lambda votes: np.full(len(votes), 0.5)).parents
+        model = step(partial(_first_guess, ties))
         for _ in range(max_steps):
-            moments = summed(patterns, partial(_moments, model, n_voters), shape)
-            model, before, n_positive = cls.of(moments), n_positive, moments[1, 0, 0]
-            if abs(n_positive - before) <= 5e-3 * n_positive:
+            before, model = model, step(model.posterior)
+            if abs(model.precision - before.precision).max() <= 5e-3:
                 break
         return model
 
@@ -81,9 +122,9 @@ class LabelModel:
         rates = (fired + overall) / (n_rows + 1)
         by_label = np.stack([1 - rates, rates], axis=-1)[:, :, None, :]
         tables = _pair_tables(moments)
-        parents = _strongest_tree(tables)
-        given_parent = tables[:, parents, np.arange(len(parents))]
-        given_parent[:, 0] = 0
+        parents, voters = _dependencies(tables), np.arange(fired.shape[1])
+        given_parent = tables[:, parents, voters]
+        given_parent[:, parents == voters] = 0
         likelihoods = (given_parent + by_label) / (given_parent.sum(-1, keepdims=True) + 1)
         prior = float((n_rows[1, 0] + 0.5) / (n_rows.sum() + 1))
         return cls(prior, parents, likelihoods, (fired[1] + prior) / (fired.sum(0) + 1))
@@ -95,19 +136,15 @@ class LabelModel:
         return _sigmoid(np.log(self.prior / (1 - self.prior)) + (positive - negative).sum(1))
 
 
-def soft_labels(model: LabelModel | None, votes: np.ndarray, known: pa.Array) -> np.ndarray:
-    """The ``known`` label of each row, or else what the model believes."""
-    if model is None:
-        beliefs = _sigmoid(np.log(_FIRST_ODDS) + np.log(_FIRST_VOTE_RATIO) * votes.sum(1))
-    else:
-        beliefs = model.posterior(votes)
+def soft_labels(beliefs: Beliefs, votes: np.ndarray, known: pa.Array) -> np.ndarray:
+    """The ``known`` label of each row, or else the belief that follows from its votes."""
     labels = known.fill_null(-1).to_numpy()
-    return np.where(labels >= 0, labels, beliefs)
+    return np.where(labels >= 0, labels, beliefs(votes))
 
 
-def _moments(model: LabelModel | None, n_voters: int, batch: pa.RecordBatch) -> np.ndarray:
+def _moments(beliefs: Beliefs, n_voters: int, batch: pa.RecordBatch) -> np.ndarray:
     """The E-step: per label, the expected sums of products of a constant and the votes."""
     votes = vote_matrix(batch["votes"], n_voters)
-    positive, counts = soft_labels(model, votes, batch["label"]), batch["count"].to_numpy()
+    positive, counts = soft_labels(beliefs, votes, batch["label"]), batch["count"].to_numpy()
     terms = np.column_stack([np.ones(len(votes)), votes])
     return np.stack([terms.T * (counts * share) @ terms for share in (1 - positive, positive)])

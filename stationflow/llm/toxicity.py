@@ -91,7 +91,8 @@ def _fit_classifier(
 
     @F.arrow_udf("double")
     def belief(votes: pa.Array, known: pa.Array) -> pa.Array:
-        return pa.array(soft_labels(label_model, vote_matrix(votes, len(label_model.parents)), known))
+        matrix = vote_matrix(votes, len(label_model.parents))
+        return pa.array(soft_labels(label_model.posterior, matrix, known))
 
     if not (n_docs := examples.agg(F.sum("count")).first()[0]):
         return 0.0, np.zeros(n_features)

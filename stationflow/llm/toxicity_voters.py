@@ -33,8 +33,8 @@ PATTERNS = {
     "masked swearing": r"(?i)\b(?:f[*#@]+c?k|sh[*#@!1]+t|b[*#@!1]+tch|a[$*]{2}hole)",
 }
 
-MAX_REPEATS = 3
-
+# Further hits of one stem in one text say nothing new.
+_SATURATION = 3
 _STEM_LENGTHS = range(3, 9)
 _LEAST_PRECISION = 0.8
 # A log-likelihood ratio that chance reaches for about one stem in a million.
@@ -51,12 +51,13 @@ class Voter:
 
 
 class StemmedTexts:
-    """The distinct words of each of some texts, seen through their stems."""
+    """The words of some texts, seen through their stems."""
 
     def __init__(self, texts: pa.Array):
         words = split_words(texts, BLANK_SIGNS)
         self.n_words = words.lengths
-        self._rows, self._codes, _ = distinct_pairs(owners_of(words.lengths), words.codes)
+        self._every = owners_of(words.lengths), words.codes
+        self._distinct = distinct_pairs(*self._every)[:2]
         self._words = pc.binary_join_element_wise(words.vocabulary.cast(pa.string()), "", " ")
 
     def stems(self) -> Iterator[pa.Array]:
@@ -67,11 +68,15 @@ class StemmedTexts:
             starts = pc.utf8_slice_codeunits(self._words, 0, length)
             yield pc.if_else(pc.greater(lengths, length), starts, None)
 
-    def hits(self, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Given a number or null for each word: rows, numbers, and how many words have them."""
-        found = numbers.fill_null(-1).to_numpy()[self._codes]
-        rows, numbers, counts = distinct_pairs(self._rows[found >= 0], found[found >= 0])
-        return rows, numbers, np.minimum(counts, MAX_REPEATS)
+    def hits(self, numbers: pa.Array, repeats: bool = False) -> tuple[np.ndarray, ...]:
+        """Given a number or null for each word: rows, numbers, and how many words have them.
+
+        A word counts once in a text, unless its ``repeats`` are asked for.
+        """
+        rows, codes = self._every if repeats else self._distinct
+        found = numbers.fill_null(-1).to_numpy()[codes]
+        rows, numbers, counts = distinct_pairs(rows[found >= 0], found[found >= 0])
+        return rows, numbers, np.minimum(counts, _SATURATION)
 
 
 @dataclass(frozen=True)
@@ -100,14 +105,18 @@ class Cues:
         return len(self.patterns) + len(self.stems)
 
     def found_in(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        """Each text's length in words and its sorted cues. A stem repeats per distinct word."""
+        """Each text's length in words and its sorted cues, each as often as it hits."""
         stemmed, stems, found = StemmedTexts(texts), pa.array(self.stems, pa.string()), []
         for number, pattern in enumerate(self.patterns):
             rows = np.flatnonzero(pc.match_substring_regex(texts, pattern))
             found.append(rows << 32 | number)
+        n_listed = self.first_mined - len(self.patterns)
+        listed = pc.index_in(next(stemmed.stems()), stems[:n_listed])
+        rows, numbers, counts = stemmed.hits(listed, repeats=True)
+        found.append(np.repeat(rows << 32 | numbers + len(self.patterns), counts))
         for starts in stemmed.stems():
-            rows, numbers, counts = stemmed.hits(pc.index_in(starts, stems))
-            found.append(np.repeat(rows << 32 | numbers + len(self.patterns), counts))
+            rows, numbers, counts = stemmed.hits(pc.index_in(starts, stems[n_listed:]))
+            found.append(np.repeat(rows << 32 | numbers + self.first_mined, counts))
         found = np.sort(np.concatenate(found))
         offsets = offsets_of(np.bincount(found >> 32, minlength=len(texts))).astype(np.int32)
         return stemmed.n_words, pa.ListArray.from_arrays(offsets, found.astype(np.int32))
