@@ -19,6 +19,8 @@ from stationflow.llm.corpus import ascii_lower, attach, documents
 
 # A word of lower-cased text. Java matches this class far faster than the negation of the rest.
 _WORD = r"[a-z0-9\x80-\x{10FFFF}]+"
+# At most 16 MB. With ten million benchmark fingerprints, one other in twenty gets through.
+_SIEVE_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -122,8 +124,24 @@ def _benchmark_fingerprints(passages: DataFrame, schemes: list[Winnowing]) -> Da
     return reduce(DataFrame.union, map(winnowed, schemes)).distinct()
 
 
+def _sifted(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """The probes whose fingerprint may be in ``index``, and the one that ``opens`` each document.
+
+    The sieve is a Bloom filter in the form of a table of 64-bit words. It is small enough to
+    broadcast whatever the benchmark's size, so the corpus is read once and is never shuffled.
+    """
+    fingerprint = F.col("fingerprint")
+    word = F.pmod(fingerprint, F.lit(_SIEVE_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(fingerprint >> {n}))" for n in (40, 48, 56)))
+    sieve = index.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
+    tested = probes.withColumn("word", word).join(F.broadcast(sieve), "word", "left")
+    passes = F.col("set_bits").bitwiseAND(bits) == bits
+    emptied = {name: F.when(passes, F.col(name)) for name in ("fingerprint", "context")}
+    return tested.where(passes | F.col("opens")).withColumns(emptied).select(probes.columns)
+
+
 def _occurrences(docs: DataFrame, passages: DataFrame, window: int) -> DataFrame:
-    """Every occurrence of a passage. Each document also has a row, so one scan is enough."""
+    """Every occurrence of a passage, and at least one row for each document."""
     lengths = {row.length for row in passages.select("length").distinct().collect()}
     schemes = _schemes(lengths, window)
     context_start = F.greatest(F.col("at") - window, F.lit(0))
@@ -137,8 +155,8 @@ def _occurrences(docs: DataFrame, passages: DataFrame, window: int) -> DataFrame
         context_start.alias("context_start"),
         F.slice("words", context_start + 1, 2 * window).alias("context"),
     )
-    index = _benchmark_fingerprints(passages, schemes)
-    hits = attach(probes, index, "fingerprint", ["doc_id", "at"]).where("shared OR opens")
+    index = materialize(_benchmark_fingerprints(passages, schemes))
+    hits = attach(materialize(_sifted(probes, index)), index, "fingerprint", ["doc_id", "at"])
 
     extensions = _by_scheme(schemes, Winnowing.extensions)
     start, length = F.col("at") - F.col("back"), F.col("length")
