@@ -5,6 +5,10 @@ are packed into blocks. A block sends its distinct n-gram hashes, sorted and wit
 counts, to the shards that own their ranges. A shard adds them up and answers with the totals
 alone, in the order asked. A very common n-gram is one entry per block, so it makes no shard hot.
 
+With thousands of shards, a block's message to each would be too short to be worth its row. The
+messages then go through relays, each of which merges those for a wide range and asks on their
+behalf. One level of relays serves some terabytes of text, and two serve a petabyte.
+
 N-grams are told apart by 64-bit hashes. Among a trillion distinct ones, about one in twenty
 million shares its count with another.
 """
@@ -21,6 +25,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationflow.cluster import arrow_schema, materialize, n_cores
 from stationflow.llm.batches import (
@@ -35,9 +40,14 @@ from stationflow.llm.corpus import settled
 
 _BLOCKS = """role int, n_docs long, n_words long,
     doc_ids binary, lengths binary, vocabulary binary, codes binary"""
-_QUESTIONS = "shard int, block long, role int, gaps binary, counts binary"
+_QUESTIONS = pa.schema(
+    dict(shard=pa.int32(), block=pa.int64(), role=pa.int32(), gaps=pa.binary(), counts=pa.binary())
+)
 _ANSWERS = "shard int, block long, role int, totals binary, n_counted long"
 
+KEYS_PER_SHARD = 2_000_000
+MESSAGES_PER_SENDER = 512
+
 
 def pack(values: np.ndarray) -> bytes:
     """Compress non-negative integers, byte plane by byte plane, in the narrowest type that fits."""
@@ -91,21 +101,73 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         yield from chain.from_iterable(batch.slice(i, 1).to_pylist() for i in range(len(batch)))
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """Add up one shard. Its first answer also says how many of its n-grams have any count."""
-    asked = [np.cumsum(unpack(gaps), dtype=np.uint64) for gaps in questions["gaps"].to_pylist()]
-    offsets = offsets_of(list(map(len, asked)))
-    _, places = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.concatenate(list(map(unpack, questions["counts"].to_pylist())))
-    totals = np.column_stack([np.bincount(places, c) for c in counts.reshape(len(places), -1).T])
-    n_counted = np.zeros(questions.num_rows, np.int64)
-    n_counted[0] = totals.any(1).sum()
-    answers = [pack(totals[places[first:end]]) for first, end in pairwise(offsets)]
-    return (
-        questions.select(["shard", "block", "role"])
-        .append_column("totals", pa.array(answers, pa.binary()))
-        .append_column("n_counted", [n_counted])
-    )
+def _questions(
+    block: int, role: int, keys: np.ndarray, counts: np.ndarray, n_shards: int
+) -> pa.Table:
+    """A tally, cut at the borders of ``n_shards`` equal ranges of hashes."""
+    shards, firsts = np.unique((keys >> 32) * n_shards >> 32, return_index=True)
+    messages = [
+        {
+            "shard": shard,
+            "block": block,
+            "role": role,
+            "gaps": pack(np.diff(keys[first:end], prepend=np.uint64(0))),
+            "counts": pack(counts[first:end]),
+        }
+        for shard, (first, end) in zip(shards.tolist(), pairwise([*firsts, len(keys)]))
+    ]
+    return pa.Table.from_pylist(messages, _QUESTIONS)
+
+
+class _Inbox:
+    """Some questions as one tally: their distinct ``keys``, and the sums of their ``counts``."""
+
+    def __init__(self, questions: pa.Table):
+        asked = [np.cumsum(unpack(gaps), dtype=np.uint64) for gaps in questions["gaps"].to_pylist()]
+        self._senders = questions.select(["shard", "block", "role"])
+        self._offsets = offsets_of(list(map(len, asked)))
+        self.keys, self._places = np.unique(np.concatenate(asked), return_inverse=True)
+        counts = np.concatenate(list(map(unpack, questions["counts"].to_pylist())))
+        columns = counts.reshape(len(self._places), -1).T
+        self.counts = np.column_stack([np.bincount(self._places, column) for column in columns])
+
+    def answers(self, totals: np.ndarray, n_counted: int) -> pa.Table:
+        """Each sender's rows of ``totals``. The first answer also carries ``n_counted``."""
+        parts = [pack(totals[self._places[first:end]]) for first, end in pairwise(self._offsets)]
+        answers = self._senders.append_column("totals", pa.array(parts, pa.binary()))
+        return answers.append_column("n_counted", [[n_counted] + [0] * (len(parts) - 1)])
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    """One sender's answers, flat and in the order of its keys."""
+    packed = answers.sort_by("shard")["totals"].to_pylist()
+    return np.concatenate([np.empty(0, np.uint8), *map(unpack, packed)])
+
+
+def _answered(questions: DataFrame, n_shards: int, n_needed: int) -> DataFrame:
+    """Answer questions to ``n_shards`` ranges, through relays if more shards are ``n_needed``."""
+    n_relays = math.ceil(n_needed / n_shards)
+    n_finer = n_shards * min(n_relays, MESSAGES_PER_SENDER)
+
+    def answer(asked: pa.Table) -> pa.Table:
+        inbox = _Inbox(asked)
+        return inbox.answers(inbox.counts, int(inbox.counts.any(1).sum()))
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        inbox = _Inbox(asked)
+        return _questions(asked["relay"][0].as_py(), 0, inbox.keys, inbox.counts, n_finer)
+
+    def pass_back(asked: pa.Table, replies: pa.Table) -> pa.Table:
+        inbox, n_counted = _Inbox(asked), pc.sum(replies["n_counted"]).as_py()
+        return inbox.answers(_totals(replies).reshape(inbox.counts.shape), n_counted)
+
+    if n_relays == 1:
+        dealt = questions.repartitionById(min(n_shards, 32 * n_cores(questions)), "shard")
+        return settled(dealt.groupBy("shard").applyInArrow(answer, _ANSWERS))
+    relay = F.col("shard").cast("long") * n_relays + F.pmod(F.xxhash64("block"), F.lit(n_relays))
+    relays = settled(questions.withColumn("relay", relay)).groupBy("relay")
+    replies = _answered(relays.applyInArrow(pass_on, questions.schema), n_finer, n_needed)
+    return settled(relays.cogroup(replies.groupBy("block")).applyInArrow(pass_back, _ANSWERS))
 
 
 @dataclass(frozen=True)
@@ -135,30 +197,22 @@ class PackedCorpus:
         totals = blocks.groupBy("role").sum("n_docs", "n_words").collect()
         return cls(blocks, {r: n for r, n, _ in totals}, {r: n for r, _, n in totals})
 
-    def count(self, tally: Tally, words_per_shard: int = 2_000_000) -> DataFrame:
-        """Sum ``tally`` over all blocks. The checkpointed answers are for ``with_counts``."""
+    def count(self, tally: Tally) -> DataFrame:
+        """Sum ``tally`` over all blocks, and checkpoint the answers for ``with_counts``.
+
+        Their column ``n_counted`` adds up to the number of distinct n-grams with any count.
+        """
         n_words = sum(self.n_words.values()) + sum(self.n_docs.values())
-        n_shards = max(n_cores(self.blocks), math.ceil(n_words / words_per_shard))
-        schema = arrow_schema(_QUESTIONS)
+        n_needed = max(1, math.ceil(n_words / KEYS_PER_SHARD))
+        n_shards = min(max(n_needed, n_cores(self.blocks)), MESSAGES_PER_SENDER)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
-                keys, counts = tally(Block.unpacked(row))
-                shards, firsts = np.unique((keys >> 32) * n_shards >> 32, return_index=True)
-                questions = [
-                    {
-                        "shard": shard,
-                        "block": row["block"],
-                        "role": row["role"],
-                        "gaps": pack(np.diff(keys[first:end], prepend=np.uint64(0))),
-                        "counts": pack(counts[first:end]),
-                    }
-                    for shard, (first, end) in zip(shards.tolist(), pairwise([*firsts, len(keys)]))
-                ]
-                yield pa.RecordBatch.from_pylist(questions, schema)
-
-        questions = self.blocks.mapInArrow(ask, _QUESTIONS).repartitionById(n_shards, "shard")
-        return settled(questions.groupBy("shard").applyInArrow(_answer, _ANSWERS))
+                asked = _questions(row["block"], row["role"], *tally(Block.unpacked(row)), n_shards)
+                yield from asked.to_batches()
+
+        questions = self.blocks.mapInArrow(ask, from_arrow_schema(_QUESTIONS))
+        return _answered(questions, n_shards, n_needed)
 
     def with_counts(
         self,
@@ -174,11 +228,8 @@ class PackedCorpus:
         output, n_tallies = arrow_schema(schema), len(answers)
 
         def apply(blocks: pa.Table, replies: pa.Table) -> pa.Table:
-            parts = [[np.empty(0, np.uint8)] for _ in range(n_tallies)]
-            for reply in replies.sort_by("shard").to_pylist():
-                parts[reply["nth"]].append(unpack(reply["totals"]))
-            block = Block.unpacked(blocks.to_pylist()[0])
-            return pa.table(list(work(block, list(map(np.concatenate, parts)))), schema=output)
+            totals = [_totals(replies.filter(pc.equal(replies["nth"], n))) for n in range(n_tallies)]
+            return pa.table(list(work(Block.unpacked(blocks.to_pylist()[0]), totals)), schema=output)
 
         wanted = F.lit(True) if role is None else F.col("role") == role
         numbered = [answer.withColumn("nth", F.lit(nth)) for nth, answer in enumerate(answers)]

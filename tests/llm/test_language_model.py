@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stationflow.llm import queries
+from stationflow.llm import ngram_counts, queries
 from stationflow.llm.language_model import score_documents
 from stationflow.llm.ngram_counts import pack, unpack
 from tests.helpers import rows_of
@@ -88,7 +88,11 @@ def test_packing_round_trips(values):
     assert unpack(pack(np.array(values, np.uint64))).tolist() == values
 
 
-def test_the_report_on_the_sample_corpus(spark, sample_dir):
+@pytest.mark.parametrize("through_relays", [False, True])
+def test_the_report_on_the_sample_corpus(spark, sample_dir, monkeypatch, through_relays):
+    if through_relays:
+        monkeypatch.setattr(ngram_counts, "KEYS_PER_SHARD", 4_000)
+        monkeypatch.setattr(ngram_counts, "MESSAGES_PER_SENDER", 3)
     tokens = {doc_id: [*words(text), 0] for doc_id, text in sample_texts(sample_dir).items()}
     held_out = {doc_id for doc_id in tokens if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     counts = Counter(token for doc_id in tokens.keys() - held_out for token in tokens[doc_id])
