@@ -51,7 +51,7 @@ class Winnowing:
         return F.transform(hashes, rank)
 
     def pick(self, ranks: Column, start: Column) -> Column:
-        """The place of the least k-gram of the window at ``start``, unless the last one chose it."""
+        """Where the window at ``start`` has its least k-gram, unless the one before chose it."""
 
         def least(first: Column) -> Column:
             inside = [F.get(ranks, first + nth) for nth in range(self.w)]

@@ -60,7 +60,8 @@ class _Bucket:
             new = rows.filter(places < 0).cast(self.keys.schema)
             self.keys = pa.concat_tables([self.keys, new])
             if not self.filter.insert(_filter_keys(new)):
-                self.filter = CuckooFilter.holding(_filter_keys(self.keys), 2 * self.filter.capacity)
+                doubled = 2 * self.filter.capacity
+                self.filter = CuckooFilter.holding(_filter_keys(self.keys), doubled)
 
     def delete(self, rows: pa.Table) -> None:
         gone = np.isin(np.arange(self.keys.num_rows), self._find(rows))
@@ -109,7 +110,8 @@ class DigestIndex:
 
     def insert(self, rows: DataFrame, keys_per_bucket: int = KEYS_PER_BUCKET) -> "DigestIndex":
         """Add rows of ``doc_id`` and ``digest``, in more buckets if they would grow too full."""
-        load = rows.groupBy("digest", F.pmod(F.xxhash64("doc_id"), F.lit(_WAVES)).alias("wave")).agg(
+        wave = F.pmod(F.xxhash64("doc_id"), F.lit(_WAVES)).alias("wave")
+        load = rows.groupBy("digest", wave).agg(
             F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
         )
         needed = math.ceil((self.keys().count() + rows.count()) / keys_per_bucket)
@@ -120,7 +122,7 @@ class DigestIndex:
         return wider._changed(load.unionByName(stored), _Bucket.insert)
 
     def delete(self, rows: DataFrame) -> "DigestIndex":
-        """Retire each ``digest``, so that its text counts as new again. Unknown ones are ignored."""
+        """Retire each ``digest``, so that its text is new again. Unknown ones are ignored."""
         return self._changed(rows.select("digest").dropna().distinct(), _Bucket.delete)
 
     def find(self, rows: DataFrame) -> DataFrame:
@@ -135,7 +137,9 @@ class DigestIndex:
         paired = filters.groupBy("bucket").cogroup(probes.groupBy("bucket"))
         return self.keys().join(join_side(paired.applyInArrow(hits, "digest binary")), "digest")
 
-    def _changed(self, rows: DataFrame, change: Callable[[_Bucket, pa.Table], None]) -> "DigestIndex":
+    def _changed(
+        self, rows: DataFrame, change: Callable[[_Bucket, pa.Table], None]
+    ) -> "DigestIndex":
         n_buckets, schema = self.n_buckets, arrow_schema(STATE)
 
         def apply(key: tuple, state: pa.Table, load: pa.Table) -> pa.Table:
@@ -145,7 +149,8 @@ class DigestIndex:
             place = [np.full(state.num_rows, n, np.int32) for n in (key[0].as_py(), n_buckets)]
             return pa.table([*place, *state.columns], schema=schema)
 
-        paired = self.state.groupBy("bucket").cogroup(_in_buckets(rows, n_buckets).groupBy("bucket"))
+        loads = _in_buckets(rows, n_buckets).groupBy("bucket")
+        paired = self.state.groupBy("bucket").cogroup(loads)
         return DigestIndex(materialize(paired.applyInArrow(apply, STATE)), n_buckets)
 
 

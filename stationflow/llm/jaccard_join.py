@@ -94,7 +94,7 @@ def _every_link(threshold: Fraction, tile: pa.Table) -> pa.Table:
 
 
 def _connecting_links(threshold: Fraction, tile: pa.Table) -> pa.Table:
-    """Links that connect what ``_every_link`` would. Sets known to be connected are not compared."""
+    """Links that connect what ``_every_link`` would, without comparing connected sets."""
     (stored_rows, stored), (probe_rows, probing) = _sides(tile)
     before = tile["component"].to_numpy()
     labels = before.copy()

@@ -105,7 +105,7 @@ class LabelModel:
             statistic = partial(_moments, beliefs, n_voters)
             return cls.of(summed(patterns, statistic, (2, n_voters + 1, n_voters + 1)))
 
-        # With no belief yet, a step finds only the ties. The first guess then counts each tree once.
+        # With no belief yet, a step finds only the ties. The first guess counts each tree once.
         ties = step(lambda votes: np.full(len(votes), 0.5)).parents
         model = step(partial(_first_guess, ties))
         for _ in range(max_steps):

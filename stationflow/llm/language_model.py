@@ -1,4 +1,4 @@
-"""Score documents with an n-gram model smoothed by deleted interpolation (Jelinek and Mercer, 1980).
+"""Score documents with an n-gram model under deleted interpolation (Jelinek and Mercer, 1980).
 
 A token's probability is a mixture of a uniform guess and of the maximum-likelihood estimates of
 each order. The mixture's weights depend on a bucket: how long the longest known context is, and
@@ -114,7 +114,8 @@ def _fit_weights(
     def held_out_counts(block: Block, totals: list[np.ndarray]) -> list[list[bytes]]:
         return [[pack(_token_counts(block, totals, 1))], [pack(_first_tokens(block))]]
 
-    evidence = corpus.with_counts(answers, held_out_counts, "counts binary, firsts binary", _DELETED)
+    schema = "counts binary, firsts binary"
+    evidence = corpus.with_counts(answers, held_out_counts, schema, _DELETED)
     n_tasks = math.ceil(corpus.n_words.get(_DELETED, 0) / _TOKENS_PER_EM_TASK)
     evidence = settled(evidence.repartition(max(n_tasks, n_cores(evidence))))
     order = len(answers)
@@ -132,7 +133,8 @@ def _fit_weights(
     expected = np.zeros((order + 1, (order + 1) * _FREQUENCY_CLASSES))
     # In the first pass each block iterates on its own, which saves most of the passes.
     for n_local in [_LOCAL_STEPS] + [1] * max_steps:
-        before, expected = expected, summed(evidence, partial(step, expected, n_local), expected.shape)
+        before = expected
+        expected = summed(evidence, partial(step, before, n_local), before.shape)
         if abs(expected - before).sum() / 2 <= 1e-3 * expected.sum():
             break
     return _weights(expected)
@@ -151,7 +153,7 @@ def score_documents(
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token, so
     an empty text has one. ``score`` is the model's log10 probability of the text, with all unknown
     words counted as one. ``unigram_score`` is that of add-one unigrams, as a yardstick. Nothing is
-    pruned. A repeated row counts, and is scored, each time. Without training rows both scores are 0.
+    pruned. A repeated row counts and is scored each time. Without training rows both scores are 0.
 
     ``deleted`` picks the training rows that the weights are learned on. By default they are a
     tenth, drawn by text, so that copies cannot vouch for one another across the split.

@@ -66,7 +66,7 @@ class _PostedTemplate:
         anchors = sorted(keyed, key=lambda offset: -idf[own[offset]])[:_POSTED_WORDS]
         return cls(template, own, idf[own], anchors)
 
-    def matches(self, text: _Positions, slack: int, min_score: float) -> Iterator[tuple[int, tuple]]:
+    def matches(self, text: _Positions, slack: int, min_score: float) -> Iterator[tuple]:
         """The row and the notice of every match."""
         rarest, *others = self.anchors
         places = text.of_word[self.ids[rarest]]

@@ -70,7 +70,7 @@ def _balanced_draw(units: DataFrame, seed: int, block_size: int) -> DataFrame:
     """
 
     def decide(key: tuple, block: pa.Table) -> pa.Table:
-        block = block.sort_by([("size", "ascending"), ("lot", "ascending"), ("doc_id", "ascending")])
+        block = block.sort_by([(name, "ascending") for name in ("size", "lot", "doc_id")])
         place = repr([seed, *[part.as_py() for part in key]])
         random = np.random.default_rng(xxhash.xxh3_64_intdigest(place.encode()))
         sizes = block["size"].to_numpy().astype(float)

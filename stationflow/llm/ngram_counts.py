@@ -228,8 +228,9 @@ class PackedCorpus:
         output, n_tallies = arrow_schema(schema), len(answers)
 
         def apply(blocks: pa.Table, replies: pa.Table) -> pa.Table:
-            totals = [_totals(replies.filter(pc.equal(replies["nth"], n))) for n in range(n_tallies)]
-            return pa.table(list(work(Block.unpacked(blocks.to_pylist()[0]), totals)), schema=output)
+            block, nth = Block.unpacked(blocks.to_pylist()[0]), replies["nth"]
+            totals = [_totals(replies.filter(pc.equal(nth, n))) for n in range(n_tallies)]
+            return pa.table(list(work(block, totals)), schema=output)
 
         wanted = F.lit(True) if role is None else F.col("role") == role
         numbered = [answer.withColumn("nth", F.lit(nth)) for nth, answer in enumerate(answers)]

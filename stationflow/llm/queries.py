@@ -58,7 +58,8 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     families = [template.name for template in FAMILY_PHRASES]
     found = find_licenses(read_table(spark, data_dir, "documents"))
-    return found.withColumn("base", F.filter("notices", lambda n: n.template.isin(families))).select(
+    base = F.filter("notices", lambda notice: notice.template.isin(families))
+    return found.withColumn("base", base).select(
         "doc_id",
         "n_words",
         F.size("base").cast("long").alias("n_base"),

@@ -174,7 +174,8 @@ class TokenStore:
             for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
                 with files.open_input_file(f"{tokens_folder}/{entry['file']}") as source:
                     shard = ShardReader(source)
-                    rows = np.flatnonzero(np.isin(shard.doc_ids, entry.get("wanted", shard.doc_ids)))
+                    asked = entry.get("wanted", shard.doc_ids)
+                    rows = np.flatnonzero(np.isin(shard.doc_ids, asked))
                     for first, end in runs_within(4 * shard.lengths[rows], SLICE_BYTES):
                         some = rows[first:end]
                         ids = [shard.ids(row).astype("<u4").tobytes() for row in some]
@@ -186,6 +187,6 @@ class TokenStore:
     def _write_shard_table(self) -> None:
         sizes = F.min("place").alias("place"), F.sum("n_tokens").alias("n_tokens")
         files = self.catalog().groupBy("file").agg(*sizes)
-        start = F.col("n_tokens_so_far") - F.col("n_tokens")
+        start = (F.col("n_tokens_so_far") - F.col("n_tokens")).alias("start")
         placed = running_totals(files, [], ["place"], ["n_tokens"])
-        placed.select("file", start.alias("start"), "n_tokens").write.parquet(f"{self.folder}/shards")
+        placed.select("file", start, "n_tokens").write.parquet(f"{self.folder}/shards")

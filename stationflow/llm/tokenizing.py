@@ -74,7 +74,8 @@ class Encoder:
         cuts = np.flatnonzero(cuts)
         pieces = strings(data, cuts).dictionary_encode()
         lists = self._id_lists(pieces.dictionary).take(pieces.indices)
-        return lists.values.to_numpy(), lists.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        first_pieces = np.searchsorted(cuts, text_offsets)
+        return lists.values.to_numpy(), lists.offsets.to_numpy()[first_pieces]
 
     def _id_lists(self, pieces: pa.Array) -> pa.Array:
         """The ids of distinct pieces, from memory where they have been met before."""

@@ -57,7 +57,8 @@ def _cue_table(rows: DataFrame, cues: Cues) -> DataFrame:
             rest = batch.drop_columns("text")
             yield rest.append_column("n_words", n_words).append_column("cues", found)
 
-    return rows.mapInArrow(extract, f"{rows.drop('text').schema.toDDL()}, n_words long, cues array<int>")
+    kept = rows.drop("text").schema.toDDL()
+    return rows.mapInArrow(extract, f"{kept}, n_words long, cues array<int>")
 
 
 def _labelled_sample(table: DataFrame, max_rows: int) -> pa.Table:

@@ -90,7 +90,7 @@ class Cues:
 
     @classmethod
     def including(cls, mined: Sequence[str]) -> "Cues":
-        lexicons = {name: [f"{word} " for word in words.split()] for name, words in LEXICONS.items()}
+        lexicons = {name: [f"{word} " for word in text.split()] for name, text in LEXICONS.items()}
         listed = dict.fromkeys(chain(*lexicons.values()))
         numbers = {stem: number for number, stem in enumerate(listed, len(PATTERNS))}
         voters = (

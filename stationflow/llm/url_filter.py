@@ -49,7 +49,8 @@ def _match_by_cascade(pages: DataFrame, rules: DataFrame) -> DataFrame:
 def _match_by_join(pages: DataFrame, rules: DataFrame) -> DataFrame:
     numbered = materialize(pages.withColumn("row", F.monotonically_increasing_id()))
     probes = numbered.withColumn("key", F.explode_outer("keys")).drop("keys")
-    fitting = F.when(F.isnotnull("blocks"), F.struct(_precedence(F.col("key")).alias("by"), "blocks"))
+    ranked = F.struct(_precedence(F.col("key")).alias("by"), "blocks")
+    fitting = F.when(F.isnotnull("blocks"), ranked)
     return (
         attach(probes, rules.select("key", "blocks"), "key", ["row"])
         .groupBy("row", "page_id", "host", "path")

@@ -44,7 +44,8 @@ def test_each_filter_removes_its_cases_and_nothing_else(spark, corpus_dir):
 
 
 def test_the_token_files_hold_the_mixed_survivors(spark, corpus_dir, tokenizer_file):
-    docs = {row.doc_id: row for row in spark.read.parquet(f"{corpus_dir}/documents.parquet").collect()}
+    rows = spark.read.parquet(f"{corpus_dir}/documents.parquet").collect()
+    docs = {row.doc_id: row for row in rows}
     written = corpus_pipeline.run(spark, corpus_dir).collect()
     tokenizer, taken = Tokenizer.from_file(tokenizer_file), Counter()
     stored = TokenStore(spark, written[0].store).read().collect()

@@ -1,6 +1,6 @@
-import hashlib
 import random
 from collections import defaultdict
+from hashlib import sha256
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -42,7 +42,8 @@ def brute_force(texts: dict, items: list[tuple], window: int = 10) -> dict:
 def test_items_of_every_length_are_found_as_by_brute_force(spark, either_join):
     chance = random.Random(1)
     items = [(n, prose(chance, n, 3000 if n < 3 else 6)) for n in range(25)]
-    items += [(25, None), (26, "same " * 12), (27, "É é\u00a0İ \u212a"), (28, items[20][1]), items[5]]
+    items += [(25, None), (26, "same " * 12), (27, "É é\u00a0İ \u212a")]
+    items += [(28, items[20][1]), items[5]]
     texts = [*ODD_TEXTS, "é é\u00a0İ k", *[prose(chance, 200, 6) for _ in range(20)]]
     for _, item in items[:25]:
         cut = item.upper().replace(" ", ", ")[: chance.randrange(1, 120)]
@@ -60,8 +61,8 @@ def test_spans_merge_and_repeated_rows_are_reported_once(spark):
 
 
 def test_empty_tables(spark):
-    no_items = table(spark, [], ITEMS)
-    assert rows_of(find_contamination(corpus_of(spark, [(1, "a")]), no_items)) == [(1, 1, 0, [], [])]
+    without_items = find_contamination(corpus_of(spark, [(1, "a")]), table(spark, [], ITEMS))
+    assert rows_of(without_items) == [(1, 1, 0, [], [])]
     assert find_contamination(corpus_of(spark, []), table(spark, [(1, "a")], ITEMS)).isEmpty()
 
 
@@ -75,7 +76,7 @@ def test_winnowing_keeps_two_in_seven_grams_without_python(spark):
 def test_the_report_on_the_sample_corpus(spark, sample_dir):
     items = pq.read_table(f"{sample_dir}/benchmark.parquet").to_pandas().itertuples(index=False)
     expected = [
-        (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), n_hit > 0)
+        (doc_id, n_words, n_hit, len(ids), sha256(",".join(ids).encode()).hexdigest(), n_hit > 0)
         for doc_id, (n_words, n_hit, ids) in brute_force(sample_texts(sample_dir), items).items()
     ]
     assert rows_of(queries.benchmark_overlap(spark, sample_dir)) == sorted(expected)

@@ -14,6 +14,9 @@ from stationflow.llm.prefix_tree import Sets, similar_sets
 from tests.helpers import rows_of
 from tests.llm.made_up import ODD_TEXTS, corpus_of, prose, sample_texts, table, words
 
+# Sets of tokens, each with its number of further tokens that no other set has.
+SIDES = st.lists(st.tuples(st.sets(st.integers(0, 7), min_size=1), st.integers(0, 1)), min_size=1)
+
 
 def shingles(text: str | None, width: int) -> set:
     doc = words(text)
@@ -48,17 +51,14 @@ def texts():
     for _ in range(30):
         chain.append(edited(chance, chain[-1], 1, 3000))
     for n_words, vocabulary in [(60, 5), (120, 5), (120, 10**9), (700, 5)]:
-        base = prose(chance, n_words)
-        made += [edited(chance, base, chance.randrange(n_words // 30), vocabulary) for _ in range(50)]
+        base, most = prose(chance, n_words), n_words // 30
+        made += [edited(chance, base, chance.randrange(most), vocabulary) for _ in range(50)]
     made += chain + [prose(chance, chance.randrange(40), 3) for _ in range(40)]
     return dict(zip(chance.sample(range(-1000, 1000), len(made)), made))
 
 
 @settings(max_examples=150, deadline=None, derandomize=True)
-@given(
-    *[st.lists(st.tuples(st.sets(st.integers(0, 7), min_size=1), st.integers(0, 1)), min_size=1)] * 2,
-    st.sampled_from([30, 50, 80, 100]),
-)
+@given(SIDES, SIDES, st.sampled_from([30, 50, 80, 100]))
 def test_the_tree_finds_exactly_the_similar_sets(stored, probing, percent):
     def side(sets: list) -> Sets:
         return Sets([np.array(sorted(s)) for s, _ in sets], np.array([len(s) + n for s, n in sets]))

@@ -19,7 +19,8 @@ def brute_force(text: str | None) -> tuple:
         if doc[start : start + len(phrase.split())] == phrase.split()
     ]
     starts, labels = [start for start, _ in places], sorted({label for _, label in places})
-    return len(doc), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels)
+    first, last = min(starts, default=None), max(starts, default=None)
+    return len(doc), len(places), first, last, ",".join(labels)
 
 
 def test_family_phrases_are_found_as_by_brute_force(spark, sample_dir, tmp_path):

@@ -37,7 +37,8 @@ def test_sources_meet_their_targets_in_words_and_documents(spark, either_join):
     chance = random.Random(7)
     sources = ["hot"] * 4000 + ["Z", "a", "é", "\uff5e", "😀", "", None] * 150 + ["tiny"] * 3
     rows = [(n, "w " * int(300 ** chance.random()), source) for n, source in enumerate(sources)]
-    rows += [(-1 - n, text, "hot") for n, text in enumerate(ODD_TEXTS[:-1])] + [(-99, "", "wordless")]
+    rows += [(-1 - n, text, "hot") for n, text in enumerate(ODD_TEXTS[:-1])]
+    rows.append((-99, "", "wordless"))
     docs = corpus_of(spark, rows)
     plan = plan_mix(docs, cyclic_weights(5, 2, 1), block_size=512).collect()
     assert {row.doc_id: row.size for row in plan} == {n: len(words(text)) for n, text, _ in rows}

@@ -14,8 +14,14 @@ from stationflow.llm.trigram_index import EVERY_TEXT, Indexer, trigram_query
 from tests.helpers import plan_of, rows_of
 from tests.llm.made_up import ODD_TEXTS, corpus_of, sample_texts
 
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-GENERIC = {"assign": (ASSIGNMENT, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
+NAMES = "password|passwd|secret|token|api_?key"
+ASSIGNMENT = rf"""(?i)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+GENERIC = {
+    "assign": (ASSIGNMENT, 2, 12),
+    "access": ("AKIA[A-Z0-9]+", 0, 18),
+    "hex": ("[0-9a-f]+", 0, 16),
+}
+ATOMS = st.sampled_from(["ab", "Cab", "é", "[a-c]", "[^ab]", "."])
 
 
 def brute_force(text: str | None) -> tuple:
@@ -76,7 +82,7 @@ def _compound(inner):
 
 
 @settings(max_examples=200, deadline=None, derandomize=True)
-@given(st.recursive(st.sampled_from(["ab", "Cab", "é", "[a-c]", "[^ab]", "."]), _compound, max_leaves=6), st.data())
+@given(st.recursive(ATOMS, _compound, max_leaves=6), st.data())
 def test_the_index_never_hides_a_match(pattern, data):
     text = data.draw(st.from_regex(re.compile(pattern, re.ASCII), alphabet="abcABCé"))
     query = trigram_query(pattern)

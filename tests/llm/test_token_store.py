@@ -18,8 +18,8 @@ from stationflow.llm.tokenizing import Encoder
 from tests.helpers import rows_of
 from tests.llm.made_up import ODD_TEXTS, corpus_of, prose, sample_texts, table
 
-PIECES = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c", "a", "The", "é", "7", "'s", "'"]
-PIECES += [".", ",", "!?", "😀", "語", "<|endoftext|>"]
+PIECES = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c", "a", "The", "é", "7"]
+PIECES += ["'s", "'", ".", ",", "!?", "😀", "語", "<|endoftext|>"]
 
 
 def plain_ids(tokenizer_file: str):
@@ -56,19 +56,19 @@ def test_a_store_round_trips_in_id_order(spark, tmp_path, tokenizer_file, end_id
     chance = random.Random(6)
     texts = ODD_TEXTS + [prose(chance, chance.randrange(80)) for _ in range(100)]
     rows = [*zip(chance.sample(range(-500, 500), len(texts)), texts), *[(2**62, "again")] * 60]
-    docs = corpus_of(spark, [*rows, (None, "no id")])
-    store = TokenStore.write(docs, f"{tmp_path}/a store", tokenizer_file, end_id, 512, docs_per_task=30)
+    docs, folder = corpus_of(spark, [*rows, (None, "no id")]), f"{tmp_path}/a store"
+    store = TokenStore.write(docs, folder, tokenizer_file, end_id, 512, docs_per_task=30)
     expected = stream_of(rows, tokenizer_file, end_id)
     assert rows_of(store.read()) == expected
     assert store.shards().count() > 3
 
     ids = [rows[5][0], rows[50][0], rows[50][0], 999, None]
     wanted = table(spark, [(doc_id,) for doc_id in ids], "doc_id long")
-    reopened = TokenStore(spark, f"{tmp_path}/a store")
+    reopened = TokenStore(spark, folder)
     assert rows_of(reopened.read(wanted)) == [row for row in expected if row[0] in ids]
 
 
-def test_full_files_are_closed_and_files_of_lost_attempts_are_ignored(spark, tmp_path, tokenizer_file):
+def test_full_files_are_closed_and_lost_attempts_are_ignored(spark, tmp_path, tokenizer_file):
     rows = [(doc_id, f"long{doc_id} " * 400_000) for doc_id in range(5)]
     store = TokenStore.write(corpus_of(spark, rows), str(tmp_path), tokenizer_file, shard_tokens=10)
     (tmp_path / "tokens" / "half-written.zst").write_bytes(b"cut off")

@@ -31,11 +31,13 @@ def test_verdicts_equal_brute_force(spark, max_cascade_rules):
 
     def place(most: int) -> tuple[str, str]:
         labels = chance.choices(["a", "ab", "b", "net"], k=chance.randint(1, most))
-        return ".".join(labels), "".join(chance.choices(["/a", "/ab", "/"], k=chance.randrange(most)))
+        steps = chance.choices(["/a", "/ab", "/"], k=chance.randrange(most))
+        return ".".join(labels), "".join(steps)
 
     rules = [(*place(3), chance.choice(["allow", "block"])) for _ in range(60)]
     urls = [None, "", "net/", "://", "x://A.NET?/a", "x://É.b#y://net/", "x://b:80/a", "x://b/a\n/"]
-    urls += ["x://" + "a." * 5000 + "net" + "/a" * 5000, *["http://{}{}".format(*place(5)) for _ in range(500)]]
+    urls += ["x://" + "a." * 5000 + "net" + "/a" * 5000]
+    urls += ["http://{}{}".format(*place(5)) for _ in range(500)]
     pages = table(spark, [(n, url, "extra") for n, url in enumerate(urls)], PAGES)
     judged = judge_urls(pages, table(spark, rules, RULES), max_cascade_rules=max_cascade_rules)
     assert [row[1:] for row in rows_of(judged)] == [brute_force(url, rules) for url in urls]
