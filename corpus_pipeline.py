@@ -6,9 +6,11 @@ null text is an empty one, a row without a ``doc_id`` is left out, rows that sha
 together, and an empty table gives an empty one.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.cluster import scratch_folder
+from stationflow.cluster import scratch_folder, session_builder
 from stationflow.llm.corpus import without
 from stationflow.llm.decontamination import find_contamination
 from stationflow.llm.jaccard_join import JaccardJoin
@@ -23,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by five-word shingles. Texts without words all stay."""
+    """Keep the least id of each group linked by five-word shingles. Wordless texts all stay."""
     groups = JaccardJoin.of(docs, width=5, threshold=0.8).components()
     return without(docs, groups.where("doc_id <> component_id"))
 
@@ -60,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a table of documents into token files.")
+    parser.add_argument("inputs", help="the folder of the tables documents, labels and benchmark")
+    inputs = parser.parse_args().inputs
+    written = run(session_builder("corpus-pipeline").getOrCreate(), inputs)
+    written.groupBy("store").sum("n_tokens").show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
