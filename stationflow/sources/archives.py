@@ -5,12 +5,12 @@ import io
 import json
 import lzma
 import re
-import shutil
 import uuid
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from typing import BinaryIO
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -36,6 +36,7 @@ _DAMAGE = (
     ValueError,
 )
 _RECEIPT = "_members.json"
+_CHUNK_BYTES = 1 << 20
 
 
 def flat_map(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
@@ -60,53 +61,79 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return files, bucket.rstrip("/") + path
 
 
-def verified_archive(content: bytes | None) -> tuple[zipfile.ZipFile, dict[str, str]] | None:
-    """The archive and the SHA-256 of each file in it, or None unless all of it can be read.
-
-    Of members with equal paths, the last counts.
-    """
+@contextmanager
+def _reading_zip() -> Iterator[None]:
+    """Report all damage as ``BadZipFile``, to tell it from a failure of the landing folder."""
     try:
+        yield
+    except _DAMAGE as error:
+        raise zipfile.BadZipFile from error
+
+
+def _opened(content: bytes | None) -> tuple[zipfile.ZipFile, list[str]]:
+    """The archive and the paths of the files in it. Of equal paths, the last counts."""
+    with _reading_zip():
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        return archive, {
-            info.filename: hashlib.file_digest(archive.open(info), "sha256").hexdigest()
-            for info in archive.infolist()
-            if not info.filename.endswith("/")
-        }
-    except _DAMAGE:
-        return None
+    return archive, [name for name in dict.fromkeys(archive.namelist()) if not name.endswith("/")]
+
 
+def _chunks(archive: zipfile.ZipFile, member: str) -> Iterator[bytes]:
+    """A member's content. Its checksum is tested when the end is reached."""
+    with _reading_zip(), archive.open(member) as stream:
+        while chunk := stream.read(_CHUNK_BYTES):
+            yield chunk
 
-def _put(files: fs.FileSystem, path: str, source: BinaryIO) -> None:
-    """Write a file so that it appears whole, even if two attempts of a task run at once."""
-    folder = path.rpartition("/")[0]
-    draft = f"{folder}/_{uuid.uuid4().hex}.draft"
-    files.create_dir(folder)
-    with files.open_output_stream(draft, compression=None) as sink:
-        shutil.copyfileobj(source, sink)
-    files.move(draft, path)
+
+def verified_archive(content: bytes | None) -> tuple[zipfile.ZipFile, list[str]] | None:
+    """The archive and the paths of the files in it, or None unless all of it can be read."""
+    try:
+        archive, members = _opened(content)
+        for member in members:
+            deque(_chunks(archive, member), maxlen=0)
+    except zipfile.BadZipFile:
+        return None
+    return archive, members
 
 
 def _land(content: bytes | None, uri: str, force: bool) -> list[dict] | None:
-    """Land one archive and list its files. The receipt is written last and marks it as finished."""
+    """Land one archive and list its files. The receipt is written last and marks it as finished.
+
+    Each member is inflated once, into a draft. Drafts get their names only when all have been read
+    without damage, so a file appears whole even if two attempts of a task run at once.
+    """
     files, folder = file_system(uri)
-    receipt = f"{folder}/{_RECEIPT}"
-    if not force and files.get_file_info(receipt).is_file:
-        with files.open_input_stream(receipt) as stream:
+    if not force and files.get_file_info(f"{folder}/{_RECEIPT}").is_file:
+        with files.open_input_stream(f"{folder}/{_RECEIPT}") as stream:
             return json.loads(stream.read())
-    if (verified := verified_archive(content)) is None:
-        return None
+    drafts, members = {}, []
 
-    archive, digests = verified
-    members = []
-    for number, (member, digest) in enumerate(digests.items()):
-        # A member's own path is not trusted: it may climb out of the folder or clash with another.
-        name = f"{number:05d}-" + re.sub(r"[^\w.-]", "_", member[-100:], flags=re.ASCII)
-        n_bytes = archive.getinfo(member).file_size
-        if force or files.get_file_info(f"{folder}/{name}").size != n_bytes:
-            _put(files, f"{folder}/{name}", archive.open(member))
-        members.append({"member": member, "n_bytes": n_bytes, "sha256": digest, "file": name})
+    def draft(name: str) -> pa.NativeFile:
+        files.create_dir(folder)
+        drafts[name] = f"{folder}/_{uuid.uuid4().hex}.draft"
+        return files.open_output_stream(drafts[name], compression=None)
+
+    try:
+        archive, paths = _opened(content)
+        for number, member in enumerate(paths):
+            # A member's own path is not trusted: it may climb out of the folder or clash.
+            name = f"{number:05d}-" + re.sub(r"[^\w.-]", "_", member[-100:], flags=re.ASCII)
+            n_bytes, digest = archive.getinfo(member).file_size, hashlib.sha256()
+            landed = not force and files.get_file_info(f"{folder}/{name}").size == n_bytes
+            with pa.MockOutputStream() if landed else draft(name) as sink:
+                for chunk in _chunks(archive, member):
+                    digest.update(chunk)
+                    sink.write(chunk)
+            described = {"member": member, "n_bytes": n_bytes, "sha256": digest.hexdigest()}
+            members.append(described | {"file": name})
+    except zipfile.BadZipFile:
+        for path in drafts.values():
+            files.delete_file(path)
+        return None
     if members:
-        _put(files, receipt, io.BytesIO(json.dumps(members).encode()))
+        with draft(_RECEIPT) as sink:
+            sink.write(json.dumps(members).encode())
+    for name, path in drafts.items():
+        files.move(path, f"{folder}/{name}")
     return members
 
 

@@ -4,6 +4,7 @@ import csv
 import hashlib
 import io
 import zipfile
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -134,6 +135,28 @@ def test_sample_archives_read_like_the_csv_module_and_give_their_demand(spark, s
     assert rows_of(stored) == rows_of(count_demand(demand_events(scan))) != []
 
 
+def test_sample_archives_are_listed_and_audited_like_the_zipfile_module(spark, sample_dir):
+    contents = {}
+    for row in pq.read_table(f"{sample_dir}/trip_archives.parquet").to_pylist():
+        with suppress(zipfile.BadZipFile):
+            packed = zipfile.ZipFile(io.BytesIO(row["content"] or b""))
+            names = [name for name in packed.namelist() if not name.endswith("/")]
+            contents |= {(row["archive_id"], name): packed.read(name) for name in names}
+    landed = ingestion.extract_trip_archives(spark, sample_dir).where("status = 'extracted'")
+    assert rows_of(landed.select("archive_id", "member", "n_bytes", "sha256")) == sorted(
+        (*key, len(data), hashlib.sha256(data).hexdigest()) for key, data in contents.items()
+    )
+    headers = {
+        key: next(csv.reader(io.StringIO(data.decode("utf-8-sig"))), [])
+        for key, data in contents.items()
+        if key[1].lower().endswith(".csv")
+    }
+    audit = ingestion.archive_schema_audit(spark, sample_dir).drop("missing_columns")
+    required = set(TRIP_HEADER.split(","))
+    expected = sorted((*key, len(names), required <= set(names)) for key, names in headers.items())
+    assert rows_of(audit) == expected != []
+
+
 def test_plain_csv_files_are_read_by_their_own_headers(spark, tmp_path):
     folder = tmp_path / "données 2024"
     folder.mkdir()
