@@ -25,7 +25,7 @@ UNKNOWN_CONDITION = "Unknown weather condition"
 _INTERPOLATED = ("temperature_2m", "wind_speed_10m", "relative_humidity_2m")
 _GAP_NAMES = ("temperature", "precipitation", "wind", "humidity", "code")
 # Entries are read as text, so that one bad entry spoils nothing else.
-_BODY = f"struct<minutely_15 struct<{fields(('time', *WEATHER), 'array<string>')}>>"
+_BODY = f"struct<minutely_15 struct<{fields(('time', *WEATHER), 'array<string>')}>, seal string>"
 
 
 def _once(costly: Column) -> Column:
@@ -35,8 +35,10 @@ def _once(costly: Column) -> Column:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add the parsed ``series`` and ``times``, and a ``reject_reason`` if they are unusable."""
-    # The parser ignores whatever follows a complete value. Inside a list, a tail is an error.
-    listed = F.concat(F.lit("["), "body", F.lit(",{}]"))
+    # The parser ignores whatever follows a complete value. Inside a list, a tail is an error. The
+    # list ends with the body's own hash, so that a body cannot close it early and go unnoticed.
+    seal = F.md5("body")
+    listed = F.concat(F.lit("["), "body", F.lit(',{"seal":"'), seal, F.lit('"}]'))
     parsed, series, times = F.col("parsed"), F.col("series"), F.col("times")
     lengths = {name: F.array_size(series[name]) == F.array_size(times) for name in WEATHER}
     rules = {
@@ -46,9 +48,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "bad_time": F.forall(times, lambda time: time.isNotNull()),
     }
     objects = F.from_json(listed, f"array<{_BODY}>", {"allowSingleQuotes": "false"})
+    is_one_value = (F.array_size(parsed) == 2) & (F.get(parsed, 1)["seal"] == seal)
     return (
         responses.withColumn("parsed", _once(objects))
-        .withColumn("series", F.when(F.array_size(parsed) == 2, F.get(parsed, 0)["minutely_15"]))
+        .withColumn("series", _once(F.when(is_one_value, F.get(parsed, 0)["minutely_15"])))
         .withColumn("times", _once(F.transform(series["time"], parse_minute)))
         .withColumn("reject_reason", first_broken(rules))
         .drop("parsed")
@@ -160,6 +163,14 @@ def newest_response(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("forecast_id") == newest)
 
 
+def newest_of_each_day(responses: DataFrame) -> DataFrame:
+    """The latest fetch of each local date, even if it failed."""
+    latest = F.max(F.struct("fetched_at", "forecast_id"))["forecast_id"].alias("forecast_id")
+    # One row per day of the calendar, so it is safe to broadcast.
+    newest = responses.groupBy(clock.local_date(F.col("fetched_at"))).agg(latest)
+    return responses.join(F.broadcast(newest), "forecast_id", "left_semi")
+
+
 def freshest(forecasts: DataFrame) -> DataFrame:
     """Per quarter hour, the whole row of the most recently fetched forecast that covers it."""
     row = F.struct("fetched_at", "forecast_id", *WEATHER)

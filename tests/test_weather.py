@@ -2,10 +2,11 @@ import json
 
 from stationflow.jobs.ingest import ingest_weather
 from stationflow.operators import forecasts, weather
+from stationflow.plans.weather import weather_forecast_error
 from stationflow.schemas import WEATHER
 from stationflow.sources.inputs import read_weather_json
 from tests.helpers import rows_of
-from tests.made_up import NAN, at, forecast, response, table
+from tests.made_up import NAN, at, forecast, response, table, write_tables
 
 
 def column(frame, name):
@@ -86,3 +87,26 @@ def test_only_one_well_formed_object_is_usable(spark):
     responses = table(spark, "weather_forecasts", [good | {"body": text} for text in reasons])
     judged = forecasts.parse_responses(responses).select("body", "reject_reason")
     assert dict(judged.collect()) == reasons
+
+
+def test_a_body_cannot_hide_a_tail_by_closing_a_list(spark):
+    # A good body with made-up tails.
+    good, tails = forecast(0, "2025-06-01"), ["", ",{}]", ",null] junk", ',{"seal":"0"}]']
+    rows = [good | {"forecast_id": n, "body": good["body"] + tail} for n, tail in enumerate(tails)]
+    judged = forecasts.parse_responses(table(spark, "weather_forecasts", rows)).sort("forecast_id")
+    assert [row.reject_reason for row in judged.collect()] == [None] + ["bad_body"] * 3
+
+
+def test_forecast_errors_worked_by_hand(spark, tmp_path):
+    times = ["2025-06-01 00:00", "2025-06-01 01:00", "2025-06-02 00:00"]
+    # The third value has no reading to be compared with.
+    offered = forecast(1, "2025-06-01", [0, 4, 5, 96], temperature_2m=[13, 6, 0, 22])
+    tables = {
+        "weather_archive": [response(1, times, temperature_2m=[10.0, 10.0, 20.0])],
+        "weather_forecasts": [offered],
+    }
+    errors = weather_forecast_error(spark, write_tables(tmp_path, tables))
+    assert rows_of(errors.where("variable = 'temperature_2m'").drop("variable")) == [
+        (0, 2, -0.5, 3.5, 12.5**0.5),
+        (1, 1, 2, 2, 2),
+    ]
