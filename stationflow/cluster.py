@@ -28,6 +28,8 @@ def session_builder(app_name: str = "stationflow") -> SparkSession.Builder:
         # Jobs here repeat many plans, per target and per tree. Keep and share their generated code.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.artifact.isolation.enabled", "false")
+        # A task feeds only a few partitions. Keeping a file open for each saves sorting its rows.
+        .config("spark.sql.maxConcurrentOutputFileWriters", "8")
     )
 
 

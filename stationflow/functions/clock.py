@@ -105,6 +105,11 @@ def month_label(day: Column) -> Column:
     return F.format_string("%04d-%02d", F.year(day), F.month(day))
 
 
+def week_label(tick: Column) -> Column:
+    """The week of a tick, as the date of its Monday."""
+    return date_of(tick - tick % SLOTS_PER_WEEK).cast("string")
+
+
 def is_one_of(day: str, days: Iterable[date]) -> Column:
     """Whether the date in column ``day`` is among possibly thousands of dates."""
     listed = ", ".join(f"DATE '{one.isoformat()}'" for one in sorted(days))

@@ -15,13 +15,13 @@ from stationflow.sources.tables import Table
 
 BACKFILL_LOADS = 3
 
-_KEY = (*schemas.PANEL_KEY, *schemas.PLACE, "month")
+_KEY = (*schemas.PANEL_KEY, *schemas.PLACE, "week")
 
 
 def current_demand(workspace: Workspace) -> Table:
-    """Partitioned by the month of the demand, so a load rewrites only the months it touches."""
-    schema = f"{schemas.DEMAND_TABLE}, last_delivered_on date, month string"
-    return workspace.table("current_demand", schema, ["month"])
+    """Partitioned by the week of the demand, so a load rewrites only the weeks it touches."""
+    schema = f"{schemas.DEMAND_TABLE}, last_delivered_on date, week string"
+    return workspace.table("current_demand", schema, ["week"])
 
 
 def applied_days(table: Table) -> set[date]:
@@ -47,7 +47,7 @@ def merge_load(table: Table, trips: DataFrame, days: Sequence[date]) -> None:
         in_range = trips.where(delivered.between(new[0], new[-1]))
         load = in_range.where(clock.is_one_of("delivered_on", new))
         changes = count_demand(demand_events(load), F.max(delivered).alias("last_delivered_on"))
-        changes = changes.withColumn("month", clock.month_label(F.col("time_15min")))
+        changes = changes.withColumn("week", clock.week_label(clock.tick_of(F.col("time_15min"))))
         table.upsert(changes, _add, {"applied": sorted(map(date.isoformat, applied.union(new)))})
 
 

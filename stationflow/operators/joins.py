@@ -12,6 +12,7 @@ from stationflow.functions.rules import meets_all
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 _SALTS_PER_SHARE = 4
+_STREAM_SALTS = 4
 
 
 def _bytes_of(value: Column, data_type: DataType) -> Column | int:
@@ -39,15 +40,20 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: list[str], spread_by: Sequence[str], how: str
 ) -> DataFrame:
-    hot = F.broadcast(_hot_keys(rows, on))
-    n_salts = F.coalesce("_salts", F.lit(1))
-    copies = table.join(hot, on, "left").select(
+    if rows.isStreaming:
+        # A stream's keys cannot be counted ahead, so each is treated as hot.
+        marked = [side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, table)]
+    else:
+        hot = F.broadcast(_hot_keys(rows, on))
+        marked = [side.join(hot, on, "left") for side in (rows, table)]
+    (marked_rows, marked_table), n_salts = marked, F.coalesce("_salts", F.lit(1))
+    copies = marked_table.select(
         *table.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
     )
     # Rows with a null key match nothing, so they can be spread without any copies.
     has_key = meets_all({name: F.isnotnull(name) for name in on})
     salt = F.pmod(F.xxhash64(*spread_by), F.when(has_key, n_salts).otherwise(n_cores(rows)))
-    salted = rows.join(hot, on, "left").select(*rows.columns, salt.alias("_salt"))
+    salted = marked_rows.select(*rows.columns, salt.alias("_salt"))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
@@ -58,7 +64,7 @@ def lookup(
     *,
     spread_by: Sequence[str],
     how: str = "left",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``table`` to ``rows``, any share of which may have the same key.
 
@@ -66,9 +72,6 @@ def lookup(
     of a hot key are then split by a hash of ``spread_by``, and its table rows are copied to match.
     """
     on, table = list(on), materialize(table)
-    if measured_bytes(table) <= broadcast_bytes:
+    if measured_bytes(table) <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes):
         return rows.join(F.broadcast(table), on, how)
-    if rows.isStreaming:
-        # A stream's keys cannot be counted ahead. Its trigger bounds each batch instead.
-        return rows.join(table.hint("merge"), on, how)
     return _salted_join(rows, table, on, spread_by, how)

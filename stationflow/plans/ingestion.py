@@ -78,4 +78,4 @@ def merge_demand_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     table = deliveries.current_demand(Workspace.scratch(spark))
     if loads := deliveries.merge_new_deliveries(table, delivered, deliveries.BACKFILL_LOADS):
         deliveries.merge_load(table, delivered, loads[-1])
-    return table.read_existing().drop("month")
+    return table.read_existing().drop("week")

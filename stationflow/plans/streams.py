@@ -17,21 +17,21 @@ def stream_demand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarter-hour departures and arrivals per station, counted as the trips arrive."""
     workspace, feed = Workspace.scratch(spark), _replay(spark, data_dir, "trips", "delivered_on")
     trips.track_demand(workspace, feed).awaitTermination()
-    return trips.demand_counts(workspace).read_existing().drop("month")
+    return trips.demand_counts(workspace).read_existing().drop("week")
 
 
 def stream_weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's weekly profile, kept current while training-year trips still arrive."""
     workspace, feed = Workspace.scratch(spark), _replay(spark, data_dir, "trips", "delivered_on")
     trips.track_weekly_profile(workspace, feed).awaitTermination()
-    return trips.weekly_profile(workspace).read_existing().drop("first_tick", "last_tick")
+    return trips.weekly_profile(workspace)
 
 
 def stream_daily_station_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each station really drained or filled each day, revised as late trips arrive."""
     workspace, feed = Workspace.scratch(spark), _replay(spark, data_dir, "trips", "delivered_on")
     trips.track_daily_risk(workspace, feed).awaitTermination()
-    return trips.daily_risk(workspace).read_existing().drop("month", "slots")
+    return trips.daily_risk(workspace).read_existing().drop("week", "slots")
 
 
 def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

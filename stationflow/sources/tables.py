@@ -32,10 +32,6 @@ _CSV = {
 }
 _OPTIONS = {"parquet": {}, "csv": _CSV, "json": {"ignoreNullFields": False}}
 
-# A task feeds only a few partitions. Keeping a file open for each saves sorting all of its rows.
-_OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
-_OPEN_WRITERS = 8
-
 
 class NotStoredError(FileNotFoundError):
     """An output is needed that no job has finished."""
@@ -98,8 +94,6 @@ class Table:
         """
         names, attempt = column_names(self.schema), f"write=w{uuid.uuid4().hex}"
         require_names(rows.columns, names, f"the output for {self.folder}")
-        if self.partition_by and self.spark.conf.get(_OPEN_WRITERS_SETTING, None) is None:
-            self.spark.conf.set(_OPEN_WRITERS_SETTING, _OPEN_WRITERS)
         rows.select(*names).write.options(**_OPTIONS[self.file_format]).save(
             f"{self.folder}/{attempt}", self.file_format, partitionBy=list(self.partition_by)
         )
@@ -117,7 +111,13 @@ class Table:
         """Rewrite the partitions that ``changes`` touch as ``merge(stored rows, changes)``."""
         changes = materialize(changes)
         touched = [tuple(row) for row in changes.select(*self.partition_by).distinct().collect()]
-        self.write(merge(self.read_existing(touched), changes), touched, notes)
+        merged = merge(self.read_existing(touched), changes)
+        self.write(merged.hint("rebalance", *self.partition_by), touched, notes)
+
+    def annotate(self, notes: dict) -> None:
+        """Change some of the notes and none of the rows."""
+        marker = self._marker()
+        self._markers.append(marker | {"notes": marker["notes"] | notes})
 
     @property
     def _markers(self) -> Journal:

@@ -15,13 +15,13 @@ from stationflow.settings import TARGETS, TRAIN_PERIOD
 from stationflow.sources.tables import Table
 from stationflow.streaming.feeds import Feed
 
-_STATION_DAY = ("station_name", "service_date", "month")
+_STATION_DAY = ("station_name", "service_date", "week")
 
 
 def demand_counts(workspace: Workspace) -> Table:
     schema = """target string, station_name string, time_15min timestamp_ntz, demand bigint,
-        month string"""
-    return workspace.table("live/demand_counts", schema, ["month"])
+        week string"""
+    return workspace.table("live/demand_counts", schema, ["week"])
 
 
 def track_demand(workspace: Workspace, trips: Feed) -> StreamingQuery:
@@ -33,30 +33,48 @@ def track_demand(workspace: Workspace, trips: Feed) -> StreamingQuery:
             demand_events(batch, periods=None)
             .groupBy(tick, *STATION_KEY)
             .agg(F.sum("demand").alias("demand"))
-            .withColumns(
-                {"time_15min": clock.time_of(tick), "month": clock.month_label(clock.date_of(tick))}
-            )
+            .withColumns({"time_15min": clock.time_of(tick), "week": clock.week_label(tick)})
             .drop("tick")
         )
 
     def add(stored: DataFrame, counts: DataFrame) -> DataFrame:
         rows = stored.unionByName(counts)
-        return rows.groupBy(*ROW_KEY, "month").agg(F.sum("demand").alias("demand"))
+        return rows.groupBy(*ROW_KEY, "week").agg(F.sum("demand").alias("demand"))
 
     return trips.upsert_into(demand_counts(workspace), TRIPS, count, add)
 
 
-def weekly_profile(workspace: Workspace) -> Table:
+def weekly_sums(workspace: Workspace) -> Table:
     schema = """target string, station_name string, dayofweek int, slot_of_day int,
-        demand_sum bigint, n_slots bigint, hist_avg_demand double, first_tick int, last_tick int"""
-    return workspace.table("live/weekly_profile", schema, ["target"])
+        demand_sum bigint, first_tick int, last_tick int"""
+    return workspace.table("live/weekly_sums", schema, ["target", "dayofweek"])
 
 
-def track_weekly_profile(workspace: Workspace, trips: Feed) -> StreamingQuery:
-    """Keep each station's mean training demand per weekday and slot.
+def weekly_profile(workspace: Workspace) -> DataFrame:
+    """Each station's mean training demand per weekday and slot, from the stored sums.
 
     Quiet quarter hours count in a mean, so a late trip that widens the span changes all of them.
+    That is why means are derived here and not stored.
     """
+    sums = weekly_sums(workspace).read_existing()
+    # One row per target, so it is safe to broadcast.
+    spans = sums.groupBy("target").agg(
+        F.min("first_tick").alias("span_start"),
+        (F.max("last_tick") - F.min("first_tick") + 1).alias("n_ticks"),
+    )
+    point = F.col("dayofweek") * SLOTS_PER_DAY + F.col("slot_of_day")
+    offset = F.pmod(point - F.col("span_start"), F.lit(SLOTS_PER_WEEK))
+    n_slots = clock.times_passed(offset, F.col("n_ticks"), SLOTS_PER_WEEK)
+    return sums.join(F.broadcast(spans), "target").select(
+        *SERVING_KEY,
+        "demand_sum",
+        n_slots.alias("n_slots"),
+        (F.col("demand_sum") / n_slots).alias("hist_avg_demand"),
+    )
+
+
+def track_weekly_profile(workspace: Workspace, trips: Feed) -> StreamingQuery:
+    """Keep the sums behind ``weekly_profile``. A batch rewrites only the weekdays that it has."""
 
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*SERVING_KEY).agg(
@@ -72,30 +90,17 @@ def track_weekly_profile(workspace: Workspace, trips: Feed) -> StreamingQuery:
         return summed(events.withColumns(single | clock.point_of_week(tick)))
 
     def add(stored: DataFrame, counts: DataFrame) -> DataFrame:
-        rows = stored.select(*counts.columns).unionByName(counts)
-        # One row per target, so it is safe to broadcast.
-        spans = rows.groupBy("target").agg(
-            F.min("first_tick").alias("span_start"),
-            (F.max("last_tick") - F.min("first_tick") + 1).alias("n_ticks"),
-        )
-        point = F.col("dayofweek") * SLOTS_PER_DAY + F.col("slot_of_day")
-        offset = F.pmod(point - F.col("span_start"), F.lit(SLOTS_PER_WEEK))
-        return (
-            summed(rows)
-            .join(F.broadcast(spans), "target")
-            .withColumn("n_slots", clock.times_passed(offset, F.col("n_ticks"), SLOTS_PER_WEEK))
-            .withColumn("hist_avg_demand", F.col("demand_sum") / F.col("n_slots"))
-        )
+        return summed(stored.unionByName(counts))
 
-    return trips.upsert_into(weekly_profile(workspace), TRIPS, count, add)
+    return trips.upsert_into(weekly_sums(workspace), TRIPS, count, add)
 
 
 def daily_risk(workspace: Workspace) -> Table:
     schema = """station_name string, service_date date, peak_deficit bigint, deficit_slot int,
         peak_surplus bigint, surplus_slot int, net_daily bigint, throughput bigint,
-        risk_score bigint, direction string, month string,
+        risk_score bigint, direction string, week string,
         slots array<struct<slot_of_day int, departure bigint, arrival bigint>>"""
-    return workspace.table("live/daily_risk", schema, ["month"])
+    return workspace.table("live/daily_risk", schema, ["week"])
 
 
 def track_daily_risk(workspace: Workspace, trips: Feed) -> StreamingQuery:
@@ -106,12 +111,11 @@ def track_daily_risk(workspace: Workspace, trips: Feed) -> StreamingQuery:
 
     def count(batch: DataFrame) -> DataFrame:
         tick = F.col("tick")
-        day = clock.date_of(tick)
         return (
             demand_events(batch, periods=None)
             .groupBy(tick, "station_name")
             .agg(*[F.count_if(F.col("target") == name).alias(name) for name in TARGETS])
-            .withColumns({"service_date": day, "month": clock.month_label(day)})
+            .withColumns({"service_date": clock.date_of(tick), "week": clock.week_label(tick)})
             .select(*_STATION_DAY, (tick % SLOTS_PER_DAY).alias("slot_of_day"), *TARGETS)
         )
 

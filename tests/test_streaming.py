@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from stationflow.operators import joins
 from stationflow.plans.history import History
 from stationflow.sources.journal import Journal
 from stationflow.streaming import serving, trips
@@ -36,7 +37,7 @@ def assert_final(stored, expected, name):
     ("name", "source", "job", "output"),
     [
         ("stream_demand_counts", "trips", trips.track_demand, trips.demand_counts),
-        ("stream_weekly_profile", "trips", trips.track_weekly_profile, trips.weekly_profile),
+        ("stream_weekly_profile", "trips", trips.track_weekly_profile, trips.weekly_sums),
         ("stream_daily_station_risk", "trips", trips.track_daily_risk, trips.daily_risk),
         (
             "stream_latest_forecast",
@@ -57,15 +58,41 @@ def test_upserts_survive_stops(
     forget_last_commit(output(workspace).folder)
     next(steps)
     job(workspace, feed).awaitTermination()
-    assert_final(output(workspace).read(), town_expected, name)
+    is_profile = output is trips.weekly_sums
+    stored = trips.weekly_profile(workspace) if is_profile else output(workspace).read()
+    assert_final(stored, town_expected, name)
 
 
-def test_each_request_is_answered_once_across_a_stop(spark, tmp_path, town_dir, town_expected):
+@pytest.mark.parametrize(
+    ("job", "output", "partition"),
+    [
+        (trips.track_demand, trips.demand_counts, "week=2024-06-10"),
+        (trips.track_daily_risk, trips.daily_risk, "week=2024-06-10"),
+        (trips.track_weekly_profile, trips.weekly_sums, "dayofweek=2"),
+    ],
+)
+def test_a_late_trip_rewrites_only_its_own_part(spark, workspace, tmp_path, job, output, partition):
+    feed, seen = Feed(spark, str(tmp_path / "in")), []
+    for batch, days in enumerate([range(1, 31), [12]]):
+        rides = [made_up.trip(f"2024-06-{day:02d} 10:00") for day in days]
+        made_up.write_file(tmp_path / "in" / f"{batch}.parquet", "trips", rides)
+        job(workspace, feed).awaitTermination()
+        seen.append(set(Path(output(workspace).folder).rglob("part-*.parquet")))
+    assert {path.parent.name for path in seen[1] - seen[0]} == {partition}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_each_request_is_answered_once_across_a_stop(
+    spark, tmp_path, town_dir, town_expected, monkeypatch, capsys, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     workspace = History.of_training(spark, town_dir).production_workspace()
     feed, steps = Feed(spark, str(tmp_path)), arrivals(tmp_path, "prediction_requests")
     next(steps)
     serving.answer_continuously(workspace, feed).awaitTermination()
     forget_last_commit(f"{workspace.root}/live/answers")
     next(steps)
-    serving.answer_continuously(workspace, feed).awaitTermination()
+    (job := serving.answer_continuously(workspace, feed)).awaitTermination()
+    job.explain()
+    assert ("_salt" in capsys.readouterr().out) == (broadcast_bytes == 0)
     assert_final(serving.stored_answers(workspace), town_expected, "stream_request_scoring")

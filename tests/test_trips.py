@@ -79,12 +79,12 @@ def test_rejected_trips_go_to_quarantine_unchanged(spark, workspace):
     assert audit.agg(F.sum("n_kept")).first()[0] == len(odd_trips()) - 9
 
 
-def test_late_deliveries_are_merged_once_and_touch_only_their_month(spark, workspace):
+def test_late_deliveries_are_merged_once_and_touch_only_their_week(spark, workspace):
     late = date(2024, 8, 30)
-    rows = [trip("2024-06-01"), trip("2024-07-01"), trip("2024-06-01", delivered_on=late)]
+    rows = [trip("2024-06-01"), trip("2024-06-03"), trip("2024-06-01", delivered_on=late)]
     delivered, stored = table(spark, "trips", rows), deliveries.current_demand(workspace)
     deliveries.merge_new_deliveries(stored, delivered.where(F.col("delivered_on") < late))
-    july = stored.read([("2024-07",)]).inputFiles()
+    next_week = stored.read([("2024-06-03",)]).inputFiles()
 
     with stopping(Journal, "append"):
         deliveries.merge_load(stored, delivered, [late])
@@ -94,6 +94,6 @@ def test_late_deliveries_are_merged_once_and_touch_only_their_month(spark, works
     departures = stored.read().where("target = 'departure'")
     assert rows_of(departures.select("time_15min", "demand", "last_delivered_on")) == [
         (at("2024-06-01"), 2, late),
-        (at("2024-07-01"), 1, date(2024, 7, 2)),
+        (at("2024-06-03"), 1, date(2024, 6, 4)),
     ]
-    assert stored.read([("2024-07",)]).inputFiles() == july
+    assert stored.read([("2024-06-03",)]).inputFiles() == next_week
