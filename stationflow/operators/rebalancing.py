@@ -7,7 +7,7 @@ window holds more than 96 rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationflow.cluster import local_table, materialize, n_cores
@@ -46,6 +46,7 @@ RISK_COLUMNS = (
 PLAN_COLUMNS = ("priority", "station_name", *PLACE, *RISK_COLUMNS)
 
 _STATION_DAY = ("scenario_id", "station_name")
+_SCENARIOS_PER_TASK = 100
 
 
 def typical_days(
@@ -87,8 +88,11 @@ def predicted_flows(
         scenarios = scenarios.limit(0)
     on = ["dayofweek", "station_name"] if named_only else ["dayofweek"]
     scenarios = scenarios.select("scenario_id", *on, "month", *WEATHER)
+    per_weekday = dict(scenarios.groupBy("dayofweek").count().collect())
+    wanted = serving.where(F.col("dayofweek").isin(list(per_weekday)))
     # Each row is about to be repeated per scenario, so the tasks must not be merged by input size.
-    paired = _paired(serving.repartition(n_cores(serving), "station_name", "slot_of_day"))
+    n_tasks = n_cores(serving) * (1 + sum(per_weekday.values()) // _SCENARIOS_PER_TASK)
+    paired = _paired(wanted.repartition(n_tasks, "station_name", "slot_of_day"))
     rows = lookup(paired, scenarios, on, spread_by=["station_name", "slot_of_day"], how="inner")
     return _flows(predict_sides(rows, models), "departure_prediction", "arrival_prediction")
 
@@ -136,10 +140,17 @@ def station_risk(
     return paths.groupBy(*by).agg(*[figures[name].alias(name) for name in RISK_COLUMNS], *extra)
 
 
-def ranked_plan(paths: DataFrame) -> DataFrame:
-    """Each scenario's stations with their risk, and ``priority`` 1 for the most urgent."""
-    urgency = [F.desc("risk_score"), "station_name"]
-    ranked = with_rank(station_risk(paths), ["scenario_id"], urgency, "priority")
+def ranked_plan(paths: DataFrame, top: int | None = None) -> DataFrame:
+    """Each scenario's stations with their risk, and ``priority`` 1 for the most urgent.
+
+    With ``top``, each task passes on only that many stations per scenario.
+    """
+    risks, urgency = station_risk(paths), [F.desc("risk_score"), "station_name"]
+    if top is None:
+        ranked = with_rank(risks, ["scenario_id"], urgency, "priority")
+    else:
+        priority = F.row_number().over(Window.partitionBy("scenario_id").orderBy(*urgency))
+        ranked = risks.withColumn("priority", priority).where(F.col("priority") <= top)
     return ranked.select("scenario_id", *PLAN_COLUMNS)
 
 

@@ -38,7 +38,8 @@ def historical_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame
 
 def priority_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dispatchers' short list: the most urgent stations and when each one peaks."""
-    return rebalancing.dispatch_list(rebalancing.ranked_plan(_paths(spark, data_dir)))
+    most_urgent = rebalancing.ranked_plan(_paths(spark, data_dir), rebalancing.REPORT_STATIONS)
+    return rebalancing.dispatch_list(most_urgent)
 
 
 def risk_categories(spark: SparkSession, data_dir: str) -> DataFrame:
