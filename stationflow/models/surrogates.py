@@ -23,6 +23,7 @@ TOP_WEIGHTS = 10
 
 _KERNEL_WIDTH = 0.75 * len(FEATURES) ** 0.5
 _RIDGE_PENALTY = 1.0
+_PATTERNS_PER_BLOCK = 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,14 +48,16 @@ class _Pool:
         centred = (self.predictions - level).astype(np.float32)
 
         # The weighted cross products of the matches, a constant and the prediction.
-        design = np.empty((n_features + 2, len(centred)), np.float32)
         products = np.empty((len(patterns), n_features + 2, n_features + 2))
-        for pattern, product in zip(patterns, products, strict=True):
-            matches = pool_bins == pattern[:, None]
-            design[-2] = root_weights[matches.sum(axis=0, dtype=np.uint8)]
-            np.multiply(matches, design[-2], out=design[:-2])
-            np.multiply(centred, design[-2], out=design[-1])
-            product[:] = design @ design.T
+        designs = np.empty((_PATTERNS_PER_BLOCK, n_features + 2, len(centred)), np.float32)
+        for first in range(0, len(patterns), _PATTERNS_PER_BLOCK):
+            block = slice(first, first + _PATTERNS_PER_BLOCK)
+            matches = pool_bins == patterns[block, :, None]
+            design = designs[: len(matches)]
+            design[:, -2] = weights = root_weights.take(matches.sum(axis=1, dtype=np.uint8))
+            np.multiply(matches, weights[:, None], out=design[:, :-2])
+            np.multiply(centred, weights, out=design[:, -1])
+            products[block] = design @ design.mT
 
         gram, moments, squares = products[:, :-1, :-1], products[:, :-1, -1], products[:, -1, -1]
         penalty = np.diag([_RIDGE_PENALTY] * n_features + [0.0])
