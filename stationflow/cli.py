@@ -13,7 +13,9 @@ from stationflow.jobs import audits, deliveries, features, ingest, serving, trai
 from stationflow.jobs.rebuild import STAGES, Rebuild, stages_from
 from stationflow.jobs.repair import repair_ranges
 from stationflow.jobs.workspace import Workspace
-from stationflow.models.search import EFFORTS
+from stationflow.models.registry import PRODUCTION
+from stationflow.models.search import EFFORTS, Effort
+from stationflow.models.training import LOSSES
 from stationflow.operators.drift import R2_ALERT
 from stationflow.operators.requests import TYPICAL_MONTH, TYPICAL_WEEKDAY
 from stationflow.plans import (
@@ -63,7 +65,17 @@ STREAMS = {
 
 
 def _workspace(spark: SparkSession, args: Namespace) -> Workspace:
-    return Workspace(spark, args.workspace.rstrip("/"), args.run_id)
+    return Workspace(spark, args.workspace.rstrip("/"), args.run_id, getattr(args, "alias", None))
+
+
+def _effort(args: Namespace) -> Effort:
+    overrides = {
+        "tuning_loss": args.tuning_loss,
+        "tuning_trials": args.trials,
+        "tuning_seconds": args.tuning_seconds,
+        "auto_seconds": args.search_seconds,
+    }
+    return replace(EFFORTS[args.effort], **{k: v for k, v in overrides.items() if v is not None})
 
 
 def extract_archives(spark: SparkSession, args: Namespace) -> None:
@@ -110,12 +122,10 @@ def build_baselines(spark: SparkSession, args: Namespace) -> None:
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Run the stages from raw inputs to registered models, skipping those that are finished."""
     stages = [args.only] if args.only else args.stages or stages_from(args.from_stage)
-    overrides = {"tuning_trials": args.trials, "auto_seconds": args.search_seconds}
-    effort = replace(EFFORTS[args.effort], **{k: v for k, v in overrides.items() if v is not None})
     Rebuild(
         _workspace(spark, args),
         Inputs(spark, args.inputs) if args.inputs else None,
-        effort,
+        _effort(args),
         features.Thinning(args.sample_stations, args.sample_fraction),
         args.r2_alert,
         args.force,
@@ -127,6 +137,20 @@ def adopt_models(spark: SparkSession, args: Namespace) -> None:
     training.adopt_saved_models(_workspace(spark, args), Inputs(spark, args.inputs).saved_models())
 
 
+def promote(spark: SparkSession, args: Namespace) -> None:
+    """Put a registered version in production. An older one is a rollback."""
+    _workspace(spark, args).registry.promote(args.target, args.version)
+
+
+def versions(spark: SparkSession, args: Namespace) -> None:
+    """List the registered versions with their alias and their stored accuracy."""
+    workspace = _workspace(spark, args)
+    if args.measure:
+        training.measure_versions(workspace, features.stored_matrix(workspace))
+    report = training.version_report(workspace).sort("target", "version")
+    report.show(report.count(), truncate=False)
+
+
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Report stored rows that lie outside their period, and on request write clean tables."""
     table = getattr(_workspace(spark, args), args.table)
@@ -170,7 +194,10 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one query over the raw inputs, and show its result or write it as Parquet."""
-    result = QUERIES[args.name](spark, args.inputs)
+    run = QUERIES[args.name]
+    offered = {"effort": _effort(args), "loss": args.tuning_loss}
+    wanted = inspect.signature(run).parameters
+    result = run(spark, args.inputs, **{k: v for k, v in offered.items() if v and k in wanted})
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -183,7 +210,14 @@ _SHARED_OPTIONS = {
     "--inputs": {"required": True, "help": "the folder of raw tables"},
     "--targets": {"nargs": "+", "choices": TARGETS, "default": TARGETS},
     "--force": {"action": "store_true", "help": "redo work that is already finished"},
+    "--alias": {"choices": [PRODUCTION], "help": "predict with these registered versions"},
+    "--effort": {"choices": EFFORTS, "default": "full"},
+    "--trials": {"type": int, "help": "how many settings tuning tries"},
+    "--tuning-loss": {"choices": LOSSES},
+    "--tuning-seconds": {"type": float, "help": "start no tuning trial after this time"},
+    "--search-seconds": {"type": float, "help": "the time budget of the family search"},
 }
+_EFFORT_OPTIONS = ("--effort", "--trials", "--tuning-loss", "--tuning-seconds", "--search-seconds")
 
 
 def build_parser() -> ArgumentParser:
@@ -215,47 +249,51 @@ def build_parser() -> ArgumentParser:
 
     command(build_baselines, "--targets", "--force")
 
-    sub = command(rebuild, "--targets", "--force")
+    sub = command(rebuild, "--targets", "--force", *_EFFORT_OPTIONS)
     sub.add_argument("--inputs", help="the folder of raw tables; only the ingest stage needs it")
     choice = sub.add_mutually_exclusive_group()
     choice.add_argument("--stages", nargs="+", choices=STAGES)
     choice.add_argument("--from", dest="from_stage", choices=STAGES, default=STAGES[0])
     choice.add_argument("--only", choices=STAGES)
-    sub.add_argument("--effort", choices=EFFORTS, default="full")
-    sub.add_argument("--trials", type=int, help="how many settings tuning tries")
-    sub.add_argument("--search-seconds", type=float, help="the time budget of the family search")
     sub.add_argument("--sample-stations", type=int, help="for development: use this many stations")
     sub.add_argument("--sample-fraction", type=float, help="for development: a share of the rows")
     sub.add_argument("--r2-alert", type=float, default=R2_ALERT)
 
     command(adopt_models, "--inputs")
 
+    sub = command(promote)
+    sub.add_argument("target", choices=TARGETS)
+    sub.add_argument("version", type=int)
+
+    sub = command(versions)
+    sub.add_argument("--measure", action="store_true", help="first score those without a report")
+
     sub = command(repair)
     sub.add_argument("--table", choices=("features", "demand"), default="features")
     choice = sub.add_mutually_exclusive_group()
     choice.add_argument("--into", help="write clean copies to this folder")
     choice.add_argument("--replace", action="store_true", help="make the clean copies current")
 
-    sub = command(predict, "--inputs")
+    sub = command(predict, "--inputs", "--alias")
     sub.add_argument("--calls", action="store_true", help="answer each call in full or not at all")
 
-    command(forecast_week, "--inputs")
+    command(forecast_week, "--inputs", "--alias")
 
-    sub = command(rebalance)
+    sub = command(rebalance, "--alias")
     sub.add_argument("--weekday", type=int, default=TYPICAL_WEEKDAY, help="Monday is 0")
     sub.add_argument("--month", type=int, default=TYPICAL_MONTH)
     sub.add_argument("--top", type=int, default=serving.LOGGED_STATIONS)
 
-    command(plan_scenarios, "--inputs")
+    command(plan_scenarios, "--inputs", "--alias")
     command(monitor)
 
-    sub = command(stream)
+    sub = command(stream, "--alias")
     sub.add_argument("name", choices=STREAMS)
     sub.add_argument("--folder", required=True)
     sub.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
     sub.add_argument("--interval", help="keep watching, e.g. '1 minute'; by default stop when done")
 
-    sub = command(query, "--inputs", stores=False)
+    sub = command(query, "--inputs", *_EFFORT_OPTIONS, stores=False)
     sub.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     sub.add_argument("--output", help="a new folder for the result")
     return parser

@@ -8,19 +8,29 @@ from pyspark.sql import functions as F
 from stationflow.cluster import materialize
 from stationflow.jobs.workspace import Workspace
 from stationflow.models.bundle import Forecaster
-from stationflow.operators import forecasts, rebalancing, requests
+from stationflow.operators import evaluation, forecasts, rebalancing, requests
 from stationflow.operators.requests import OK, TYPICAL_MONTH, TYPICAL_WEEKDAY
+from stationflow.operators.trips import demand_events
+from stationflow.settings import BACKTEST_PERIOD, TARGETS, Period
 
 log = logging.getLogger(__name__)
 
 LOGGED_STATIONS = 20
+VERSIONS = tuple(f"{target}_version" for target in TARGETS)
 
 
 def answers_with_outcome(forecaster: Forecaster, received: DataFrame) -> DataFrame:
-    """Answers with an ``outcome``, answered or refused, by which they are stored apart."""
+    """Answers with an ``outcome``, answered or refused, by which they are stored apart.
+
+    A prediction of a registered model comes with that model's version.
+    """
     answers = requests.answer_requests(received, forecaster.serving, forecaster.models)
     outcome = F.when(F.col("status") == OK, "answered").otherwise("refused")
-    return answers.withColumn("outcome", outcome)
+    versions = {
+        name: F.when(F.isnotnull(made), F.lit(forecaster.versions.get(target)).cast("int"))
+        for target, made, name in zip(TARGETS, requests.PREDICTIONS, VERSIONS, strict=True)
+    }
+    return answers.withColumns({**versions, "outcome": outcome})
 
 
 def answer_requests(workspace: Workspace, received: DataFrame) -> DataFrame:
@@ -47,6 +57,17 @@ def forecast_week(workspace: Workspace, responses: DataFrame) -> DataFrame:
     return requests.forecast_stations(week, forecaster.serving, forecaster.models)
 
 
+def replay_forecasts(
+    workspace: Workspace, responses: DataFrame, trips: DataFrame, period: Period = BACKTEST_PERIOD
+) -> DataFrame:
+    """Issue each past day's weekly forecast again, and measure it against what followed."""
+    weeks = materialize(forecasts.filled_forecasts(forecasts.newest_of_each_day(responses)))
+    if n_replaced := weeks.where("fallback_used").select("forecast_id").distinct().count():
+        log.warning("default weather stands in for the unusable forecasts of %d days", n_replaced)
+    forecaster, events = workspace.forecaster(), demand_events(trips, [period])
+    return evaluation.replay_accuracy(weeks, forecaster.serving, forecaster.models, events, period)
+
+
 def _trajectories(workspace: Workspace, scenarios: DataFrame) -> DataFrame:
     forecaster = workspace.forecaster()
     flows = rebalancing.predicted_flows(scenarios, forecaster.serving, forecaster.models)

@@ -3,11 +3,13 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.cluster import concurrently, local_table
+from stationflow.jobs.audits import in_split
 from stationflow.jobs.workspace import Workspace
 from stationflow.models import bundle, search
 from stationflow.models.search import FULL, Effort, Fitted, Problem
@@ -21,8 +23,8 @@ from stationflow.models.training import (
     measure,
 )
 from stationflow.models.trees import TreeModel, production_models
-from stationflow.operators.evaluation import NAIVE, VAL_METRICS, accuracy
-from stationflow.settings import TARGETS, TEST, known
+from stationflow.operators.evaluation import NAIVE, VAL_METRICS, accuracy, model_accuracy
+from stationflow.settings import LATER_SPLITS, TARGETS, TEST, known
 from stationflow.sources.journal import Journal
 
 log = logging.getLogger(__name__)
@@ -63,7 +65,12 @@ def _store(workspace: Workspace, artifact: bundle.Artifact, target: str, rows: l
 
 
 def _train_target(
-    workspace: Workspace, matrix: DataFrame, target: str, candidates: Sequence[str], effort: Effort
+    workspace: Workspace,
+    matrix: DataFrame,
+    target: str,
+    candidates: Sequence[str],
+    effort: Effort,
+    tested: bool,
 ) -> dict[str, Fitted]:
     spark, folder = workspace.spark, workspace.bundle(target).folder
     with search.learning_problem(matrix, target) as problem:
@@ -87,11 +94,12 @@ def _train_target(
         raise RuntimeError(f"no candidate could be fitted for {target}")
     winner = min(fitted, key=lambda name: fitted[name].metrics["rmse"] or 0.0)
     model = fitted[winner].model
-    tested = measure(model, matrix.where((F.col("target") == target) & (F.col("split") == TEST)))
+    test = matrix.where((F.col("target") == target) & (F.col("split") == TEST))
     for row in report:
         row["selected"] = row["candidate"] == winner
-        if row["selected"]:
-            row |= {"test_rmse": tested["rmse"], "test_r2": tested["r2"]}
+        if row["selected"] and tested:
+            errors = measure(model, test)
+            row |= {"test_rmse": errors["rmse"], "test_r2": errors["r2"]}
 
     _store(workspace, bundle.MODEL, target, [{"candidate": winner, **model.record()}])
     _store(workspace, bundle.CANDIDATES, target, report)
@@ -105,16 +113,17 @@ def train_models(
     candidates: Sequence[str] = CANDIDATES,
     effort: Effort = FULL,
     force: bool = False,
+    tested: bool = True,
 ) -> dict[str, dict[str, Fitted]]:
     """Fit the candidates for each unfinished target, and save the best with a report on all.
 
     The least validation RMSE wins, and the earlier candidate on a tie. Only the winner meets the
-    test rows. Returns what was fitted, by target and candidate.
+    test rows, and only if it is to be ``tested``. Returns what was fitted, by target and candidate.
     """
     candidates = known("candidate", candidates, CANDIDATES)
     return concurrently(
         workspace.spark,
-        lambda target: _train_target(workspace, matrix, target, candidates, effort),
+        lambda target: _train_target(workspace, matrix, target, candidates, effort, tested),
         workspace.unfinished(bundle.CANDIDATES, targets, force),
     )
 
@@ -123,8 +132,7 @@ def boost_with_curve(workspace: Workspace, matrix: DataFrame, settings: FitSetti
     """Fit and save one model per target, and return its errors round by round."""
 
     def boost(target: str) -> TreeModel | None:
-        # The curve reports the deviance of the demand as it is, so that is what must be fitted.
-        with search.learning_problem(matrix, target, burst_factor=None) as problem:
+        with search.learning_problem(matrix, target) as problem:
             if not (problem.train.n_rows and problem.n_val):
                 return None
             model = fit(problem.train, settings)
@@ -141,19 +149,73 @@ def adopt_saved_models(workspace: Workspace, saved_models: DataFrame) -> None:
     workspace.save(bundle.MODEL, production_models(saved_models))
 
 
+def _stored_lookups(workspace: Workspace, target: str) -> dict[bundle.Artifact, DataFrame]:
+    """The run's encoder and serving baselines, as far as it has them."""
+    own, parts = workspace.bundle(target), (bundle.ENCODER, bundle.BASELINES)
+    return {part: own.read(part) for part in parts if own.table(part).exists()}
+
+
 def register_run(workspace: Workspace, targets: Sequence[str] = TARGETS) -> None:
-    """Make this run's models the production versions. Only a changed model adds a version."""
+    """Make this run's models the production versions. Only a new model adds a version."""
+    registry = workspace.registry
     for target in targets:
         model = workspace.load(bundle.MODEL, [target])
         digest = model.select(F.sha2(F.to_json(F.struct("*")), 256)).first()[0]
-        version = workspace.registry.register(target, model, f"run {workspace.run_id}: {digest}")
-        record = workspace.registry.versions(target).where(F.col("version") == version)
+        source, lookups = f"run {workspace.run_id}: {digest}", _stored_lookups(workspace, target)
+        registry.promote(target, version := registry.register(target, model, source, lookups))
+        record = registry.versions(target).where(F.col("version") == version)
         workspace.save(bundle.REGISTRATION, record, [target])
 
 
 def register_saved_models(workspace: Workspace, saved_models: DataFrame) -> None:
-    """Register a table of models in the order of their ids; those already known are skipped."""
-    in_order = saved_models.select("model_id", "target").sort("model_id")
-    for model_id, target in in_order.toLocalIterator():
-        model = saved_models.where(F.col("model_id") == model_id)
-        workspace.registry.register(target, model, f"saved model {model_id}")
+    """Register a table of models with the run's lookups, by id. Known ones are skipped."""
+
+    def register(target: str) -> None:
+        own = saved_models.where(F.col("target") == target)
+        lookups = _stored_lookups(workspace, target)
+        for (model_id,) in own.select("model_id").sort("model_id").toLocalIterator():
+            model = own.where(F.col("model_id") == model_id)
+            workspace.registry.register(target, model, f"saved model {model_id}", lookups)
+
+    concurrently(workspace.spark, register, TARGETS)
+
+
+def _all_versions(workspace: Workspace) -> tuple[DataFrame, dict[tuple[str, int], bundle.Bundle]]:
+    registry = workspace.registry
+    names = [(target, version) for target in TARGETS for version in registry.numbers(target)]
+    rows = reduce(DataFrame.unionByName, map(registry.versions, TARGETS))
+    return rows, {name: registry.bundle(*name) for name in names}
+
+
+def measure_versions(workspace: Workspace, matrix: DataFrame) -> None:
+    """Store validation and test accuracy with each registered version that has none yet."""
+    versions, bundles = _all_versions(workspace)
+    reports = {f"{t} {n}": own.table(bundle.ACCURACY) for (t, n), own in bundles.items()}
+    if not (pending := [name for name, report in reports.items() if not report.exists()]):
+        return
+    name, later = F.concat_ws(" ", "target", "version"), F.col("split").isin(*LATER_SPLITS)
+    measured = model_accuracy(matrix.where(later), versions.where(name.isin(pending)), "version")
+
+    def store(own: str) -> None:
+        reports[own].write(measured.where(name == own))
+
+    concurrently(workspace.spark, store, pending)
+
+
+def version_report(workspace: Workspace) -> DataFrame:
+    """Every registered version with its alias and its stored accuracy. Nothing is scored."""
+    versions, bundles = _all_versions(workspace)
+    reports = [
+        own.read(bundle.ACCURACY, optional=True).withColumn("version", F.lit(version))
+        for (_, version), own in bundles.items()
+    ]
+    none = local_table(workspace.spark, [], f"{bundle.ACCURACY.schema}, version int")
+    figures = []
+    for split in LATER_SPLITS:
+        figures.append(F.coalesce(in_split(split, "n_rows"), F.lit(0)).alias(f"n_{split}"))
+        figures += [in_split(split, name).alias(f"{split}_{name}") for name in VAL_METRICS]
+    return (
+        versions.join(reduce(DataFrame.unionByName, reports, none), ["target", "version"], "left")
+        .groupBy("model_id", "target", "model_name", "version", "alias", "candidate")
+        .agg(*figures)
+    )

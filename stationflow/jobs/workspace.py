@@ -2,7 +2,7 @@
 
     landing/                    unpacked deliveries, by year and archive
     demand/ weather/ features/  tables that all runs share, by target and split
-    registry/                   model versions
+    registry/                   model versions, each with its lookups and accuracy
     runs/<run id>/<target>/     a bundle, with a folder per stage
     runs/<run id>/exports/      answers, plans and rows that were set aside
 """
@@ -23,9 +23,12 @@ from stationflow.sources.tables import Table
 
 @dataclass(frozen=True)
 class Workspace:
+    """With an ``alias``, predictions come from the registered versions and not from the run."""
+
     spark: SparkSession
     root: str
     run_id: str = "default"
+    alias: str | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
@@ -62,6 +65,8 @@ class Workspace:
         return Bundle(self.spark, f"{self.root}/runs/{self.run_id}/{target}")
 
     def forecaster(self) -> Forecaster:
+        if self.alias:
+            return self.registry.forecaster(self.alias)
         return Forecaster.load([self.bundle(target) for target in TARGETS])
 
     def unfinished(self, artifact: Artifact, targets: Sequence[str], force: bool) -> list[str]:

@@ -1,7 +1,7 @@
 """A bundle: one folder with all that a run has learned and reported about one target."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,7 +74,7 @@ EXAMPLES = Artifact(
     "explain/examples",
     "json",
     f"""station_name string, time_15min timestamp_ntz, raw_score double, base_value double,
-    {fields(f"phi_{name}" for name in FEATURES)}""",
+    {fields(FEATURES)}, {fields(f"phi_{name}" for name in FEATURES)}""",
 )
 FAIRNESS = Artifact(
     "fairness/report",
@@ -119,10 +119,20 @@ def read_all(bundles: Sequence[Bundle], artifact: Artifact, optional: bool = Fal
 
 @dataclass(frozen=True)
 class Forecaster:
-    """All that predictions need: the encoded serving baselines, and each target's model."""
+    """All that predictions need: the encoded serving baselines, and each target's model.
+
+    Models that come from the registry have their ``versions``.
+    """
 
     serving: DataFrame
     models: Models
+    versions: Mapping[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def of(
+        cls, model: DataFrame, encoder: DataFrame, baselines: DataFrame, versions: Mapping[str, int]
+    ) -> "Forecaster":
+        return cls(encode(baselines, encoder), load_models(model, "target"), versions)
 
     @classmethod
     def load(cls, bundles: Sequence[Bundle]) -> "Forecaster":
@@ -131,5 +141,4 @@ class Forecaster:
             absent = [part.path for part in NEEDED_TO_PREDICT if not bundle.table(part).exists()]
             if absent:
                 raise NotStoredError(f"the bundle in {bundle.folder} lacks {', '.join(absent)}")
-        model, encoder, baselines = (read_all(bundles, part) for part in NEEDED_TO_PREDICT)
-        return cls(encode(baselines, encoder), load_models(model, "target"))
+        return cls.of(*(read_all(bundles, part) for part in NEEDED_TO_PREDICT), {})

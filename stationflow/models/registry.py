@@ -1,11 +1,16 @@
 """Numbered versions of each target's model, with an alias for the one in production."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.cluster import concurrently
+from stationflow.models.bundle import BASELINES, ENCODER, Artifact, Bundle, Forecaster, read_all
 from stationflow.schemas import SAVED_MODELS
+from stationflow.settings import TARGETS
 from stationflow.sources.tables import NotStoredError, Table
 
 PRODUCTION = "production"
@@ -25,15 +30,24 @@ class Registry:
     def model_name(target: str) -> str:
         return f"demand-{target}"
 
-    def register(self, target: str, model: DataFrame, source: str) -> int:
+    def register(
+        self,
+        target: str,
+        model: DataFrame,
+        source: str,
+        parts: Mapping[Artifact, DataFrame] | None = None,
+    ) -> int:
         """Make the one row of ``model`` the production version, and return its number.
 
-        ``source`` says where the model came from. A known source changes nothing.
+        ``parts`` are stored with it; to serve, it needs its encoder and baselines. ``source`` says
+        where the model came from. A known source changes nothing.
         """
         table = self._table(target)
         versions = table.notes().get("versions", {})
         if source not in versions:
             version = versions[source] = len(versions) + 1
+            own = self.bundle(target, version)
+            concurrently(self.spark, lambda part: own.table(part).write(parts[part]), parts or ())
             record = {
                 "model_name": self.model_name(target),
                 "registered": {"source": source, "version": version},
@@ -43,6 +57,34 @@ class Registry:
             table.write(model.withColumn("version", F.lit(version)), [(version,)], record)
         return versions[source]
 
+    def promote(self, target: str, version: int) -> None:
+        """Point the production alias at a registered version, which may be an older one."""
+        if version not in self.numbers(target):
+            raise NotStoredError(f"{self.model_name(target)} has no version {version}")
+        if self.aliased().get(target) != version:
+            self._table(target).annotate({"aliases": {PRODUCTION: version}})
+
+    def numbers(self, target: str) -> list[int]:
+        return sorted(self._table(target).notes().get("versions", {}).values())
+
+    def aliased(self, alias: str = PRODUCTION) -> dict[str, int]:
+        """The version that an alias points at, for each target that has one."""
+        aliases = {target: self._table(target).notes().get("aliases", {}) for target in TARGETS}
+        return {target: known[alias] for target, known in aliases.items() if alias in known}
+
+    def bundle(self, target: str, version: int) -> Bundle:
+        """The lookups and reports that belong to one version."""
+        return Bundle(self.spark, f"{self.folder}/{self.model_name(target)}-parts/{version}")
+
+    def forecaster(self, alias: str = PRODUCTION) -> Forecaster:
+        """The versions that an alias points at, each with its own encoder and baselines."""
+        if not (versions := self.aliased(alias)):
+            raise NotStoredError(f"no model in {self.folder} has a version called {alias}")
+        bundles = [self.bundle(target, version) for target, version in versions.items()]
+        models = [self._table(target).read([(version,)]) for target, version in versions.items()]
+        lookups = (read_all(bundles, part) for part in (ENCODER, BASELINES))
+        return Forecaster.of(reduce(DataFrame.unionByName, models), *lookups, versions)
+
     def load(self, target: str, alias: str = PRODUCTION) -> DataFrame:
         """The stored row of the version that an alias points at."""
         table = self._table(target)
@@ -53,9 +95,8 @@ class Registry:
 
     def versions(self, target: str) -> DataFrame:
         """All stored versions of a target's model."""
-        table = self._table(target)
-        numbers = table.notes().get("versions", {}).values()
-        return self._described(target, table.read_existing((number,) for number in numbers))
+        stored = self._table(target).read_existing((number,) for number in self.numbers(target))
+        return self._described(target, stored)
 
     def _table(self, target: str) -> Table:
         folder = f"{self.folder}/{self.model_name(target)}"

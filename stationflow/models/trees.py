@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from stationflow.schemas import FEATURES
 
-# Models are sent to every task that scores. This many nodes take about 250 MB there.
-MAX_NODES = 5_000_000
+# Models are sent to every task that scores. This many nodes take about 50 MB there.
+NODES_PER_GROUP = 1_000_000
 
 # Near the root there are so few nodes that testing all rows at each beats following every row.
 _TOP_LEVELS = 4
@@ -129,13 +129,28 @@ class TreeModel:
 
 
 def load_models(table: DataFrame, key: str) -> dict:
-    """The models in a table by their ``key`` column, after a check that tasks can hold them."""
-    n_nodes = table.agg(F.sum(F.size(F.flatten("trees.nodes")))).first()[0] or 0
-    if n_nodes > MAX_NODES:
-        raise ValueError(f"these models have {n_nodes} nodes; load at most {MAX_NODES} at a time")
+    """A few models, such as one per target, by their ``key`` column."""
     return {record[key]: TreeModel.from_record(record) for record in table.toArrow().to_pylist()}
 
 
+def model_groups(table: DataFrame, key: str) -> Iterator[dict[str, dict[int, TreeModel]]]:
+    """Any number of models by target and ``key``, in groups that a task can hold at once."""
+
+    def loaded(names: list[tuple]) -> dict:
+        rows = table.where(F.concat_ws(" ", "target", key).isin([f"{t} {n}" for t, n in names]))
+        return {t: load_models(rows.where(F.col("target") == t), key) for t in dict(names)}
+
+    sizes = table.select("target", key, F.size(F.flatten("trees.nodes")))
+    group, n_nodes = [], 0
+    for target, name, size in sizes.toLocalIterator():
+        if group and n_nodes + size > NODES_PER_GROUP:
+            yield loaded(group)
+            group, n_nodes = [], 0
+        group.append((target, name))
+        n_nodes += size
+    yield loaded(group)
+
+
 def production_models(saved_models: DataFrame) -> DataFrame:
     """Each target's most recently registered row."""
     newest = saved_models.groupBy("target").agg(F.max_by(F.struct("*"), "model_id").alias("row"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stationflow.cluster import materialize
 from stationflow.functions.numbers import settled
+from stationflow.operators.joins import lookup
 from stationflow.operators.ordering import exact_quantiles, weighted_mean
 from stationflow.schemas import ENCODINGS, FEATURES, STATION_KEY
 from stationflow.settings import TRAIN
@@ -77,12 +78,16 @@ def fit_tiers(totals: DataFrame) -> DataFrame:
 
 
 def _attach(rows: DataFrame, fitted: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Spark picks the join on stations by its size. A station's rows are too few to skew it."""
+    """Join by station. Dense rows are only shuffled if the station table measures too large."""
     unnamed = F.col("station_name").isNull()
     unseen = fitted.where(unnamed).select("target", F.struct(*columns).alias("unseen"))
+    seen = fitted.where(~unnamed).select(*STATION_KEY, *columns)
+    if "time_15min" in rows.columns:
+        rows = lookup(rows, seen, STATION_KEY, spread_by=["time_15min"])
+    else:
+        rows = rows.join(seen, list(STATION_KEY), "left")
     return (
-        rows.join(fitted.where(~unnamed).select(*STATION_KEY, *columns), list(STATION_KEY), "left")
-        .join(F.broadcast(unseen), "target", "left")
+        rows.join(F.broadcast(unseen), "target", "left")
         .withColumns({name: F.coalesce(name, f"unseen.{name}") for name in columns})
         .drop("unseen")
     )

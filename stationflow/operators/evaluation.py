@@ -5,22 +5,31 @@ aggregate, so each task reduces its rows to a few numbers before anything is shu
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.cluster import materialize
+from stationflow.cluster import materialize, n_cores
 from stationflow.functions import clock
 from stationflow.functions.geo import zone_centre, zone_label
-from stationflow.functions.metrics import METRICS, regression_metrics
+from stationflow.functions.metrics import METRICS, regression_metrics, rmse
 from stationflow.functions.numbers import non_negative, settled
-from stationflow.models.scoring import score
-from stationflow.models.trees import load_models
+from stationflow.models.scoring import Models, apply_by_key, score
+from stationflow.models.trees import TreeModel, load_models, model_groups
 from stationflow.operators.joins import lookup
 from stationflow.operators.ordering import quantile, sorted_values, weighted_mean
-from stationflow.operators.requests import per_target
+from stationflow.operators.requests import (
+    POINT_KEY,
+    PREDICTIONS,
+    common_stations,
+    per_target,
+    predict_sides,
+    side_by_side,
+)
 from stationflow.schemas import PLACE
-from stationflow.settings import OBSERVED_PERIOD, Period
+from stationflow.settings import OBSERVED_PERIOD, TARGETS, Period
 
 MIN_ZONE_ROWS = 5_000
 EXTREME_ZONES = 8
@@ -157,26 +166,58 @@ def fairness_report(scores: DataFrame, min_zone_rows: int = MIN_ZONE_ROWS) -> Da
     )
 
 
+def _predictions(width: int, models: Models, values: np.ndarray) -> np.ndarray:
+    """A column of predictions for each model, filled up to ``width`` columns."""
+    columns = np.zeros((values.shape[1], width))
+    for index, model in enumerate(models.values()):
+        raw = model.raw_scores(values)
+        columns[:, index] = np.exp(raw) if model.log_link else raw
+    return columns
+
+
+def model_accuracy(matrix: DataFrame, models: DataFrame, key: str) -> DataFrame:
+    """``METRICS`` by target, split and ``key`` for a table of any number of models.
+
+    The rows are read once for each group of models that fits into a task. The first pass also
+    measures the historical average, under a null key.
+    """
+    target, reports = F.col("target"), []
+    for group in model_groups(models, key):
+        width = max(map(len, group.values()), default=1)
+        names = [F.when(target == name, F.lit(list(own))) for name, own in group.items()]
+        keys = F.coalesce(*names, F.array()).cast(f"array<{dict(models.dtypes)[key]}>")
+        predictions = apply_by_key(partial(_predictions, width), group, target, width=width)
+        rows = matrix.withColumns({key: keys, "prediction": predictions})
+        # Position -1 stands for the historical average.
+        position, positions = F.col("position"), list(range(0 if reports else -1, width))
+        entries = rows.withColumn("position", F.explode(F.lit(positions)))
+        entries = entries.where(position < F.size(key)).withColumns(
+            {
+                key: F.get(key, position),
+                "prediction": F.coalesce(F.get("prediction", position), "hist_avg_demand"),
+            }
+        )
+        reports.append(materialize(accuracy(entries, ["target", "split", key])))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def leaderboard(val: DataFrame, test: DataFrame, saved_models: DataFrame) -> DataFrame:
     """Rank every saved model on the ``val`` matrix, and score only the winners on ``test``.
 
     The historical average is listed as a yardstick but cannot win.
     """
-    models = load_models(saved_models, "model_id")
-    key = ["target", "model_id", "candidate"]
-    entries = lookup(val, saved_models.select(*key), ["target"], spread_by=["station_name"])
-    by_error = Window.partitionBy("target").orderBy(settled(F.col("rmse")), "model_id")
+    key, is_model = ["target", "model_id", "candidate"], F.isnotnull("model_id")
+    by_error = Window.partitionBy("target", is_model).orderBy(settled(F.col("rmse")), "model_id")
     ranked = materialize(
-        accuracy(score(entries, models, "model_id"), key)
-        .withColumn("model_rank", F.row_number().over(by_error))
-        .unionByName(
-            accuracy(val, ["target", F.lit(NAIVE).alias("candidate")], "hist_avg_demand"),
-            allowMissingColumns=True,
-        )
+        model_accuracy(val, saved_models, "model_id")
+        .join(saved_models.select("model_id", "candidate"), "model_id", "left")
+        .withColumn("candidate", F.when(is_model, F.col("candidate")).otherwise(NAIVE))
+        .withColumn("model_rank", F.when(is_model, F.row_number().over(by_error)))
         .withColumn("selected", F.col("model_rank").eqNullSafe(1))
         .withColumnsRenamed(VAL_METRICS)
     )
-    winners = {row.target: models[row.model_id] for row in ranked.where("selected").collect()}
+    chosen = [row.model_id for row in ranked.where("selected").collect()]
+    winners = load_models(saved_models.where(F.col("model_id").isin(chosen)), "target")
     return with_test_error(ranked, score(test, winners)).select(
         *key, *VAL_METRICS.values(), "model_rank", "selected", "test_rmse", "test_r2"
     )
@@ -213,3 +254,57 @@ def served_accuracy(
         .withColumnRenamed("n_rows", "n_predictions")
         .select("target", "service_date", "n_predictions", "observed_total", "rmse", "mae", "bias")
     )
+
+
+def replay_accuracy(
+    weeks: DataFrame, serving: DataFrame, models: Models, events: DataFrame, period: Period
+) -> DataFrame:
+    """Per target and days ahead, the error of forecasts under the weather of many ``weeks``.
+
+    Observed demand travels with each station's point of the week, as a map with at most one entry
+    per week of ``period``. The many predictions are then summed up in the task that makes them.
+    """
+    tick, target, key = F.col("tick"), F.col("target"), list(POINT_KEY)
+    demands = [F.sum(F.when(target == name, F.col("demand"))).alias(name) for name in TARGETS]
+    observed = (
+        events.groupBy("station_name", tick)
+        .agg(F.struct(*demands).alias("demands"))
+        .withColumns(clock.point_of_week(tick))
+        .groupBy(*key)
+        .agg(F.map_from_entries(F.collect_list(F.struct(tick, "demands"))).alias("observed"))
+    )
+    known = side_by_side(serving).join(common_stations(serving), "station_name")
+    # Each point is about to be repeated per forecast, so tasks must not be merged by input size.
+    points = known.join(observed, key, "left").repartition(2 * n_cores(serving), *key)
+    days_ahead = F.datediff(clock.date_of(tick), clock.local_date(F.col("fetched_at")))
+    issued = (
+        weeks.withColumn("tick", clock.tick_of(F.col("time_15min")))
+        .where(clock.in_period(tick, period))
+        .withColumns({"days_ahead": days_ahead, "month": clock.month_of(tick)})
+        .withColumns(clock.point_of_week(tick))
+        .drop("fetched_at", "time_15min", "fallback_used")
+    )
+    rows = lookup(points, issued, key[1:], spread_by=["station_name"], how="inner")
+    sides = [
+        F.struct(
+            F.lit(name).alias("target"),
+            F.col(predicted).alias("prediction"),
+            F.col(f"{name}.hist_avg_demand").alias("naive"),
+            F.coalesce(F.try_element_at("observed", tick)[name], F.lit(0)).alias("demand"),
+        )
+        for name, predicted in zip(TARGETS, PREDICTIONS, strict=True)
+    ]
+    return (
+        predict_sides(rows, models)
+        .select("forecast_id", "days_ahead", F.inline(F.array(*sides)))
+        .where(F.isnotnull("prediction"))
+        .groupBy(target, "days_ahead")
+        .agg(
+            F.count_distinct("forecast_id").alias("n_forecasts"),
+            F.count("*").alias("n_predictions"),
+            F.sum("demand").alias("observed_total"),
+            *regression_metrics(F.col("demand"), F.col("prediction")),
+            rmse(F.col("demand"), F.col("naive")).alias("naive_rmse"),
+        )
+        .drop("n_rows", "r2", "poisson_deviance")
+    )

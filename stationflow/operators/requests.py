@@ -260,15 +260,20 @@ def call_responses(answers: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
+def common_stations(serving: DataFrame) -> DataFrame:
+    """The names of the stations that are known to both targets."""
+    known = serving.groupBy("station_name").agg(F.count_distinct("target").alias("n_targets"))
+    return known.where(F.col("n_targets") == len(TARGETS)).select("station_name")
+
+
 def forecast_stations(week: DataFrame, serving: DataFrame, models: Models) -> DataFrame:
     """Predictions for every station known to both targets at each quarter hour of one forecast.
 
     ``week`` is one response's 672 rows from ``filled_forecasts``: one for each point of the week.
     """
-    common = serving.groupBy("station_name").agg(F.count_distinct("target").alias("n_targets"))
     ticks = F.sequence(F.lit(0), F.lit(clock.SLOTS_PER_WEEK - 1))
     points = (
-        common.where(F.col("n_targets") == len(TARGETS))
+        common_stations(serving)
         .withColumn("tick", F.explode(ticks))
         .withColumns(clock.point_of_week(F.col("tick")))
     )

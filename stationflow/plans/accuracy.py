@@ -77,7 +77,7 @@ def extreme_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fairness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a report on whether the test error is even over tiers and zones, and flag it if not."""
-    workspace, matrix = History.of_training(spark, data_dir, TEST).audited(TEST)
+    workspace, matrix = History.of_training(spark, data_dir, TEST).audited(TEST, tiers=True)
     audits.audit_fairness(workspace, matrix)
     details = ("bias", "flags", "tiers", "worst_zones", "best_zones")
     return workspace.load(bundle.FAIRNESS).drop(*details)

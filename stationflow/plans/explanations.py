@@ -24,6 +24,17 @@ def explain_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.load(bundle.IMPORTANCE)
 
 
+def attribution_waterfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store, for each validation row, the steps from the base value to its score."""
+    return audits.export_waterfalls(*History.of_training(spark, data_dir, VAL).audited(VAL))
+
+
+def feature_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether low or high values of each feature raise or lower the validation predictions."""
+    history = History.of_training(spark, data_dir, VAL)
+    return attribution.feature_effects(*history.with_models(lambda: history.matrix(VAL)))
+
+
 def sampled_shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate that ranking from scores alone, as is needed for a model that cannot be opened."""
     history = History.of_training(spark, data_dir, VAL)

@@ -93,15 +93,23 @@ class History:
         )
         return workspace
 
-    def audited(self, *splits: str) -> tuple[Workspace, DataFrame]:
-        """A fresh workspace with production models, encoder and tiers, and rows encoded from it."""
+    def audited(self, *splits: str, tiers: bool = False) -> tuple[Workspace, DataFrame]:
+        """A fresh workspace with production models and an encoder, and rows encoded from it.
+
+        With ``tiers`` it also stores the demand tiers, and the rows carry them.
+        """
         workspace = Workspace.scratch(self.spark)
         (panel, weather), _ = together(
             self.spark,
             lambda: self._panel_and_weather(*splits),
             lambda: adopt_saved_models(workspace, self.inputs.saved_models()),
         )
-        feature_jobs.fit_station_tables(workspace, self.panel.totals())
+        if tiers:
+            feature_jobs.fit_station_tables(workspace, self.panel.totals())
+            fitted = workspace.load(bundle.TIERS)
+            panel = panel.with_station_columns(lambda rows: encoding.assign_tiers(rows, fitted))
+        else:
+            workspace.save(bundle.ENCODER, encoding.fit_encoder(self.panel.totals()))
         encoder = workspace.load(bundle.ENCODER)
         panel = panel.with_station_columns(lambda rows: encoding.encode(rows, encoder))
         return workspace, features.feature_rows(panel, self.panel, weather)

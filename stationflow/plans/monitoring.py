@@ -72,7 +72,8 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitoring_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the production models and gather their stored reports into one record each."""
-    workspace, matrix = History(spark, data_dir).audited(*SPLITS)
+    workspace, matrix = History(spark, data_dir).audited(*SPLITS, tiers=True)
+    scores = audits.shared_scores(workspace, matrix)
     reports = (audits.report_accuracy, audits.audit_fairness, audits.audit_drift, audits.explain)
-    concurrently(spark, lambda report: report(workspace, matrix), reports)
+    concurrently(spark, lambda report: report(workspace, scores), reports)
     return audits.export_monitoring(workspace)

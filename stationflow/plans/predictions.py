@@ -1,8 +1,13 @@
 """Queries that check and answer prediction requests."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationflow.jobs import serving
+from stationflow.jobs import serving, training
+from stationflow.jobs.workspace import Workspace
+from stationflow.models.registry import PRODUCTION
 from stationflow.operators import requests
 from stationflow.operators.profiles import serving_baselines
 from stationflow.plans.history import History
@@ -50,3 +55,28 @@ def week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     history = History.of_training(spark, data_dir)
     responses = history.inputs.weather_forecasts()
     return serving.forecast_week(history.production_workspace(), responses)
+
+
+def week_forecast_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each past day's weekly forecast would have been, by the number of days ahead."""
+    history = History.of_training(spark, data_dir)
+    responses, trips = history.inputs.weather_forecasts(), history.inputs.trips()
+    return serving.replay_forecasts(history.production_workspace(), responses, trips)
+
+
+def serve_by_alias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rollback drill: answer all requests from the previous versions, then from the newest."""
+    history, workspace = History.of_training(spark, data_dir), Workspace.scratch(spark)
+    history.store_lookups(workspace)
+    training.register_saved_models(workspace, history.inputs.saved_models())
+    newest = workspace.registry.aliased()
+
+    def answers(phase: str, steps_back: int) -> DataFrame:
+        for target, version in newest.items():
+            workspace.registry.promote(target, max(version - steps_back, 1))
+        by_alias = replace(workspace, run_id=phase, alias=PRODUCTION)
+        given = serving.answer_requests(by_alias, history.inputs.prediction_requests())
+        shown = ("request_id", "status", *serving.VERSIONS, *requests.PREDICTIONS)
+        return given.select(F.lit(phase).alias("phase"), *shown)
+
+    return answers("rolled_back", 1).unionByName(answers("restored", 0))

@@ -1,18 +1,7 @@
-WITH measured AS (
-    SELECT model_id, split,
-        count(*) AS n_rows, sqrt(avg(pow(prediction - demand, 2))) AS rmse,
-        avg(abs(prediction - demand)) AS mae,
-        CASE WHEN count(*) < 2 THEN NULL WHEN min(demand) = max(demand) THEN (rmse = 0)::DOUBLE
-             ELSE 1 - avg(pow(prediction - demand, 2)) / var_pop(demand) END AS r2,
-        avg(prediction - demand) AS bias,
-        2 * avg(demand * ln(greatest(demand, 1) / (prediction + 1e-6)) - demand + prediction + 1e-6)
-            AS poisson_deviance
-    FROM saved_model_scores
-    GROUP BY model_id, split
-), ranked AS (
+WITH ranked AS (
     SELECT target, model_id, candidate, rmse, mae, r2, poisson_deviance,
         row_number() OVER (PARTITION BY target ORDER BY round(rmse, 9), model_id) AS place
-    FROM measured JOIN saved_models USING (model_id) WHERE split = 'val'
+    FROM saved_model_metrics JOIN saved_models USING (model_id) WHERE split = 'val'
     UNION ALL
     SELECT target, NULL, 'naive', rmse, mae, r2, poisson_deviance, NULL FROM naive_forecast
 )
@@ -20,4 +9,5 @@ SELECT target, v.model_id, candidate, v.rmse AS val_rmse, v.mae AS val_mae, v.r2
     v.poisson_deviance AS val_poisson_deviance, place::INT AS model_rank,
     coalesce(place = 1, false) AS selected, t.rmse AS test_rmse, t.r2 AS test_r2
 FROM ranked v
-LEFT JOIN (FROM measured WHERE split = 'test') t ON t.model_id = if(place = 1, v.model_id, NULL)
+LEFT JOIN (FROM saved_model_metrics WHERE split = 'test') t
+    ON t.model_id = if(place = 1, v.model_id, NULL)

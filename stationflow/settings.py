@@ -37,6 +37,7 @@ class Period:
 
 TRAIN_PERIOD = Period(TRAIN, date(2024, 1, 1), date(2025, 1, 1))
 BACKTEST_YEAR = 2025
+BACKTEST_PERIOD = Period("backtest", date(BACKTEST_YEAR, 1, 1), date(BACKTEST_YEAR + 1, 1, 1))
 PERIODS = (TRAIN_PERIOD, Period.month(VAL, BACKTEST_YEAR, 5), Period.month(TEST, BACKTEST_YEAR, 10))
 
 # The days for which trips have been delivered in full, so that no trips means no demand.

@@ -70,8 +70,9 @@ def test_any_tree_is_followed_to_the_right_leaf(seed, depths, n_rows):
     assert scores == pytest.approx([worth(record, row) for row in rows])
 
 
-def test_tree_shapley_values_equal_the_average_over_all_orders(spark):
-    record, rows = saved_model(3, "t", (0, 1, 2, 3, 4, 7, 9), USED), random_rows(12)
+@pytest.mark.parametrize("n_rows", [12, 100])
+def test_tree_shapley_values_equal_the_average_over_all_orders(spark, n_rows):
+    record, rows = saved_model(3, "t", (0, 1, 2, 3, 4, 7, 9), USED), random_rows(n_rows)
     models = {"t": TreeModel.from_record(record)}
     assert max(len(tree["nodes"]) for tree in record["trees"]) > 128
     result = attribution.shapley_values(spark.createDataFrame(rows, MATRIX), models)
@@ -99,7 +100,64 @@ def test_importance_is_the_mean_of_attributions_that_add_up(spark, town_dir, tow
         assert np.allclose(rows.mean_abs_shap, means.loc[target, "phi_" + rows.feature], atol=1e-9)
 
 
-def test_sampled_importance_is_close_to_the_exact_one(spark):
+@pytest.fixture(scope="module")
+def contributions(spark, town_dir, town_expected):
+    """SQL for each validation row's attributions beside its feature values, a row per feature."""
+    town_expected.db.register("phi", explanations.shapley_values(spark, town_dir).toArrow())
+    return f"""(SELECT target, station_name, time_15min, base_value, raw_score,
+        unnest({list(FEATURES)}) AS feature, unnest([{", ".join(FEATURES)}]) AS feature_value,
+        unnest([{", ".join(attribution.ATTRIBUTIONS)}]) AS contribution
+        FROM model_matrix JOIN phi USING (target, station_name, time_15min))"""
+
+
+def test_waterfalls_run_from_the_largest_step_to_the_score(
+    spark, town_dir, town_expected, contributions
+):
+    town_expected.assert_same(
+        explanations.attribution_waterfalls(spark, town_dir).toArrow(),
+        f"""SELECT target, station_name, time_15min, feature,
+            (row_number() OVER steps)::INT AS position, feature_value, contribution, base_value,
+            if(position = 17, raw_score, base_value + sum(contribution) OVER steps) AS running_score
+        FROM {contributions} WINDOW steps AS (
+            PARTITION BY target, station_name, time_15min ORDER BY -abs(contribution), feature)""",
+        tolerance=1e-7,
+    )
+
+
+def test_effects_summarise_attributions_by_bin(spark, town_dir, town_expected, contributions):
+    town_expected.assert_same(
+        explanations.feature_effects(spark, town_dir).toArrow(),
+        f"""SELECT target, feature, CASE WHEN x IS NULL THEN -1 WHEN low = high THEN 0
+                ELSE least(floor(round(20 * (x - low) / (high - low), 9)), 19) END::INT AS bin,
+            count(*) AS n_rows, min(x) AS min_value, max(x) AS max_value,
+            avg(contribution) AS mean_shap, min(contribution) AS min_shap,
+            max(contribution) AS max_shap
+        FROM (SELECT *, feature_value AS x, min(x) OVER own AS low, max(x) OVER own AS high
+            FROM {contributions} WINDOW own AS (PARTITION BY target, feature))
+        GROUP BY ALL""",
+    )
+
+
+def test_estimates_from_scores_alone_cover_every_feature_and_row(spark, town_dir, town_expected):
+    importance = explanations.sampled_shapley_importance(spark, town_dir).toPandas()
+    assert list(importance.columns) == ["target", "feature", "mean_abs_shap", "importance_rank"]
+    for _, rows in importance.sort_values("importance_rank").groupby("target"):
+        assert sorted(rows.feature) == sorted(FEATURES)
+        assert rows.mean_abs_shap.is_monotonic_decreasing and rows.mean_abs_shap.iloc[0] > 0
+
+    weights = explanations.local_surrogates(spark, town_dir).toArrow()
+    town_expected.assert_same(
+        weights.select(range(4)),
+        """SELECT target, station_name, time_15min, unnest(range(1, 11))::INT AS weight_rank
+        FROM model_matrix WHERE split = 'val'""",
+    )
+    rows = weights.to_pandas().sort_values(weights.column_names[:4])
+    assert not ((rows.feature_value <= rows.bin_low) | (rows.feature_value > rows.bin_high)).any()
+    assert (np.diff(rows.weight.abs().to_numpy().reshape(-1, 10)) <= 0).all()
+
+
+@pytest.mark.parametrize("rows_per_stratum", [400, 60])
+def test_sampled_importance_is_close_to_the_exact_one(spark, rows_per_stratum):
     record, rows = saved_model(5, "t", (2, 3, 3), USED), random_rows(150)
     model = TreeModel.from_record(record)
     values = np.array([[row[name] for row in rows] for name in FEATURES], dtype=float)
@@ -113,7 +171,10 @@ def test_sampled_importance_is_close_to_the_exact_one(spark):
 
     exact = {name: np.abs(shapley(mean_scores, name)).mean() for name in FEATURES}
     matrix = spark.createDataFrame(rows, MATRIX)
-    estimates = attribution.sampled_shapley_values(matrix, partial(score, models={"t": model}))
+    scorer = partial(score, models={"t": model})
+    estimates = attribution.sampled_shapley_values(matrix, scorer, rows_per_stratum).checkpoint()
+    n_drawn, weight = estimates.agg(F.count("*"), F.sum("row_weight")).first()
+    assert (n_drawn < len(rows)) == (rows_per_stratum < 400) and weight == pytest.approx(len(rows))
     importance = attribution.feature_importance(estimates)
     got = dict(importance.select("feature", "mean_abs_shap").collect())
     assert got == pytest.approx(exact, abs=0.03 * sum(exact.values()))

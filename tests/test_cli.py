@@ -31,6 +31,21 @@ def test_separate_commands_add_up_to_the_same_answers(spark, serving, town_dir,
     town_expected.assert_same(answers.toArrow().select(range(4)), "SELECT * FROM predict_requests")
 
 
+def test_the_alias_answers_without_any_run(spark, serving, town_dir, town_expected, capsys):
+    command(serving, "rebuild", "--only", "register")
+    command(serving, "promote", "arrival", "1")
+    unrelated = Workspace(spark, serving.root, "unrelated")
+    command(unrelated, "predict", "--inputs", town_dir, "--alias", "production")
+    schema = f"request_id bigint, status string, {fields(PREDICTIONS)}"
+    answers = spark.read.json(f"{serving.root}/runs/unrelated/exports/answers", schema)
+    town_expected.assert_same(answers.toArrow().select(range(4)), "SELECT * FROM predict_requests")
+
+    command(serving, "versions", "--measure")
+    shown = capsys.readouterr().out
+    errors = town_expected.query("SELECT rmse FROM regression_metrics WHERE split <> 'train'")
+    assert all(str(rmse)[:8] in shown for (rmse,) in errors.fetchall())
+
+
 def test_refused_scenarios_are_set_aside(serving, town_dir):
     command(serving, "plan-scenarios", "--inputs", town_dir)
     refused = json_lines(f"{serving.root}/runs/default/exports/refused_scenarios")

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.geo import zone_centre, zone_label
 from stationflow.functions.metrics import ks_p_value
+from stationflow.models.trees import TreeModel
 from stationflow.operators import drift, evaluation
-from stationflow.plans import accuracy, monitoring
+from stationflow.plans import accuracy, monitoring, predictions
+from stationflow.schemas import FEATURES
+from tests import made_up
 from tests.expected import Expected
 from tests.helpers import rows_of
 
@@ -106,3 +109,49 @@ def test_the_monitoring_record_repeats_the_reports(spark, town_dir, town_expecte
         JOIN (FROM drift_report WHERE split = 'val') v USING (target)
         JOIN (FROM drift_report WHERE split = 'test') t USING (target)""",
     )
+
+
+def test_station_errors_worked_by_hand(spark, tmp_path):
+    # The test panel has two slots. The hub has 3 and 0 departures, and the other station 0 and 1.
+    trips = [made_up.trip("2024-06-04 08:00"), *[made_up.trip("2025-10-01 08:00")] * 3]
+    trips.append(made_up.trip("2025-10-01 08:15", "other"))
+    always_one = made_up.saved_model(1, "departure", depths=(), base_score=1.0)
+    tables = made_up.town() | {"trips": trips, "saved_models": [always_one]}
+    report = accuracy.station_metrics(spark, made_up.write_tables(tmp_path, tables))
+    assert rows_of(report.select("station_name", "n_rows", "rmse", "mae", "bias")) == [
+        (made_up.HUB, 2, 2.5**0.5, 1.5, -0.5),
+        ("other", 2, 0.5**0.5, 0.5, 0.5),
+    ]
+
+
+def test_replayed_forecasts_are_measured_as_by_dense_joins(spark, tmp_path, caplog):
+    town = made_up.town()
+    town["weather_forecasts"].append(made_up.forecast(7, "2025-12-29"))
+    folder = made_up.write_tables(tmp_path, town)
+    expected = Expected(folder)
+    rows = expected.query(
+        """SELECT * REPLACE (coalesce(demand, 0) AS demand) FROM (
+            SELECT *, isodow(time_15min) - 1 AS dayofweek, month(time_15min) AS month,
+                4 * hour(time_15min) + minute(time_15min) // 15 AS slot_of_day,
+                time_15min::DATE - min(time_15min::DATE) OVER (PARTITION BY forecast_id) AS ahead
+            FROM impute_forecast WHERE forecast_id <> 2 AND year(time_15min) = 2025)
+        JOIN build_serving_baselines USING (dayofweek, slot_of_day)
+        JOIN station_encoding USING (target, station_name)
+        JOIN (FROM common_stations WHERE is_common) USING (station_name)
+        LEFT JOIN stream_demand_counts USING (target, station_name, time_15min)"""
+    ).df()
+    for record in sorted(town["saved_models"], key=lambda model: model["model_id"]):
+        own = rows.target == record["target"]
+        raw = TreeModel.from_record(record).raw_scores(rows[own][list(FEATURES)].to_numpy(float).T)
+        rows.loc[own, "predicted"] = np.exp(raw) if record["log_link"] else raw.clip(0)
+    expected.db.register("replayed", rows)
+    expected.assert_same(
+        predictions.week_forecast_replay(spark, folder).toArrow(),
+        """SELECT target, ahead::INT AS days_ahead, count(DISTINCT forecast_id) AS n_forecasts,
+            count(*) AS n_predictions, sum(demand)::BIGINT AS observed_total,
+            sqrt(avg(pow(predicted - demand, 2))) AS rmse, avg(abs(predicted - demand)) AS mae,
+            avg(predicted - demand) AS bias,
+            sqrt(avg(pow(hist_avg_demand - demand, 2))) AS naive_rmse
+        FROM replayed GROUP BY ALL""",
+    )
+    assert "forecasts of 3 days" in caplog.text

@@ -1,6 +1,7 @@
 """The staged rebuild and the registry, mostly through the command line."""
 
 import csv
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,8 @@ from stationflow.jobs import training
 from stationflow.jobs.rebuild import STAGES, Rebuild, summarize
 from stationflow.jobs.workspace import Workspace
 from stationflow.models import bundle, search
+from stationflow.models.training import FitSettings
+from stationflow.plans import learning
 from stationflow.plans.history import History
 from stationflow.settings import TARGETS
 from stationflow.sources.inputs import Inputs
@@ -20,7 +23,8 @@ from tests.helpers import command, files_in, rows_of, stopping
 @pytest.fixture(scope="module")
 def rebuilt(spark, tmp_path_factory, town_dir):
     workspace = Workspace(spark, str(tmp_path_factory.mktemp("rebuilt")), "spring")
-    command(workspace, "rebuild", "--inputs", town_dir, "--effort", "quick", "--trials", "1")
+    effort = ("--effort", "quick", "--trials", "1", "--search-seconds", "0")
+    command(workspace, "rebuild", "--inputs", town_dir, *effort)
     return workspace
 
 
@@ -48,6 +52,21 @@ def test_the_best_candidate_is_tested_and_put_in_production(rebuilt, town_expect
         assert rebuilt.registry.load(target).first().candidate == best.candidate
 
 
+def test_the_one_step_queries_train_what_they_report(spark, town_dir, monkeypatch, background):
+    stump = FitSettings(n_rounds=1, max_depth=1)
+    monkeypatch.setattr(search, "search", lambda problem, *_: problem.fit(stump))
+    effort = replace(search.QUICK, boosting=stump, counts=stump)
+    queries = (learning.train_select_model, learning.full_rebuild)
+    report, summary = background.map(lambda run: run(spark, town_dir, effort).toPandas(), queries)
+    assert sorted(report.ordinal) == sorted([*range(6)] * 2) and len(summary) == 2 * len(STAGES)
+    figures = ["target", "val_rmse", "test_rmse"]
+    chosen = report[report.selected][figures].set_index("target").sort_index()
+    trained = summary[summary.stage == "train"][figures].set_index("target").sort_index()
+    assert chosen.to_numpy() == pytest.approx(trained.to_numpy(), rel=0.02)
+    best = report[report.candidate != "naive"].groupby("target").val_rmse.min()
+    assert chosen.val_rmse.equals(best) and report.test_rmse.count() == 2
+
+
 def test_a_repeated_rebuild_touches_nothing_and_force_redoes_one_stage(rebuilt):
     before = files_in(rebuilt.root)
     again = Rebuild(rebuilt)

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stationflow.operators import sampling
+from stationflow.operators import rebalancing, sampling
 from stationflow.operators.joins import lookup
 from stationflow.operators.ordering import exact_quantiles, running_totals
 from stationflow.plans import accuracy, ingestion, panels
+from stationflow.plans.history import History
 from tests.helpers import plan_of, rows_of
 
 
@@ -97,3 +98,19 @@ def test_dense_rows_are_never_shuffled(spark, town_dir, query):
     after_expansion = tree[: tree.index("Generate")]
     assert "Exchange" not in after_expansion and "Sort" not in after_expansion
     assert not any(name in tree for name in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+
+
+def test_audited_rows_get_their_tiers_before_they_are_expanded(spark, town_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    _, matrix = History(session, town_dir).audited("test", tiers=True)
+    tree = plan_of(matrix).split("\n\n")[0]
+    assert "demand_tier" in matrix.columns and "Exchange" not in tree[: tree.index("Generate")]
+
+
+def test_a_day_plan_reads_one_weekday_and_a_short_list_ranks_few_stations(spark, town_dir):
+    stored = History.of_training(spark, town_dir).production_workspace().forecaster()
+    friday = rebalancing.typical_days(spark, [4])
+    flows = rebalancing.predicted_flows(friday, stored.serving, stored.models)
+    plan = plan_of(rebalancing.ranked_plan(rebalancing.trajectories(flows), top=2))
+    assert "EqualTo(dayofweek,4)" in plan and "WindowGroupLimit" in plan
