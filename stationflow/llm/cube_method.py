@@ -1,14 +1,16 @@
 """Balanced sampling by the cube method (Deville and Tillé, 2004). This code runs inside tasks.
 
 Inclusion probabilities take random steps, fair on average, along directions that change neither
-the expected number of units nor their expected total size. Each step runs until one more
-probability is 0 or 1, so the flight ends with at most two units undecided.
+the expected number of units nor their expected total size. Each step takes one more
+probability to 0 or 1, until only a small landing problem remains.
 """
 
 from itertools import product
 
 import numpy as np
 
+LANDING_UNITS = 8
+
 _TOLERANCE = 1e-9
 
 
@@ -37,6 +39,28 @@ def _step(chances: np.ndarray, directions: np.ndarray, random: np.random.Generat
     return np.where(abs(moved - moved.round()) < _TOLERANCE, abs(moved.round()), moved)
 
 
+def decide_giants(
+    chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, above: float
+) -> np.ndarray:
+    """Decide the units of a size ``above`` a limit, keeping the total size but not the number.
+
+    The others could not make up for such a unit in both. It is drawn by its chance if they can
+    make up for either outcome, and else gets the outcome that misses the total size less.
+    """
+    chances = chances.copy()
+    while len(units := undecided(chances)) > LANDING_UNITS and sizes[units[-1]] > above:
+        giant, others = units[-1], units[:-1]
+        outcomes = np.array([0.0, 1.0])
+        needed = abs(outcomes - chances[giant]) * sizes[giant]
+        available = abs(1 - outcomes[:, None] - chances[others]) @ sizes[others]
+        is_free = (needed <= available).all()
+        taken = int(random.random() < chances[giant] if is_free else np.argmin(needed - available))
+        used = needed[taken] / max(needed[taken], available[taken])
+        chances[others] = used * (1 - taken) + (1 - used) * chances[others]
+        chances[giant] = taken
+    return chances
+
+
 def fly(
     chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, leave: int
 ) -> np.ndarray:
@@ -54,13 +78,13 @@ def fly(
 def finish_flight(
     chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
-    """Decide all but two of a few units, given by ascending size.
+    """Decide all but ``LANDING_UNITS`` of a few units, given by ascending size.
 
     The largest moves against all the others together. It is thus decided early, while they can
     still make up for it, and the landing is left with small units.
     """
     chances = chances.copy()
-    while len(units := undecided(chances)) > 2:
+    while len(units := undecided(chances)) > LANDING_UNITS:
         parties = [*np.array_split(units[:-1], 2), units[-1:]]
         slack = chances * (1 - chances)
         shares = [slack[party] / slack[party].sum() for party in parties]
@@ -70,13 +94,17 @@ def finish_flight(
     return chances
 
 
-def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Round the last undecided units so as to miss the total size least, and then their number."""
-    chances, units = chances.copy(), undecided(chances)
-
-    def misses(choice: tuple[int, ...]) -> tuple[float, float]:
-        change = choice - chances[units]
-        return round(abs(change @ sizes[units]), 6), abs(change.sum())
+def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Round the last few undecided units.
 
-    chances[units] = min(product((0, 1), repeat=len(units)), key=misses)
+    Of the roundings that miss their number by at most one, those count that miss their size by
+    the least, or by under half the smallest unit. One of these is drawn by its probability.
+    """
+    chances, units = chances.copy(), undecided(chances)
+    if len(units):
+        changes = np.array(list(product((0, 1), repeat=len(units)))) - chances[units]
+        changes = changes[abs(changes.sum(1)) < 1 + _TOLERANCE]
+        misses = abs(changes @ sizes[units])
+        odds = (1 - abs(changes)).prod(1) * (misses <= max(misses.min(), sizes[units].min() / 2))
+        chances[units] = (chances[units] + random.choice(changes, p=odds / odds.sum())).round()
     return chances

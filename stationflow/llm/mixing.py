@@ -19,6 +19,7 @@ type Weights = Callable[[Column, Column], Column]
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _LEFT_PER_BLOCK = 128
+_GIANT_SHARE = 0.1
 
 
 def cyclic_weights(*weights: float) -> Weights:
@@ -73,10 +74,13 @@ def _balanced_draw(units: DataFrame, seed: int, block_size: int) -> DataFrame:
         block = block.sort_by([(name, "ascending") for name in ("size", "lot", "doc_id")])
         place = repr([seed, *[part.as_py() for part in key]])
         random = np.random.default_rng(xxhash.xxh3_64_intdigest(place.encode()))
-        sizes = block["size"].to_numpy().astype(float)
-        chances = cube_method.fly(block["chance"].to_numpy(), sizes, random, _LEFT_PER_BLOCK)
+        sizes, chances = block["size"].to_numpy().astype(float), block["chance"].to_numpy()
+        giant_size = _GIANT_SHARE * block["source_size"][0].as_py()
+        chances = cube_method.decide_giants(chances, sizes, random, giant_size)
+        chances = cube_method.fly(chances, sizes, random, _LEFT_PER_BLOCK)
         if block["n_blocks"][0].as_py() == 1:
-            chances = cube_method.land(cube_method.finish_flight(chances, sizes, random), sizes)
+            chances = cube_method.finish_flight(chances, sizes, random)
+            chances = cube_method.land(chances, sizes, random)
         return block.drop_columns("chance").append_column("chance", [chances])
 
     is_decided = F.col("chance").isin(0.0, 1.0)
@@ -108,9 +112,10 @@ def plan_mix(
     A null source is a source of its own, and one without weight or words gives nothing.
 
     A source at 1.3 times its size has each document taken once, and 30% of them once more. That
-    draw is balanced on words and on documents, so both totals are met but for the rounding of two
-    documents. It depends on the rows and ``seed`` alone. Rows that share an id and a source are
-    one document with the sum of their sizes.
+    draw is balanced on words and on documents, so both totals are met to within about one
+    document; where one document is over a tenth of its source, words come first. The draw depends
+    on the rows and ``seed`` alone. Rows that share an id and a source are one document with the
+    sum of their sizes.
     """
     if block_size < 4 * _LEFT_PER_BLOCK or not 0 <= share < math.inf:
         raise ValueError(f"need a share of 0 or more and blocks of {4 * _LEFT_PER_BLOCK} or more")

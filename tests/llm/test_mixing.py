@@ -26,13 +26,25 @@ def reshared_targets(sizes: dict) -> dict:
 def test_the_flight_keeps_both_totals_and_every_chance(sizes):
     generator, chances, outcomes = np.random.default_rng(0), np.linspace(0.05, 0.95, 40), []
     for _ in range(600):
-        flown = cube_method.fly(chances, sizes, generator, 10)
-        outcomes.append(flown := cube_method.finish_flight(flown, sizes, generator))
-        assert len(cube_method.undecided(flown)) <= 2
+        flown = cube_method.fly(chances, sizes, generator, 20)
+        flown = cube_method.finish_flight(flown, sizes, generator)
+        outcomes.append(flown)
+        landed = cube_method.land(flown, sizes, generator)
+        assert set(landed) == {0, 1} and abs(landed.sum() - chances.sum()) <= 1.001
+        assert abs((landed - chances) @ sizes) <= sizes.max() / 2
+        assert len(cube_method.undecided(flown)) <= cube_method.LANDING_UNITS
         assert (flown.sum(), flown @ sizes) == pytest.approx((chances.sum(), chances @ sizes))
     assert np.mean(outcomes, axis=0) == pytest.approx(chances, abs=0.08)
 
 
+@pytest.mark.parametrize(("chance", "outcomes"), [(0.2, {0}), (0.5, {0, 1}), (0.8, {1})])
+def test_a_giant_is_only_drawn_if_the_others_can_make_up_for_it(chance, outcomes):
+    sizes, generator = np.array([2.0] * 30 + [40]), np.random.default_rng(0)
+    draws = [cube_method.decide_giants(np.full(31, chance), sizes, generator, 10) for _ in range(9)]
+    assert {draw[-1] for draw in draws} == outcomes
+    assert np.array(draws) @ sizes == pytest.approx(100 * chance)
+
+
 def test_sources_meet_their_targets_in_words_and_documents(spark, either_join):
     chance = random.Random(7)
     sources = ["hot"] * 4000 + ["Z", "a", "é", "\uff5e", "😀", "", None] * 150 + ["tiny"] * 3
