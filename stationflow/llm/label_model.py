@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stationflow.llm.corpus import summed
 
 # Before anything is fitted: the odds of a positive label, and what each vote multiplies them by.
-_FIRST_ODDS, _FIRST_VOTE_RATIO = 0.01, 100.0
+_FIRST_ODDS, _FIRST_VOTE_RATIO = 0.01, 1000.0
 # The share of one voter's entropy that another must explain, given the label, to be tied to it.
 _STRONG_TIE = 1 / 3
 
