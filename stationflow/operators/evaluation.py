@@ -166,7 +166,7 @@ def fairness_report(scores: DataFrame, min_zone_rows: int = MIN_ZONE_ROWS) -> Da
     )
 
 
-def _predictions(width: int, models: Models, values: np.ndarray) -> np.ndarray:
+def _predictions(width: int, models: dict[int, TreeModel], values: np.ndarray) -> np.ndarray:
     """A column of predictions for each model, filled up to ``width`` columns."""
     columns = np.zeros((values.shape[1], width))
     for index, model in enumerate(models.values()):

@@ -8,9 +8,9 @@ import re
 import uuid
 import zipfile
 import zlib
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from stationflow.cluster import arrow_schema, materialize, spread
 from stationflow.sources.journal import qualified
 
+INFLATED_BYTES = 128 * 1024 * 1024
 EXTRACTED = "extracted"
 UNREADABLE = "unreadable"
 MANIFEST = """archive_id bigint, archive_year int, member string, n_bytes bigint, sha256 string,
@@ -84,15 +85,19 @@ def _chunks(archive: zipfile.ZipFile, member: str) -> Iterator[bytes]:
             yield chunk
 
 
-def verified_archive(content: bytes | None) -> tuple[zipfile.ZipFile, list[str]] | None:
-    """The archive and the paths of the files in it, or None unless all of it can be read."""
+def verified_members(content: bytes | None) -> Iterator[tuple[str, BinaryIO]]:
+    """The path and content of each file in an archive, or nothing unless all of it can be read.
+
+    What the test has inflated is handed on. Only an archive too large for that is inflated again.
+    """
     try:
         archive, members = _opened(content)
-        for member in members:
-            deque(_chunks(archive, member), maxlen=0)
+        fits = sum(archive.getinfo(member).file_size for member in members) <= INFLATED_BYTES
+        kept = [b"".join(chunk for chunk in _chunks(archive, name) if fits) for name in members]
     except zipfile.BadZipFile:
-        return None
-    return archive, members
+        return
+    for member, data in zip(members, kept, strict=True):
+        yield member, io.BytesIO(data) if fits else archive.open(member)
 
 
 def _land(content: bytes | None, uri: str, force: bool) -> list[dict] | None:

@@ -22,7 +22,7 @@ from stationflow.schemas import (
     TRIP_TIMES,
     MissingColumnsError,
 )
-from stationflow.sources.archives import file_system, flat_map, verified_archive
+from stationflow.sources.archives import file_system, flat_map, verified_members
 
 BLOCK_CHARACTERS = 1 << 20
 BLOCKS = """archive_id bigint, member string, header string, records_before bigint,
@@ -61,10 +61,9 @@ def archive_blocks(
     """``BLOCKS`` of the CSV members of all readable archives, without landing them."""
 
     def cut(row: dict) -> Iterator[dict]:
-        archive, members = verified_archive(row.pop("content")) or (None, ())
-        for member in members:
+        for member, stream in verified_members(row.pop("content")):
             if member.lower().endswith(".csv"):
-                for block in _blocks(archive.open(member), header_only, size):
+                for block in _blocks(stream, header_only, size):
                     yield row | block | {"member": member}
 
     return flat_map(spread(archives.select("archive_id", "content")), cut, BLOCKS)

@@ -15,6 +15,7 @@ from stationflow.operators.trips import count_demand, demand_events
 from stationflow.plans import ingestion
 from stationflow.schemas import TRIP_COLUMNS, MissingColumnsError
 from stationflow.sources import trip_files
+from stationflow.sources.archives import INFLATED_BYTES
 from tests.helpers import files_in, rows_of
 from tests.made_up import TRIP_HEADER, archive, table
 
@@ -88,7 +89,9 @@ def test_landing_finishes_half_done_work_and_redoes_nothing_unless_forced(spark,
     assert not whole.items() & files_in(workspace.landing).items()
 
 
-def test_header_audit_names_what_is_missing(spark):
+@pytest.mark.parametrize("inflated_bytes", [0, INFLATED_BYTES])
+def test_header_audit_names_what_is_missing(spark, monkeypatch, inflated_bytes):
+    monkeypatch.setattr("stationflow.sources.archives.INFLATED_BYTES", inflated_bytes)
     members = [
         ("empty.csv", ""),
         ("late.CSV", f'\ufeff\r\n\n"EXTRA, QUOTED",{TRIP_HEADER},\r\n'),
