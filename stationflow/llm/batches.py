@@ -46,6 +46,8 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
     for batch in batches:
         for first, end in runs_within(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch.slice(first, end - first)
+        # Workers outlive their tasks, and Arrow would keep all memory that it has ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:

@@ -2,10 +2,11 @@
 
 import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.cluster import materialize
@@ -13,6 +14,8 @@ from stationflow.operators import joins
 
 BROADCAST_BYTES = 8 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def documents(docs: DataFrame, *extra: Column) -> DataFrame:
     """``doc_id``, a ``text`` that is never null, and ``extra``, of the rows that have an id."""
@@ -47,6 +50,22 @@ def summed(
     return total
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send Python workers their rows 3 MB at a time, unless the session has a size of its own.
+
+    By default a batch of texts reaches 64 MB, and each task holds several copies of it outside
+    the JVM's heap. No result depends on the size, and the session is left as it was.
+    """
+    if is_unset := spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "3m")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_BATCH_BYTES_SETTING)
+
+
 def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and free the shuffle files behind them.
 

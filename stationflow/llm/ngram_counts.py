@@ -36,7 +36,7 @@ from stationflow.llm.batches import (
     split_words,
     string_hashes,
 )
-from stationflow.llm.corpus import settled
+from stationflow.llm.corpus import settled, small_batches
 
 _BLOCKS = """role int, n_docs long, n_words long,
     doc_ids binary, lengths binary, vocabulary binary, codes binary"""
@@ -186,14 +186,22 @@ class PackedCorpus:
         """
         schema = arrow_schema(_BLOCKS)
 
+        def packed(part: pa.RecordBatch, role: int) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([_packed_block(part, role)], schema)
+
         def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            unpacked: dict[int, list[pa.RecordBatch]] = {}
             for batch in batches:
                 for role in batch["role"].unique().to_pylist():
-                    for part in slices([batch.filter(pc.equal(batch["role"], role))], block_bytes):
-                        yield pa.RecordBatch.from_pylist([_packed_block(part, role)], schema)
-
-        packed = rows.mapInArrow(pack_blocks, _BLOCKS)
-        blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
+                    own = [*unpacked.get(role, ()), batch.filter(pc.equal(batch["role"], role))]
+                    *full, rest = slices([pa.concat_batches(own)], block_bytes)
+                    unpacked[role] = [rest]
+                    yield from (packed(part, role) for part in full)
+            yield from (packed(rest, role) for role, (rest,) in unpacked.items())
+
+        blocks = rows.mapInArrow(pack_blocks, _BLOCKS)
+        with small_batches(rows.sparkSession):
+            blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
         totals = blocks.groupBy("role").sum("n_docs", "n_words").collect()
         return cls(blocks, {r: n for r, n, _ in totals}, {r: n for r, _, n in totals})
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from stationflow.cluster import arrow_schema, n_cores
 from stationflow.llm.batches import SLICE_BYTES, offsets_of, runs_within, slices
-from stationflow.llm.corpus import documents
+from stationflow.llm.corpus import documents, small_batches
 from stationflow.llm.seekable_zstd import SeekableReader, SeekableWriter
 from stationflow.llm.tokenizing import Encoder
 from stationflow.operators.ordering import running_totals
@@ -110,6 +110,8 @@ class TokenStore:
         """
         store = cls(docs.sparkSession, qualified(docs.sparkSession, folder))
         definition = store.spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+        greatest_id = max(end_id, Encoder(definition.value).greatest_id)
+        id_bytes = 2 if greatest_id < 1 << 16 else 4
         tokens_uri, schema = f"{store.folder}/tokens", arrow_schema(CATALOG)
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +119,6 @@ class TokenStore:
             files, tokens_folder = file_system(tokens_uri)
             for opening in pending:
                 encoder, name = encoder or Encoder(definition.value), f"{uuid.uuid4().hex}.zst"
-                id_bytes = 2 if max(encoder.greatest_id, end_id) < 1 << 16 else 4
                 files.create_dir(tokens_folder)
                 with files.open_output_stream(f"{tokens_folder}/{name}", compression=None) as sink:
                     shard = ShardWriter(sink, id_bytes, frame_bytes)
@@ -141,9 +142,9 @@ class TokenStore:
             .drop(*order)
         )
         catalog = ordered.mapInArrow(write_files, CATALOG)
-        catalog.withColumn("place", F.monotonically_increasing_id()).write.parquet(
-            f"{store.folder}/catalog"
-        )
+        catalog = catalog.withColumn("place", F.monotonically_increasing_id())
+        with small_batches(store.spark):
+            catalog.write.parquet(f"{store.folder}/catalog")
         store._write_shard_table()
         return store
 

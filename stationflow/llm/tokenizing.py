@@ -7,7 +7,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from stationflow.llm.batches import offsets_of, runs_within, strings, utf8
 
-_REMEMBERED_BYTES = 64 * 1024 * 1024
+_REMEMBERED_IDS = 4_000_000
 _CALL_BYTES = 8 * 1024
 
 
@@ -59,8 +59,9 @@ class Encoder:
             and tokenizer.normalizer is None
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
-        self._pieces = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._pieces = pa.chunked_array([], pa.large_string())
+        self._ids = np.zeros(_REMEMBERED_IDS, np.uint32)
+        self._offsets = np.zeros(_REMEMBERED_IDS + 1, np.int32)
 
     @property
     def greatest_id(self) -> int:
@@ -82,13 +83,23 @@ class Encoder:
         met = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
         places = np.full(len(pieces), -1)
         places[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new = pieces.filter(places < 0)
-        places[places < 0] = len(self._ids) + np.arange(len(new))
+        is_new = places < 0
+        remembered = pa.ListArray.from_arrays(self._offsets[: len(self._pieces) + 1], self._ids)
+        old, new = remembered.take(places[~is_new]), pieces.filter(is_new)
         calls = runs_within(pc.binary_length(new).to_numpy(), _CALL_BYTES)
-        ids = pa.concat_arrays([self._ids, *[self._tokenized(new[a:b]) for a, b in calls]])
-        if ids.nbytes + self._pieces.nbytes <= _REMEMBERED_BYTES:
-            self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
-        return ids.take(places)
+        lists = pa.concat_arrays([old, *[self._tokenized(new[a:b]) for a, b in calls]])
+        self._remember(new, lists[len(old) :])
+        return lists.take(np.argsort(np.argsort(is_new, kind="stable")))
+
+    def _remember(self, pieces: pa.Array, lists: pa.Array) -> None:
+        """Keep pieces for as long as there is room. By then the common ones are in."""
+        first, ids = len(self._pieces), lists.flatten().to_numpy()
+        start = int(self._offsets[first])
+        if self._by_word and len(ids) and start + len(ids) <= len(self._ids):
+            self._ids[start : start + len(ids)] = ids
+            offsets = start + offsets_of(lists.value_lengths().to_numpy())
+            self._offsets[first : first + len(offsets)] = offsets
+            self._pieces = pa.chunked_array([*self._pieces.chunks, pieces])
 
     def _tokenized(self, pieces: pa.Array) -> pa.Array:
         encoding = self._tokenizer.encode(
@@ -97,4 +108,5 @@ class Encoder:
             add_special_tokens=False,
         )
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
-        return pa.LargeListArray.from_arrays(offsets_of(lengths), np.array(encoding.ids, np.uint32))
+        offsets = offsets_of(lengths).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stationflow.cluster import materialize, n_cores
 from stationflow.llm.batches import slices
-from stationflow.llm.corpus import array_constant, documents, join_side, settled
+from stationflow.llm.corpus import array_constant, documents, join_side, settled, small_batches
 from stationflow.llm.label_model import LabelModel, soft_labels, vote_matrix
 from stationflow.llm.toxicity_voters import Cues, StemmedTexts, Voter, induce_voters
 
@@ -155,10 +155,11 @@ def score_toxicity(
     label = F.max(F.col("toxic").cast("int")).alias("label")
     known = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id").agg(label)
     known = join_side(known)
-    cues = Cues.including(_mine_stems(documents(docs).join(known, "doc_id"), n_stems))
     lot = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
-    table = _cue_table(documents(docs, lot.alias("lot")), cues).join(known, "doc_id", "left")
-    table = materialize(table)
+    with small_batches(docs.sparkSession):
+        cues = Cues.including(_mine_stems(documents(docs).join(known, "doc_id"), n_stems))
+        table = _cue_table(documents(docs, lot.alias("lot")), cues)
+        table = materialize(table.join(known, "doc_id", "left"))
 
     induced = induce_voters(cues, _labelled_sample(table, max_labelled), max_induced)
     voters = [*cues.written_voters, *induced]
