@@ -21,6 +21,8 @@ from stationflow.llm.corpus import summed
 _FIRST_ODDS, _FIRST_VOTE_RATIO = 0.01, 1000.0
 # The share of one voter's entropy that another must explain, given the label, to be tied to it.
 _STRONG_TIE = 1 / 3
+# Unlabelled rows together weigh as this share of the labelled ones, or at least as so many rows.
+_UNLABELLED_SHARE, _UNLABELLED_ROWS = 0.02, 100
 
 # From a vote matrix to each row's probability of the label 1.
 Beliefs = Callable[[np.ndarray], np.ndarray]
@@ -68,13 +70,15 @@ def _dependencies(tables: np.ndarray) -> np.ndarray:
 
 
 def _anchored(patterns: DataFrame) -> DataFrame:
-    """Scale the unlabelled rows down to a tenth of the labelled ones (Nigam et al., 2000).
+    """Scale the unlabelled rows down to a small share of the labelled ones (Nigam et al., 2000).
 
     No forest captures all structure, such as that voters of different languages exclude each
     other. At full weight, a large corpus would bend the hidden label to stand for that instead.
     """
     n_rows = dict(patterns.groupBy(F.isnotnull("label")).sum("count").collect())
-    scale = min(1.0, max(n_rows[True] / 10, 100) / n_rows[False]) if len(n_rows) == 2 else 1.0
+    if len(n_rows) < 2:
+        return patterns
+    scale = min(1.0, max(_UNLABELLED_SHARE * n_rows[True], _UNLABELLED_ROWS) / n_rows[False])
     weight = F.when(F.isnull("label"), scale).otherwise(1.0)
     return patterns.withColumn("count", F.col("count") * weight)
 

@@ -21,7 +21,7 @@ from stationflow.cluster import materialize, n_cores
 from stationflow.llm.batches import slices
 from stationflow.llm.corpus import array_constant, documents, join_side, settled, small_batches
 from stationflow.llm.label_model import LabelModel, soft_labels, vote_matrix
-from stationflow.llm.toxicity_voters import Cues, StemmedTexts, Voter, induce_voters
+from stationflow.llm.toxicity_voters import Cues, StemmedTexts, Voter, choose_voters
 
 _LENGTH_CLASSES = 32
 _EXAMPLES_PER_TASK = 250_000
@@ -148,7 +148,7 @@ def score_toxicity(
     which case only the written voters vote. Other values are no label, and of conflicting labels
     1 counts. An empty text has no cues, and scores as other texts without any do.
 
-    The model has ``n_stems`` mined stems and up to ``max_induced`` voters on them. These voters
+    The model has ``n_stems`` mined stems and up to ``max_induced`` voters on them. The voters
     are chosen on a sample of at most ``max_labelled`` labelled rows; every other step covers all
     rows. ``penalty`` is the precision of the normal prior on each of the classifier's weights.
     """
@@ -161,8 +161,7 @@ def score_toxicity(
         table = _cue_table(documents(docs, lot.alias("lot")), cues)
         table = materialize(table.join(known, "doc_id", "left"))
 
-    induced = induce_voters(cues, _labelled_sample(table, max_labelled), max_induced)
-    voters = [*cues.written_voters, *induced]
+    voters = choose_voters(cues, _labelled_sample(table, max_labelled), max_induced)
     columns = _votes(voters).alias("votes"), _features(cues, voters).alias("features"), "label"
     examples = materialize(table.select(*columns).groupBy("votes", "features", "label").count())
     n_tasks = max(n_cores(examples), math.ceil(examples.count() / _EXAMPLES_PER_TASK))

@@ -6,7 +6,7 @@ how the model reaches languages and slang that these lists lack.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
@@ -36,6 +36,7 @@ PATTERNS = {
 # Further hits of one stem in one text say nothing new.
 _SATURATION = 3
 _STEM_LENGTHS = range(3, 9)
+_REFUTING_ROWS = 3
 _LEAST_PRECISION = 0.8
 # A log-likelihood ratio that chance reaches for about one stem in a million.
 _LEAST_EVIDENCE = 12.0
@@ -130,11 +131,12 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> np.nd
     return np.where(toxic > total * toxic_share, ratio, 0)
 
 
-def induce_voters(cues: Cues, sample: pa.Table, max_voters: int) -> list[Voter]:
-    """Voters on mined stems, from a table of ``label``, ``n_words`` and ``cues``.
+def choose_voters(cues: Cues, sample: pa.Table, max_induced: int) -> list[Voter]:
+    """The written voters and some on mined stems, by a table of ``label``, ``n_words``, ``cues``.
 
-    Each next voter is the precise one that best explains the toxic rows which nothing explains
-    yet. The other words of a toxic text that was copied many times thus do not become voters.
+    A listed word is struck if it mostly occurs in clean rows, as it may be harmless in another
+    language. Each induced voter is the precise one that best explains the toxic rows which nothing
+    explains yet, so the other words of a much copied toxic text do not become voters.
     """
     lists, n_words = sample["cues"].combine_chunks(), sample["n_words"].to_numpy() + 1
     rows, found, counts = distinct_pairs(
@@ -156,8 +158,13 @@ def induce_voters(cues: Cues, sample: pa.Table, max_voters: int) -> list[Voter]:
         evidence = _evidence(per_cue(counts * news), per_cue(counts * (firing & clean)), share)
         return evidence * precise * (per_cue(news) >= 2)
 
-    voters, unexplained = [], toxic & ~fires(cues.written_voters[-1])
-    while len(voters) < max_voters and unexplained.any() and not toxic.all():
+    balance = np.bincount(found, np.where(toxic[rows], 1, -1), len(cues))
+    written = [
+        replace(voter, cues=tuple(cue for cue in voter.cues if balance[cue] > -_REFUTING_ROWS))
+        for voter in cues.written_voters
+    ]
+    voters, unexplained = [], toxic & ~fires(written[-1])
+    while len(voters) < max_induced and unexplained.any() and not toxic.all():
         merits = np.stack([merit(1), merit(2)])
         if merits.max(initial=0) < _LEAST_EVIDENCE:
             break
@@ -167,4 +174,4 @@ def induce_voters(cues: Cues, sample: pa.Table, max_voters: int) -> list[Voter]:
         voters.append(Voter(name, (cue,), extra + 1))
         unexplained &= ~fires(voters[-1])
     pooled = tuple(sorted({voter.cues[0] for voter in voters}))
-    return [*voters, Voter("two induced words", pooled, 2)] if voters else []
+    return [*written, *voters, Voter("two induced words", pooled, 2)]

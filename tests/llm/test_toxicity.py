@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stationflow.llm import queries
 from stationflow.llm.label_model import LabelModel
 from stationflow.llm.toxicity import score_toxicity
+from stationflow.llm.toxicity_voters import Cues, choose_voters
 from tests.helpers import rows_of
 from tests.llm.made_up import ODD_TEXTS, corpus_of, prose, table
 
@@ -59,6 +61,15 @@ def test_unlabelled_documents_are_judged_right_and_slang_is_learned(spark, rows)
     assert model.score(corpus_of(spark, [(77, rows[1][1])])).first().score == dict(found)[1]
 
 
+def test_a_listed_word_that_the_labels_refute_is_struck():
+    cues, texts = Cues.including([]), ["garbage day"] * 5 + ["vile garbage"]
+    n_words, found = cues.found_in(pa.array(texts))
+    sample = pa.table({"label": [0] * 5 + [1], "n_words": n_words, "cues": found})
+    names = (*cues.patterns, *cues.stems)
+    voting = {names[cue] for voter in choose_voters(cues, sample, 5) for cue in voter.cues}
+    assert set(names) - voting == {"garbage "}
+
+
 def test_without_labels_the_written_voters_still_teach(spark, rows):
     scores, _ = score_toxicity(corpus_of(spark, rows), table(spark, [], LABELS))
     assert rejected(scores) == set(range(0, 900, 10))
