@@ -100,5 +100,8 @@ def plan_scenarios(workspace: Workspace, scenarios: DataFrame) -> DataFrame:
     """Store a ranked plan for each valid what-if request, and the others with their reason."""
     validated = requests.validate_scenarios(scenarios)
     workspace.export("refused_scenarios", validated.where(F.isnotnull("reject_reason")), "json")
-    plans = rebalancing.ranked_plan(_trajectories(workspace, requests.accepted(validated)))
+    plans = rebalancing.shared_plans(
+        requests.accepted(validated),
+        lambda days: rebalancing.ranked_plan(_trajectories(workspace, days)),
+    )
     return workspace.export("scenario_priorities", plans, "json").read()

@@ -5,7 +5,7 @@ risk is the furthest the balance gets from zero. Running sums are taken per stat
 window holds more than 96 rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -154,6 +154,17 @@ def ranked_plan(paths: DataFrame, top: int | None = None) -> DataFrame:
     return ranked.select("scenario_id", *PLAN_COLUMNS)
 
 
+def shared_plans(scenarios: DataFrame, plan: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``plan(scenarios)`` gives, working out each weekday, month and weather only once."""
+    asked = scenarios.select("scenario_id", F.struct("dayofweek", "month", *WEATHER).alias("day"))
+    days = materialize(asked.groupBy("day").agg(F.min("scenario_id").alias("day_id")))
+    askers = lookup(asked, days, ["day"], spread_by=["scenario_id"]).drop("day")
+    plans = plan(days.select(F.col("day_id").alias("scenario_id"), "day.*"))
+    by_day = plans.withColumnRenamed("scenario_id", "day_id")
+    repeated = lookup(by_day, askers, ["day_id"], spread_by=["station_name"], how="inner")
+    return repeated.select(plans.columns)
+
+
 def named_trajectories(scenarios: DataFrame, serving: DataFrame, models: Models) -> DataFrame:
     """The day of the station that each scenario names, or one row saying that it is unknown."""
     named = scenarios.where(F.isnotnull("station_name"))

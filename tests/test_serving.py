@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stationflow.jobs import audits, serving
 from stationflow.models.bundle import Bundle, Forecaster
-from stationflow.operators import rebalancing, requests
+from stationflow.operators import joins, rebalancing, requests
 from stationflow.plans.history import History
 from stationflow.sources.tables import NotStoredError
 from tests.helpers import json_lines, rows_of
@@ -118,3 +118,20 @@ def test_a_bundle_needs_its_parts_but_not_its_reports(spark, ready, tmp_path):
     audits.export_monitoring(ready)
     documents = exported(ready, "monitoring")
     assert sorted((one["model_id"], one["val_rmse"]) for one in documents) == [(4, None), (5, None)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_equal_scenarios_are_planned_once(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    rain = {1: 0.0, 2: -0.0, 3: 2.5, 4: None, 5: None, 6: 2.5}
+    asked = F.array(*[F.struct(F.lit(n), F.lit(mm).cast("double")) for n, mm in rain.items()])
+    day = rebalancing.typical_days(spark).drop("scenario_id", "precipitation")
+    scenarios = day.select("*", F.inline(asked).alias("scenario_id", "precipitation"))
+
+    def plan(days):
+        assert rows_of(days.select("scenario_id")) == [(1,), (3,), (4,)]
+        stations = F.explode(F.lit(["a", "b"])).alias("station_name")
+        return days.select("scenario_id", stations, "precipitation")
+
+    wanted = [(n, station, mm) for n, mm in rain.items() for station in "ab"]
+    assert rows_of(rebalancing.shared_plans(scenarios, plan)) == wanted
