@@ -13,7 +13,8 @@ from tests.expected import Expected
 def spark(tmp_path_factory):
     session = (
         session_builder("stationflow-tests")
-        .master("local[6]")
+        # As on a cluster, a failed task gets another attempt.
+        .master("local[6,2]")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.default.parallelism", "2")
