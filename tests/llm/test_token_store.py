@@ -9,11 +9,12 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from stationflow.llm import queries
+from stationflow.llm import queries, token_store
 from stationflow.llm.seekable_zstd import SeekableReader, SeekableWriter
-from stationflow.llm.token_store import ShardReader, TokenStore
+from stationflow.llm.token_store import ShardReader, ShardWriter, TokenStore
 from stationflow.llm.tokenizing import Encoder
 from tests.helpers import rows_of
 from tests.llm.made_up import ODD_TEXTS, corpus_of, prose, sample_texts, table
@@ -116,3 +117,19 @@ def test_the_report_on_the_sample_corpus(spark, sample_dir, tokenizer_file):
     stream = stream_of(list(sample_texts(sample_dir).items()), tokenizer_file)
     expected = [(doc_id, start, len(ids) // 4, zlib.crc32(ids)) for doc_id, start, ids in stream]
     assert rows_of(queries.token_shards(spark, sample_dir)) == expected
+
+
+def test_files_of_failed_attempts_never_enter_a_store(spark, tmp_path, tokenizer_file, monkeypatch):
+    class DiesOnce(ShardWriter):
+        def finish(self):
+            written = super().finish()
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("stopped by the test")
+            return written
+
+    monkeypatch.setattr(token_store, "ShardWriter", DiesOnce)
+    chance = random.Random(8)
+    rows = [(doc_id, prose(chance, 30)) for doc_id in range(60)]
+    store = TokenStore.write(corpus_of(spark, rows), str(tmp_path), tokenizer_file)
+    assert len(list(tmp_path.glob("tokens/*.zst"))) == 2 * store.shards().count()
+    assert rows_of(store.read()) == stream_of(rows, tokenizer_file)
