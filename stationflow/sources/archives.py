@@ -4,6 +4,7 @@ import hashlib
 import io
 import json
 import lzma
+import os
 import re
 import uuid
 import zipfile
@@ -14,7 +15,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.cluster import arrow_schema, materialize, spread
 from stationflow.sources.journal import qualified
@@ -142,15 +143,28 @@ def _land(content: bytes | None, uri: str, force: bool) -> list[dict] | None:
     return members
 
 
+def _mount_mark(spark: SparkSession, root: str) -> str | None:
+    """Mark a ``file:`` location, so that a task can tell a shared mount from its own disk."""
+    if not root.startswith("file:"):
+        return None
+    files, mark = file_system(f"{root}/_mounts/{spark.sparkContext.applicationId}")
+    files.create_dir(mark)
+    return mark
+
+
 def land_archives(archives: DataFrame, landing: str, force: bool = False) -> DataFrame:
     """Unpack each archive into ``landing/year=.../archive=...`` and return the ``MANIFEST``.
 
     Finished archives are not opened again and half-landed ones are completed. An unreadable
-    archive lands nothing and gets one row that says so.
+    archive lands nothing and gets one row that says so. A folder that the executors do not share
+    is refused, since its files would be lost with them.
     """
     root = qualified(archives.sparkSession, landing)
+    mark = _mount_mark(archives.sparkSession, root)
 
     def land(archive: dict) -> Iterator[dict]:
+        if mark and not os.path.isdir(mark):
+            raise RuntimeError(f"{root} is not a folder that all executors share")
         content = archive.pop("content")
         folder = f"{root}/year={archive['archive_year']}/archive={archive['archive_id']}"
         members = _land(content, folder, force)

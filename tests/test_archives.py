@@ -89,6 +89,16 @@ def test_landing_finishes_half_done_work_and_redoes_nothing_unless_forced(spark,
     assert not whole.items() & files_in(workspace.landing).items()
 
 
+def test_nothing_lands_on_a_disk_that_is_not_shared(spark, workspace, monkeypatch):
+    # On another machine's own disk, the mark would not be there.
+    unseen = f"{workspace.landing}/_mounts/elsewhere"
+    monkeypatch.setattr("stationflow.sources.archives._mount_mark", lambda *_: unseen)
+    archives = table(spark, "trip_archives", [archive(1, [("a.csv", "aa")])])
+    with pytest.raises(Exception, match="not a folder that all executors share"):
+        ingest.extract_archives(workspace, archives)
+    assert not files_in(workspace.landing)
+
+
 @pytest.mark.parametrize("inflated_bytes", [0, INFLATED_BYTES])
 def test_header_audit_names_what_is_missing(spark, monkeypatch, inflated_bytes):
     monkeypatch.setattr("stationflow.sources.archives.INFLATED_BYTES", inflated_bytes)
