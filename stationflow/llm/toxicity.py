@@ -3,7 +3,8 @@
 Lexicons and patterns vote on every document. A generative label model works out how accurate the
 voters are and which of them depend on one another, and turns the votes into a probability. A
 logistic regression is then trained on these soft labels over the whole corpus, and gives the
-score. Whole texts are read once for their cues, and the labelled ones once more.
+score. Whole texts are read once for their cues, and the labelled ones twice more: to find the
+copies among them, and to mine stems.
 """
 
 import math
@@ -19,33 +20,70 @@ from pyspark.sql import functions as F
 
 from stationflow.cluster import materialize, n_cores
 from stationflow.llm.batches import slices
-from stationflow.llm.corpus import array_constant, documents, join_side, settled, small_batches
+from stationflow.llm.corpus import (
+    array_constant,
+    attach,
+    documents,
+    join_side,
+    settled,
+    small_batches,
+)
+from stationflow.llm.jaccard_join import JaccardJoin
 from stationflow.llm.label_model import LabelModel, soft_labels, vote_matrix
-from stationflow.llm.toxicity_voters import Cues, StemmedTexts, Voter, choose_voters
+from stationflow.llm.toxicity_voters import Cues, StemmedTexts, Voter, choose_voters, leans_toxic
 
 _LENGTH_CLASSES = 32
 _EXAMPLES_PER_TASK = 250_000
 
 
-def _mine_stems(rows: DataFrame, n_stems: int) -> list[str]:
-    """The stems that lean most clearly towards toxic rows, counted over all labelled rows."""
+def _weighted_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per labelled ``doc_id``: its ``label``, its ``weight``, and whether it ``leads`` its group.
+
+    A group is the exact and near copies that have one label. They are a single witness, so they
+    share a weight of 1. Texts without words count as copies of one another.
+    """
+    label = F.max(F.col("toxic").cast("int")).alias("label")
+    known = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id").agg(label)
+    known = join_side(known)
+    copies = JaccardJoin.of(documents(docs).join(known, "doc_id")).components()
+    group = F.xxhash64(F.when(F.col("n_shingles") > 0, F.col("component_id")), "label")
+    rows = materialize(copies.join(known, "doc_id").select("doc_id", "label", group.alias("group")))
+    groups = rows.groupBy("group").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader"))
+    sized = attach(rows, groups.where("size > 1"), "group", ["doc_id"])
+    return sized.groupBy("doc_id", "label").agg(
+        F.min(1 / F.coalesce("size", F.lit(1))).alias("weight"),
+        F.bool_or(F.col("doc_id") == F.coalesce("leader", "doc_id")).alias("leads"),
+    )
+
+
+def _mine_stems(docs: DataFrame, known: DataFrame) -> list[str]:
+    """Every stem that leans significantly towards toxic rows, each counted by its ``weight``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             stemmed, labels = StemmedTexts(batch["text"]), batch["label"].to_numpy()
+            weights = [batch["weight"].to_numpy() * (labels == label) for label in (1, 0)]
             for stems in map(pa.Array.dictionary_encode, stemmed.stems()):
                 texts, numbers, counts = stemmed.hits(stems.indices)
                 toxic, clean = (
-                    np.bincount(numbers, counts * (labels[texts] == label)).astype(np.int64)
-                    for label in (1, 0)
+                    np.bincount(numbers, counts * weight[texts]).astype(float) for weight in weights
                 )
                 yield pa.record_batch([stems.dictionary, toxic, clean], ["stem", "toxic", "clean"])
 
-    toxic, clean = F.sum("toxic"), F.sum("clean")
-    counted = rows.dropna(subset="label").mapInArrow(count, "stem string, toxic long, clean long")
-    leaning = counted.groupBy("stem").agg(((toxic - clean) / F.sqrt(toxic + clean)).alias("lean"))
-    best = settled(leaning.where("lean > 1")).orderBy(F.desc("lean"), "stem").limit(n_stems)
-    return [row.stem for row in best.collect()]
+    rows = documents(docs).join(known, "doc_id")
+    counted = rows.mapInArrow(count, "stem string, toxic double, clean double").groupBy("stem")
+    hits = settled(counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    # By chance, a rare stem's hits fall as all hits do, and a common one's as the texts do.
+    of_hits = hits.selectExpr("try_divide(sum(toxic), sum(toxic + clean))").first()[0]
+    of_texts = known.selectExpr("try_divide(sum(weight * label), sum(weight))").first()[0]
+    if not 0 < (toxic_share := max(of_hits or 0, of_texts or 0)) < 1:
+        return []
+
+    @F.arrow_udf("boolean")
+    def significant(toxic: pa.Array, clean: pa.Array) -> pa.Array:
+        return pa.array(leans_toxic(toxic.to_numpy(), clean.to_numpy(), toxic_share))
+
+    return sorted(row.stem for row in hits.where(significant("toxic", "clean")).collect())
 
 
 def _cue_table(rows: DataFrame, cues: Cues) -> DataFrame:
@@ -62,8 +100,8 @@ def _cue_table(rows: DataFrame, cues: Cues) -> DataFrame:
 
 
 def _labelled_sample(table: DataFrame, max_rows: int) -> pa.Table:
-    """Up to ``max_rows`` labelled rows of different texts, drawn by the hash of the text."""
-    labelled = table.dropna(subset="label").select("lot", "label", "n_words", "cues")
+    """Up to ``max_rows`` rows that each lead a group of copies, drawn by the hash of the text."""
+    labelled = table.where("leads").select("lot", "label", "n_words", "cues")
     n_texts = labelled.agg(F.approx_count_distinct("lot")).first()[0]
     drawn = labelled.where(F.col("lot") <= 1.25 * max_rows / max(n_texts, 1)).distinct()
     return drawn.orderBy("lot", "label").limit(max_rows).toArrow()
@@ -137,7 +175,6 @@ class ToxicityModel:
 def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    n_stems: int = 4096,
     max_induced: int = 40,
     max_labelled: int = 50_000,
     penalty: float = 0.3,
@@ -148,22 +185,23 @@ def score_toxicity(
     which case only the written voters vote. Other values are no label, and of conflicting labels
     1 counts. An empty text has no cues, and scores as other texts without any do.
 
-    The model has ``n_stems`` mined stems and up to ``max_induced`` voters on them. The voters
-    are chosen on a sample of at most ``max_labelled`` labelled rows; every other step covers all
-    rows. ``penalty`` is the precision of the normal prior on each of the classifier's weights.
+    Labelled exact and near copies count together as one row per label in every step of the fit.
+    The model has every stem that leans significantly towards toxic rows, and up to ``max_induced``
+    voters on them. The voters are chosen on a sample of at most ``max_labelled`` labelled rows;
+    every other step covers all rows. ``penalty`` is the precision of the normal prior on each of
+    the classifier's weights.
     """
-    label = F.max(F.col("toxic").cast("int")).alias("label")
-    known = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id").agg(label)
-    known = join_side(known)
+    known = join_side(_weighted_labels(docs, labels))
     lot = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
     with small_batches(docs.sparkSession):
-        cues = Cues.including(_mine_stems(documents(docs).join(known, "doc_id"), n_stems))
+        cues = Cues.including(_mine_stems(docs, known))
         table = _cue_table(documents(docs, lot.alias("lot")), cues)
         table = materialize(table.join(known, "doc_id", "left"))
 
     voters = choose_voters(cues, _labelled_sample(table, max_labelled), max_induced)
     columns = _votes(voters).alias("votes"), _features(cues, voters).alias("features"), "label"
-    examples = materialize(table.select(*columns).groupBy("votes", "features", "label").count())
+    alike = table.select(*columns, "weight").groupBy("votes", "features", "label")
+    examples = materialize(alike.agg(F.sum(F.coalesce("weight", F.lit(1.0))).alias("count")))
     n_tasks = max(n_cores(examples), math.ceil(examples.count() / _EXAMPLES_PER_TASK))
     patterns = examples.groupBy("votes", "label").agg(F.sum("count").alias("count"))
     label_model = LabelModel.fit(materialize(patterns.coalesce(n_tasks)), len(voters))

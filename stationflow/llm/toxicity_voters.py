@@ -125,12 +125,18 @@ class Cues:
 
 def _evidence(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> np.ndarray:
     """The log-likelihood ratio against hits falling on documents in proportion to their length."""
-    total = np.maximum(toxic + clean, 1)
-    ratio = toxic * np.log(np.maximum(toxic, 1) / (total * toxic_share))
-    ratio += clean * np.log(np.maximum(clean, 1) / (total * (1 - toxic_share)))
+    tiny = 1e-12
+    total = np.maximum(toxic + clean, tiny)
+    ratio = toxic * np.log(np.maximum(toxic, tiny) / (total * toxic_share))
+    ratio += clean * np.log(np.maximum(clean, tiny) / (total * (1 - toxic_share)))
     return np.where(toxic > total * toxic_share, ratio, 0)
 
 
+def leans_toxic(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> np.ndarray:
+    """Whether the share of toxic hits is further above ``toxic_share`` than chance explains."""
+    return _evidence(toxic, clean, toxic_share) >= _LEAST_EVIDENCE
+
+
 def choose_voters(cues: Cues, sample: pa.Table, max_induced: int) -> list[Voter]:
     """The written voters and some on mined stems, by a table of ``label``, ``n_words``, ``cues``.
 

@@ -61,6 +61,33 @@ def test_unlabelled_documents_are_judged_right_and_slang_is_learned(spark, rows)
     assert model.score(corpus_of(spark, [(77, rows[1][1])])).first().score == dict(found)[1]
 
 
+@pytest.mark.parametrize("ending", ["", " page{}"], ids=["exact", "near"])
+def test_slang_is_caught_beside_thousands_of_labelled_copies(spark, rows, ending):
+    chance = random.Random(3)
+    rare = " ".join("".join(chance.choices("bcdfhjklmn", k=9)) for _ in range(800))
+    toxic, clean = f"{prose(chance, 300)} {rare} idiot scum", f"{prose(chance, 1000)} grakle"
+    copies = [(n, (clean, toxic)[n % 2] + ending.format(n)) for n in range(1000, 5000)]
+    labels = [(doc_id, int(doc_id % 10 < 2)) for doc_id in range(300)]
+    labels += [(doc_id, doc_id % 2) for doc_id, _ in copies]
+    harmless_quote = (5000, rare[:500])
+    docs = corpus_of(spark, [*rows, *copies, harmless_quote])
+    scores, model = score_toxicity(docs, table(spark, labels, LABELS))
+
+    abusive = {doc_id for doc_id, _ in rows if doc_id % 10 < 2}
+    assert rejected(scores) == abusive | set(range(1001, 5000, 2))
+    assert "grak" in model.cues.stems
+    assert not {word[:4] for word in rare.split()} & set(model.cues.stems)
+
+
+def test_every_significant_stem_is_kept(spark):
+    chance, slang = random.Random(4), [f"grak{n}" for n in range(5000)]
+    texts = [" ".join(chance.sample(slang, len(slang))) for _ in range(20)]
+    texts += [prose(chance, 4000, 10**6) for _ in range(100)]
+    labels = table(spark, [(doc_id, int(doc_id < 20)) for doc_id in range(120)], LABELS)
+    _, model = score_toxicity(corpus_of(spark, enumerate(texts)), labels)
+    assert {f"{word} " for word in slang} <= set(model.cues.stems)
+
+
 def test_a_listed_word_that_the_labels_refute_is_struck():
     cues, texts = Cues.including([]), ["garbage day"] * 5 + ["vile garbage"]
     n_words, found = cues.found_in(pa.array(texts))
