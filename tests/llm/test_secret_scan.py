@@ -26,7 +26,7 @@ ATOMS = st.sampled_from(["ab", "Cab", "é", "[a-c]", "[^ab]", "."])
 
 def brute_force(text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), nth, kind, match.end(group))
+        (match.start(), nth, kind, match.end())
         for nth, (kind, (pattern, group, least)) in enumerate(GENERIC.items())
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -48,6 +48,15 @@ def test_the_report_equals_a_full_scan(spark, sample_dir, tmp_path):
     assert "Exchange" not in plan_of(report)
 
 
+def test_an_assignment_starts_at_its_name_and_only_its_value_must_be_long(spark):
+    texts = ['😀 Token = "0123456789abcdef"', "password: " + "Z" * 11, "password: " + "Z" * 12]
+    assert rows_of(find_secrets(corpus_of(spark, enumerate(texts)))) == [
+        (0, [("assign", 2, 27), ("hex", 11, 27)]),
+        (1, []),
+        (2, [("assign", 0, 22)]),
+    ]
+
+
 def test_each_format_rule_finds_its_kind(spark):
     texts = [
         "-----BEGIN RSA PRIVATE KEY-----",
