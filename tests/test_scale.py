@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stationflow.cluster import OPEN_FILES_SETTING
 from stationflow.operators import rebalancing, sampling
 from stationflow.operators.joins import lookup
 from stationflow.operators.ordering import exact_quantiles, running_totals
 from stationflow.plans import accuracy, ingestion, panels
 from stationflow.plans.history import History
+from stationflow.sources.tables import Table
 from tests.helpers import plan_of, rows_of
 
 
@@ -114,3 +116,15 @@ def test_a_day_plan_reads_one_weekday_and_a_short_list_ranks_few_stations(spark,
     flows = rebalancing.predicted_flows(friday, stored.serving, stored.models)
     plan = plan_of(rebalancing.ranked_plan(rebalancing.trajectories(flows), top=2))
     assert "EqualTo(dayofweek,4)" in plan and "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "8"), ("0", "0")])
+def test_a_table_is_written_unsorted_unless_the_session_objects(spark, tmp_path, chosen, used):
+    session = spark.newSession()
+    session.conf.unset(OPEN_FILES_SETTING)
+    if chosen:
+        session.conf.set(OPEN_FILES_SETTING, chosen)
+    rows = session.range(40).withColumn("part", F.col("id") % 10)
+    table = Table(session, str(tmp_path), "id long, part long", ["part"])
+    assert table.write(rows) == 10 and rows_of(table.read()) == rows_of(rows)
+    assert session.conf.get(OPEN_FILES_SETTING) == used
