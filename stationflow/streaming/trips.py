@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationflow.cluster import small_groups
 from stationflow.functions import clock
 from stationflow.functions.clock import SLOTS_PER_DAY, SLOTS_PER_WEEK
 from stationflow.jobs.workspace import Workspace
@@ -30,16 +31,15 @@ def track_demand(workspace: Workspace, trips: Feed) -> StreamingQuery:
     def count(batch: DataFrame) -> DataFrame:
         tick = F.col("tick")
         return (
-            demand_events(batch, periods=None)
-            .groupBy(tick, *STATION_KEY)
+            small_groups(demand_events(batch, periods=None), "tick", *STATION_KEY)
             .agg(F.sum("demand").alias("demand"))
             .withColumns({"time_15min": clock.time_of(tick), "week": clock.week_label(tick)})
             .drop("tick")
         )
 
     def add(stored: DataFrame, counts: DataFrame) -> DataFrame:
-        rows = stored.unionByName(counts)
-        return rows.groupBy(*ROW_KEY, "week").agg(F.sum("demand").alias("demand"))
+        groups = small_groups(stored.unionByName(counts), *ROW_KEY, "week", per_split=1)
+        return groups.agg(F.sum("demand").alias("demand"))
 
     return trips.upsert_into(demand_counts(workspace), TRIPS, count, add)
 

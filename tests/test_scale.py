@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stationflow.cluster import OPEN_FILES_SETTING
+from stationflow.cluster import OPEN_FILES_SETTING, small_groups
 from stationflow.operators import rebalancing, sampling
 from stationflow.operators.joins import lookup
 from stationflow.operators.ordering import exact_quantiles, running_totals
@@ -128,3 +128,11 @@ def test_a_table_is_written_unsorted_unless_the_session_objects(spark, tmp_path,
     table = Table(session, str(tmp_path), "id long, part long", ["part"])
     assert table.write(rows) == 10 and rows_of(table.read()) == rows_of(rows)
     assert session.conf.get(OPEN_FILES_SETTING) == used
+
+
+def test_a_task_gets_no_more_small_groups_when_the_input_grows(spark):
+    for n_splits in (1, 4):
+        rows = spark.range(0, 6_000 * n_splits, 1, n_splits).withColumn("key", F.expr("id DIV 2"))
+        counts = small_groups(rows, "key").count()
+        assert rows_of(counts) == [(key, 2) for key in range(3_000 * n_splits)]
+        assert max(Counter(rows_of(counts.select(F.spark_partition_id()))).values()) < 700
