@@ -40,6 +40,12 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def first_stage(frame: DataFrame) -> str:
+    """The operators between a plan's only Parquet scan and the first shuffle after it."""
+    tree = plan_of(frame).split("\n\n")[0]
+    return tree[: tree.index("Scan parquet")].rpartition("Exchange")[2]
+
+
 @contextmanager
 def stopping(owner: object, name: str) -> Iterator[None]:
     """The enclosed job must die at the point where it calls ``owner.name``."""

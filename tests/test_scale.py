@@ -3,19 +3,20 @@
 import random
 from collections import Counter
 from itertools import accumulate
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stationflow.cluster import OPEN_FILES_SETTING, small_groups
-from stationflow.operators import rebalancing, sampling
+from stationflow.operators import panel, rebalancing, sampling
 from stationflow.operators.joins import lookup
 from stationflow.operators.ordering import exact_quantiles, running_totals
 from stationflow.plans import accuracy, ingestion, panels
 from stationflow.plans.history import History
 from stationflow.sources.tables import Table
-from tests.helpers import plan_of, rows_of
+from tests.helpers import first_stage, plan_of, rows_of
 
 
 @pytest.mark.parametrize("single_task_rows", [40, 1_000])
@@ -136,3 +137,10 @@ def test_a_task_gets_no_more_small_groups_when_the_input_grows(spark):
         counts = small_groups(rows, "key").count()
         assert rows_of(counts) == [(key, 2) for key in range(3_000 * n_splits)]
         assert max(Counter(rows_of(counts.select(F.spark_partition_id()))).values()) < 700
+
+
+def test_a_task_that_scans_trips_for_the_panel_holds_none_of_them(spark, town_dir):
+    with mock.patch.object(panel, "materialize", wraps=panel.materialize) as stored:
+        assert History(spark, town_dir).panel.spans
+    scan = first_stage(*stored.call_args.args)
+    assert "Generate" in scan and "Aggregate" not in scan and "Sort" not in scan
