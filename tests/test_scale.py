@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationflow.cluster import OPEN_FILES_SETTING, small_groups
-from stationflow.operators import panel, rebalancing, sampling
+from stationflow.operators import evaluation, panel, rebalancing, sampling
 from stationflow.operators.joins import lookup
 from stationflow.operators.ordering import exact_quantiles, running_totals
 from stationflow.plans import accuracy, ingestion, panels
@@ -144,3 +144,10 @@ def test_a_task_that_scans_trips_for_the_panel_holds_none_of_them(spark, town_di
         assert History(spark, town_dir).panel.spans
     scan = first_stage(*stored.call_args.args)
     assert "Generate" in scan and "Aggregate" not in scan and "Sort" not in scan
+
+
+def test_a_task_that_scans_trips_for_observed_demand_holds_none_of_them(spark, town_dir):
+    with mock.patch.object(evaluation, "lookup", wraps=lookup) as joined:
+        accuracy.served_prediction_accuracy(spark, town_dir)
+    scan = first_stage(joined.call_args.args[1])
+    assert "Generate" in scan and "Aggregate" not in scan
