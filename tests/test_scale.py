@@ -13,7 +13,7 @@ from stationflow.cluster import OPEN_FILES_SETTING, small_groups
 from stationflow.operators import evaluation, panel, rebalancing, sampling
 from stationflow.operators.joins import lookup
 from stationflow.operators.ordering import exact_quantiles, running_totals
-from stationflow.plans import accuracy, ingestion, panels
+from stationflow.plans import accuracy, ingestion, panels, predictions
 from stationflow.plans.history import History
 from stationflow.sources.tables import Table
 from tests.helpers import first_stage, plan_of, rows_of
@@ -151,3 +151,8 @@ def test_a_task_that_scans_trips_for_observed_demand_holds_none_of_them(spark, t
         accuracy.served_prediction_accuracy(spark, town_dir)
     scan = first_stage(joined.call_args.args[1])
     assert "Generate" in scan and "Aggregate" not in scan
+
+
+def test_a_replay_makes_no_row_for_a_pair_of_station_and_forecast(spark, town_dir):
+    plan = plan_of(predictions.week_forecast_replay(spark, town_dir))
+    assert "FlatMapCoGroupsInArrow" in plan and "ArrowEvalPython" not in plan
