@@ -33,10 +33,12 @@ def answers_with_outcome(forecaster: Forecaster, received: DataFrame) -> DataFra
     return answers.withColumns({**versions, "outcome": outcome})
 
 
-def answer_requests(workspace: Workspace, received: DataFrame) -> DataFrame:
+def answer_requests(
+    workspace: Workspace, received: DataFrame, compression: str | None = None
+) -> DataFrame:
     """Store every answer with its features as JSON lines, and refusals apart with their reason."""
     answers = answers_with_outcome(workspace.forecaster(), received)
-    return workspace.export("answers", answers, "json", ["outcome"]).read()
+    return workspace.export("answers", answers, "json", ["outcome"], compression).read()
 
 
 def answer_calls(workspace: Workspace, received: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def serve_by_alias(spark: SparkSession, data_dir: str) -> DataFrame:
         for target, version in newest.items():
             workspace.registry.promote(target, max(version - steps_back, 1))
         by_alias = replace(workspace, run_id=phase, alias=PRODUCTION)
-        given = serving.answer_requests(by_alias, history.inputs.prediction_requests())
+        # Each phase stores every answer with its features, whose names fill most of a JSON line.
+        given = serving.answer_requests(by_alias, history.inputs.prediction_requests(), "gzip")
         shown = ("request_id", "status", *serving.VERSIONS, *requests.PREDICTIONS)
         return given.select(F.lit(phase).alias("phase"), *shown)
 

@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationflow.cluster import OPEN_FILES_SETTING, small_groups
+from stationflow.jobs import serving
 from stationflow.operators import evaluation, panel, rebalancing, sampling
 from stationflow.operators.joins import lookup
 from stationflow.operators.ordering import exact_quantiles, running_totals
 from stationflow.plans import accuracy, ingestion, panels, predictions
 from stationflow.plans.history import History
 from stationflow.sources.tables import Table
-from tests.helpers import first_stage, plan_of, rows_of
+from tests.helpers import files_in, first_stage, plan_of, rows_of
 
 
 @pytest.mark.parametrize("single_task_rows", [40, 1_000])
@@ -156,3 +157,14 @@ def test_a_task_that_scans_trips_for_observed_demand_holds_none_of_them(spark, t
 def test_a_replay_makes_no_row_for_a_pair_of_station_and_forecast(spark, town_dir):
     plan = plan_of(predictions.week_forecast_replay(spark, town_dir))
     assert "FlatMapCoGroupsInArrow" in plan and "ArrowEvalPython" not in plan
+
+
+def test_compressed_answers_are_the_same_in_a_fraction_of_the_space(spark, town_dir):
+    history = History.of_training(spark, town_dir)
+    workspace, received = history.production_workspace(), history.inputs.prediction_requests()
+    plain, packed = (serving.answer_requests(workspace, received, c) for c in (None, "gzip"))
+    assert sorted(plain.toJSON().collect()) == sorted(packed.toJSON().collect())
+    sizes = Counter()
+    for path in files_in(f"{workspace.root}/runs/default/exports/answers"):
+        sizes[path.suffix] += path.stat().st_size
+    assert 0 < 3 * sizes[".gz"] < sizes[".json"]
