@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationflow.cluster import OPEN_FILES_SETTING, small_groups
-from stationflow.jobs import serving
+from stationflow.jobs import ingest, serving
 from stationflow.operators import evaluation, panel, rebalancing, sampling
 from stationflow.operators.joins import lookup
 from stationflow.operators.ordering import exact_quantiles, running_totals
@@ -168,3 +168,11 @@ def test_compressed_answers_are_the_same_in_a_fraction_of_the_space(spark, town_
     for path in files_in(f"{workspace.root}/runs/default/exports/answers"):
         sizes[path.suffix] += path.stat().st_size
     assert 0 < 3 * sizes[".gz"] < sizes[".json"]
+
+
+def test_a_task_that_scans_trips_for_the_demand_table_holds_none_of_them(workspace, town_dir):
+    trips = History(workspace.spark, town_dir).inputs.trips()
+    with mock.patch.object(Table, "write", autospec=True, side_effect=Table.write) as write:
+        assert ingest.ingest_demand(workspace, trips)["n_trips"] == trips.count()
+    scan = first_stage(write.call_args.args[1])
+    assert "Generate" in scan and "Aggregate" not in scan
