@@ -2,7 +2,8 @@
 
 A row is explained by a weighted regression of the model's predictions for synthetic rows on
 whether they share its bin in each feature. The synthetic rows do not depend on the row being
-explained, so one pool per target is drawn and scored once and then serves every row.
+explained, so one pool per target is drawn and scored once and then serves every row. Rows with the
+same bins have the same regression, so they are brought together before it is solved.
 """
 
 from dataclasses import dataclass
@@ -39,25 +40,33 @@ class _Pool:
         below = (values[:, None, :] > self.edges[:, :, None]).sum(axis=1)
         return np.where(np.isnan(values), -1, below).astype(np.int8)
 
+    def pattern(self, values: np.ndarray) -> np.ndarray:
+        """Each row's bins as the digits of one number, which a double holds exactly."""
+        return (self.edges.shape[1] + 2) ** np.arange(len(values)) @ (self.bins(values) + 1)
+
     def explain(self, values: np.ndarray) -> np.ndarray:
         """Per row: a weight per feature, the intercept and the R-squared of the local fit."""
         n_features, pool_bins = len(FEATURES), self.bins(self.values)
-        patterns, pattern_of_row = np.unique(self.bins(values).T, axis=0, return_inverse=True)
+        _, firsts, pattern_of_row, _ = np.unique_all(self.pattern(values))
+        patterns = self.bins(values[:, firsts]).T.copy()
         mismatches = np.arange(n_features, -1, -1, dtype=np.float32)
         root_weights, level = np.exp(-mismatches / (4 * _KERNEL_WIDTH**2)), self.predictions.mean()
         centred = (self.predictions - level).astype(np.float32)
 
         # The weighted cross products of the matches, a constant and the prediction.
         products = np.empty((len(patterns), n_features + 2, n_features + 2))
-        designs = np.empty((_PATTERNS_PER_BLOCK, n_features + 2, len(centred)), np.float32)
+        # Matrices are multiplied four rows at a time, so rows of zeros fill up the last four.
+        n_terms = n_features + 2
+        designs = np.zeros((_PATTERNS_PER_BLOCK, n_terms + -n_terms % 4, len(centred)), np.float32)
         for first in range(0, len(patterns), _PATTERNS_PER_BLOCK):
             block = slice(first, first + _PATTERNS_PER_BLOCK)
             matches = pool_bins == patterns[block, :, None]
-            design = designs[: len(matches)]
+            padded = designs[: len(matches)]
+            design = padded[:, :n_terms]
             design[:, -2] = weights = root_weights.take(matches.sum(axis=1, dtype=np.uint8))
             np.multiply(matches, weights[:, None], out=design[:, :-2])
             np.multiply(centred, weights, out=design[:, -1])
-            products[block] = design @ design.mT
+            products[block] = (padded @ padded.mT)[:, :n_terms, :n_terms]
 
         gram, moments, squares = products[:, :-1, :-1], products[:, :-1, -1], products[:, -1, -1]
         penalty = np.diag([_RIDGE_PENALTY] * n_features + [0.0])
@@ -119,6 +128,9 @@ def local_surrogates(
     largest = F.slice(F.sort_array(by_size)["index"], 1, top)
     return (
         rows.where(F.col("target").isin(list(pools)))
+        .withColumn("pattern", apply_by_key(_Pool.pattern, pools, F.col("target")))
+        .repartition("pattern", "target")
+        .sortWithinPartitions("pattern", "target")
         .select(*ROW_KEY, F.array(*FEATURES).alias("values"), fit.alias("fit"))
         .withColumn("largest", largest)
         .select("*", F.posexplode_outer("largest").alias("position", "index"))

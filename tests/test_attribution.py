@@ -16,6 +16,7 @@ from stationflow.models.scoring import score
 from stationflow.models.trees import TreeModel
 from stationflow.plans import explanations
 from stationflow.schemas import FEATURES, fields
+from tests.helpers import rows_of
 from tests.made_up import at, saved_model
 
 USED = ("slot_sin", "hist_avg_demand", "precipitation", "weather_code", "station_freq")
@@ -199,3 +200,18 @@ def test_local_surrogates_find_the_bins_that_a_model_depends_on(spark):
     assert (first.weight, second.weight, first.intercept) == pytest.approx((5, -2, 1), abs=0.1)
     assert first.local_r2 > 0.999
     assert len(others) == 8 and all(abs(row.weight) < 0.05 for row in others)
+
+
+def test_rows_with_the_same_bins_are_explained_together_and_alike(spark):
+    rows = random_rows(40)
+    twins = [row | {"station_name": f"{row['station_name']} twin"} for row in rows]
+    matrix = spark.createDataFrame(rows, MATRIX).union(spark.createDataFrame(twins, MATRIX))
+    rule = F.coalesce("temperature_2m", F.lit(0.0))
+    explained = surrogates.local_surrogates(
+        matrix, matrix, lambda pool: pool.withColumn("prediction", rule), top=1
+    )
+    placed = explained.select(
+        F.substring("station_name", 1, 4), "feature", "weight", F.spark_partition_id()
+    )
+    found = rows_of(placed)
+    assert len(found) == 2 * len(rows) and found[::2] == found[1::2]
