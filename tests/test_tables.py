@@ -9,7 +9,7 @@ from stationflow.cluster import local_table
 from stationflow.jobs.repair import repair_ranges
 from stationflow.schemas import MissingColumnsError
 from stationflow.sources.journal import Journal
-from stationflow.sources.tables import NotStoredError
+from stationflow.sources.tables import NotStoredError, Table
 from tests.helpers import files_in, rows_of, stopping
 from tests.made_up import at
 
@@ -92,3 +92,12 @@ def test_only_a_single_machine_may_do_without_a_shared_folder():
         cluster.shared_folder(session)
     session.sparkContext.master = "local[2]"
     assert Path(cluster.shared_folder(session)).is_dir()
+
+
+def test_the_times_of_a_year_that_every_station_repeats_are_stored_once(spark, tmp_path):
+    n_times, n_rows = 35_136, 20 * 35_136
+    rows = spark.range(0, n_rows, 1, 1).selectExpr(f"xxhash64(id % {n_times}) AS time")
+    table = Table(spark, str(tmp_path), "time bigint")
+    table.write(rows)
+    assert table.read().count() == n_rows
+    assert sum(path.stat().st_size for path in tmp_path.rglob("part-*.parquet")) < 3 * n_rows
