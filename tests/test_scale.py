@@ -68,6 +68,14 @@ def test_a_sample_is_exact_uniform_and_independent_of_layout(spark):
     assert 5_700 < sampling.sample_rows(rows, ["id"], fraction=0.1).count() < 6_300
 
 
+@pytest.mark.parametrize(("n_rows", "most"), [(20_000, 800), (2_000_000, 20_000)])
+def test_a_shortlist_gives_the_same_sample_even_if_it_turns_out_short(spark, n_rows, most):
+    rows = spark.range(20_000).withColumn("target", F.lit("a"))
+    few = sampling.shortlist(rows, n_rows, 500, ["id"])
+    got, wanted = (rows_of(sampling.sample_rows(own, ["id"], size=500)) for own in (few, rows))
+    assert got == wanted and few.count() <= most
+
+
 def test_sampled_panel_rows_keep_their_demand_and_their_shares(spark, sample_dir, sample_expected):
     sample_expected.db.register("drawn", panels.sample_rows(spark, sample_dir).toArrow())
     joined = """FROM complete_grid LEFT JOIN (SELECT *, 1 AS hit FROM drawn)
