@@ -112,6 +112,11 @@ def test_dense_rows_are_never_shuffled(spark, town_dir, query):
     assert not any(name in tree for name in ("Cartesian", "NestedLoop", "BatchEvalPython"))
 
 
+def test_a_pass_over_the_matrix_does_not_sum_the_profiles_again(spark, town_dir):
+    plan = plan_of(History(spark, town_dir).matrix())
+    assert "weekly_sums" in plan and "aggregate(" not in plan
+
+
 def test_audited_rows_get_their_tiers_before_they_are_expanded(spark, town_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
