@@ -153,6 +153,24 @@ def test_a_task_gets_no_more_small_groups_when_the_input_grows(spark):
         assert max(Counter(rows_of(counts.select(F.spark_partition_id()))).values()) < 700
 
 
+def test_a_task_gathers_no_more_series_when_the_input_grows(spark):
+    for n_splits in (2, 6):
+        events = spark.range(0, 900 * n_splits, 1, n_splits).selectExpr(
+            "'departure' AS target",
+            "'train' AS split",
+            "string(id DIV 9) AS station_name",
+            "int(250 - id % 9 DIV 2 * 50) AS tick",
+            "double(id % 9) AS latitude",
+            "0d AS longitude",
+            "1L AS demand",
+        )
+        series = panel.Panel.from_demand(events).series
+        found = series.select(F.spark_partition_id().alias("task"), "latitude", "counts").collect()
+        counts = ((50, 1), (100, 2), (150, 2), (200, 2), (250, 2))
+        assert [(row.latitude, *row.counts) for row in found] == [(8, *counts)] * 100 * n_splits
+        assert max(Counter(row.task for row in found).values()) < 100
+
+
 def test_a_task_that_scans_trips_for_the_panel_holds_none_of_them(spark, town_dir):
     with mock.patch.object(panel, "materialize", wraps=panel.materialize) as stored:
         assert History(spark, town_dir).panel.spans
